@@ -1,4 +1,4 @@
-"""The reporting calendar that the ready-made queries and the command line use unless told otherwise."""
+"""The reporting calendar that the ready-made queries use. Operators and jobs take these as arguments."""
 
 from datetime import date, datetime
 

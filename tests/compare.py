@@ -32,6 +32,10 @@ def in_order(tuples) -> list[tuple]:
     return sorted(tuples, key=key)
 
 
+def physical_plan(frame: DataFrame) -> str:
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
 def open_duckdb(folder: str) -> duckdb.DuckDBPyConnection:
     """A connection with a view for each table that the folder holds."""
     connection = duckdb.connect()

@@ -53,7 +53,7 @@ class Commands:
 
     def post(self) -> DataFrame:
         """Post the requests that have not been decided yet."""
-        posting.post_transactions(self._requests(), self._store(), self.args.clock)
+        posting.post_transactions(self._requests(), self._store(), self.args.clock, self.args.strict)
         return _tally(posting.posting_journal(self._store()).read(), "reject_reason")
 
     def accrue(self) -> DataFrame:
@@ -152,7 +152,7 @@ def build_parser() -> ArgumentParser:
         return added
 
     command(Commands.load, store, source)
-    command(Commands.post, store, source)
+    command(Commands.post, store, source).add_argument("--strict", action="store_true", help="post all or nothing")
     command(Commands.accrue, store, month).add_argument("--through", type=day, help="any day of the last month")
     command(Commands.audit, store, period, thresholds)
     command(Commands.reaudit, store, period, thresholds).add_argument("--since", type=moment, required=True)

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from lendtally.functions.skew import is_among
+from lendtally.functions.skew import is_among, key_hash
 from lendtally.functions.timeline import count_leading
 from lendtally.session import shuffle_width
 
@@ -41,7 +41,9 @@ def with_running(
     }
     sliced, crosses_cut = _slice(rows, keys, order)
 
-    earlier_slices = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    # This window sees one row per slice. Without any key Spark would warn as if it saw the whole table.
+    same_group = Window.partitionBy(*(keys or [F.col("_slice") >= 0]))
+    earlier_slices = same_group.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         sliced.where(crosses_cut)
         .groupBy(*keys, "_slice")
@@ -99,17 +101,17 @@ def match_spans(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataF
 
 
 def _slice(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> tuple[DataFrame, Column]:
-    """Number each row's slice, and give a filter for the groups that may lie in more than one."""
+    """Number the slices of the groups that a cut falls into, and give a filter for those groups."""
     position = F.struct(*keys, *order)
-    group = F.xxhash64(F.lit(0), *keys)
-    cuts = _choose_cuts(rows.select(position.alias("position"), group.alias("group")))
+    cuts = _choose_cuts(rows.select(position.alias("position"), F.expr(key_hash(keys)).alias("group")))
     # One JSON constant reaches the JVM in a single call, however many cuts there are.
     bounds = F.from_json(
         F.lit("[" + ",".join(cut["position"] for cut in cuts) + "]"),
         ArrayType(rows.select(*keys, *order).schema),
     )
-    sliced = rows.withColumn("_slice", count_leading(bounds, lambda bound: bound <= position))
-    return sliced, is_among(group, {cut["group"] for cut in cuts})
+    crosses_cut = is_among(key_hash(keys), {cut["group"] for cut in cuts})
+    number = F.when(crosses_cut, count_leading(bounds, lambda bound: bound <= position)).otherwise(0)
+    return rows.withColumn("_slice", number), crosses_cut
 
 
 def _choose_cuts(positions: DataFrame) -> list[Row]:

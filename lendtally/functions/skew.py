@@ -24,9 +24,14 @@ MIN_SIGHTINGS = 20
 HotKeys = Mapping[int, int]
 
 
-def is_among(hashed: Column, hashes: Collection[int]) -> Column:
-    """Set membership that also works for an empty set."""
-    return hashed.isin(sorted(hashes)) if hashes else F.lit(False)
+def key_hash(columns: Sequence[str]) -> str:
+    """The SQL for one 64-bit number that stands for a key of any types."""
+    return f"xxhash64({', '.join(columns) or 0})"
+
+
+def is_among(expression: str, numbers: Collection[int]) -> Column:
+    """Whether a SQL expression is one of ``numbers``. As text they reach the JVM in one call, however many."""
+    return F.expr(f"{expression} IN ({', '.join(map(str, sorted(numbers)))})" if numbers else "false")
 
 
 def find_hot_keys(rows: DataFrame, *keys: Sequence[str]) -> HotKeys:
@@ -36,7 +41,7 @@ def find_hot_keys(rows: DataFrame, *keys: Sequence[str]) -> HotKeys:
     result. It comes from a sample, and decides only how a join is balanced, never what it returns.
     """
     pieces = PIECES_PER_TASK * shuffle_width(rows.sparkSession) * len(keys)
-    hashes = rows.select(F.array(*(F.xxhash64(*key) for key in keys)).alias("hashes"))
+    hashes = rows.select(F.array(*(F.expr(key_hash(key)) for key in keys)).alias("hashes"))
     counts = (
         hashes.sample(PROFILE_FRACTION, seed=1)
         .select(F.explode("hashes").alias("hash"))
@@ -88,4 +93,4 @@ def spread_join(
 def _pieces(on: Sequence[str], hot: HotKeys) -> Column:
     pieces = [{"key": key, "value": count} for key, count in hot.items()]
     by_hash = F.map_from_entries(constant(pieces, "array<struct<key:bigint,value:int>>"))
-    return F.when(is_among(F.xxhash64(*on), hot), F.try_element_at(by_hash, F.xxhash64(*on))).otherwise(1)
+    return F.when(is_among(key_hash(on), hot), F.try_element_at(by_hash, F.expr(key_hash(on)))).otherwise(1)

@@ -11,8 +11,11 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from lendtally.functions.frames import constant
 from lendtally.functions.money import TOTAL, or_zero
 
+_FALLING_POWERS_OF_TWO = [2**bit for bit in reversed(range(31))]
+
 
 def up_to_row(key: str, *order: str | Column) -> WindowSpec:
     """The frame of a running total. Only for rows already reduced to one per key and day or month."""
@@ -25,14 +28,16 @@ def in_date_order(*fields: str | Column) -> Column:
 
 
 def count_leading(items: Column, holds: Callable[[Column], Column]) -> Column:
-    """Binary search: how many items satisfy ``holds``, given that all which do come first."""
+    """Binary search: how many items satisfy ``holds``, given that all which do come first.
+
+    ``holds`` must not be true of null, which is what lies past the end.
+    """
 
-    def widen(found: Column, bit: Column) -> Column:
-        trial = found + F.call_function("shiftleft", F.lit(1), bit)
-        return F.when((trial <= F.array_size(items)) & holds(F.get(items, trial - 1)), trial).otherwise(found)
+    def widen(found: Column, step: Column) -> Column:
+        return F.when(holds(F.try_element_at(items, found + step)), found + step).otherwise(found)
 
-    bits = F.sequence(F.length(F.bin(F.array_size(items))) - 1, F.lit(0), F.lit(-1))
-    return F.coalesce(F.aggregate(bits, F.lit(0), widen), F.lit(0))
+    bits = F.log2(F.greatest(F.array_size(items), F.lit(1)) + 0.5).cast("int") + 1
+    return F.aggregate(F.slice(constant(_FALLING_POWERS_OF_TWO, "array<int>"), -bits, bits), F.lit(0), widen)
 
 
 def cash_timelines(entries: DataFrame, name: str) -> DataFrame:

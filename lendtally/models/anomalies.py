@@ -13,11 +13,13 @@ from pyspark.sql import functions as F
 
 from lendtally.book import Book
 from lendtally.functions.frames import constant
+from lendtally.functions.labels import first_label
 from lendtally.functions.money import instalment_amount
 from lendtally.functions.skew import spread_join
 from lendtally.models import traits
 from lendtally.models.traits import TRAIT_VALUES
 from lendtally.schema import TXN_TYPES
+from lendtally.sources.scratch import materialize
 
 # A trait is named as the reason once it is this many bits, here 32 times, rarer than the usual value.
 NOTEWORTHY_BITS = 5.0
@@ -30,26 +32,27 @@ def ledger_anomaly_scores(book: Book) -> DataFrame:
         .groupBy("loan_id")
         .agg(F.avg(instalment_amount()).alias("usual_instalment"))
     )
-    terms = book.loans.select(*traits.LOAN_TERMS).join(usual_instalments, "loan_id", "left")
+    instalment = F.coalesce("usual_instalment", F.try_divide("principal_amount", "term_months"))
+    terms = book.loans.join(usual_instalments, "loan_id", "left").select(
+        *traits.loan_terms(), instalment.cast("double").alias("instalment")
+    )
     entry = ["txn_id", "loan_id", "txn_date", "txn_type", "amount"]
     first_cell = (F.array_position(F.lit(list(TXN_TYPES)), F.col("txn_type")).cast("int") - 1) * TRAIT_VALUES
     cells = {name: first_cell + trait for name, trait in _traits().items()}
-    described = spread_join(book.ledger, terms, ["loan_id"], "left", by="txn_id").select(
-        *entry, *(cell.alias(name) for name, cell in cells.items())
-    )
+    joined = spread_join(book.ledger, terms, ["loan_id"], "left", by="txn_id")
+    described = materialize(joined.select(*entry, *(cell.alias(name) for name, cell in cells.items())))
 
     surprises = _learn_surprises(described, list(cells))
-    worst = F.greatest(*(F.struct(F.col(name).alias("bits"), F.lit(name).alias("trait")) for name in cells))
+    worst = F.greatest(*cells, F.lit(NOTEWORTHY_BITS))
     return described.withColumns({name: F.get(surprises[name], name) for name in cells}).select(
         *entry,
-        F.round(sum(F.col(name) for name in cells), 4).alias("anomaly_score"),
-        F.when(worst["bits"] >= NOTEWORTHY_BITS, worst["trait"]).alias("main_reason"),
+        sum(F.col(name) for name in cells).alias("anomaly_score"),
+        first_label({name: F.col(name) == worst for name in cells}).alias("main_reason"),
     )
 
 
 def _traits() -> dict[str, Column]:
-    instalment = F.coalesce("usual_instalment", F.try_divide("principal_amount", "term_months"))
-    yardstick = F.when(F.col("txn_type") == "REPAYMENT", instalment).otherwise(F.col("principal_amount"))
+    yardstick = F.when(F.col("txn_type") == "REPAYMENT", F.col("instalment")).otherwise(F.col("principal"))
     return {
         "PARTIES": traits.route(),
         "SIZE": traits.magnitude(yardstick),

@@ -77,7 +77,7 @@ def _miss_features() -> Features:
         "has_stopped": (F.col("recent_due") > 0) & (F.col("recent_paid") <= 0),
         "paid_ahead": ratio(F.col("ever_paid") - F.col("ever_due"), F.col("due") * 3, otherwise=0.0),
         "experience": log_size("ever_instalments"),
-        "rate": F.col("interest_rate_annual") * 10,
+        "rate": _or_nothing(F.col("interest_rate_annual")) * 10,
         "asks_nothing": F.col("due") <= 0,
     }
 
@@ -105,7 +105,7 @@ def _loan_months(book: Book, month: date) -> DataFrame:
     """One row per loan and month in which it is not dormant; ``offset`` counts months from ``month``.
 
     A row has the month's own ``due``, ``paid``, ``instalments`` and ``short`` ones, and the same four summed
-    over the month before (``last_``), the recent months before (``recent_``) and all before (``ever_``).
+    over the recent months before it (``recent_``) and all before it (``ever_``), and last month's amounts.
     """
     first_day = month_start(month)
     payments = entries_of(book.ledger, "REPAYMENT").where(F.col("txn_date") < first_day)
@@ -136,14 +136,16 @@ def _loan_months(book: Book, month: date) -> DataFrame:
         .agg(*(_or_nothing(F.max(F.when(is_active, F.col(name)))).alias(name) for name in measures))
     )
     months = Window.partitionBy("loan_id").orderBy("offset")
-    spans = {"last": -1, "recent": -RECENT_MONTHS, "ever": Window.unboundedPreceding}
-    history = {
-        f"{span}_{name}": _or_nothing(F.sum(name).over(months.rangeBetween(start, -1)))
+    last_month = months.rangeBetween(-1, -1)
+    spans = {"recent": -RECENT_MONTHS, "ever": Window.unboundedPreceding}
+    history = {f"last_{name}": _or_nothing(F.max(name).over(last_month)) for name in ("due", "paid")} | {
+        f"{span}_{name}": _or_nothing(F.sum(F.col(name).cast("double")).over(months.rangeBetween(start, -1)))
         for span, start in spans.items()
         for name in measures
     }
     terms = book.loans.select("loan_id", "start_date", "interest_rate_annual")
-    return materialize(monthly.withColumns(history).where(F.col("offset") >= -TRAINING_MONTHS).join(terms, "loan_id"))
+    panel = monthly.withColumns(history).where(F.col("offset") >= -TRAINING_MONTHS)
+    return materialize(panel.join(terms, "loan_id", "left"))
 
 
 def _or_nothing(value: Column) -> Column:

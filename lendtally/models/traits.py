@@ -7,29 +7,35 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lendtally.functions.dates import months_apart
 from lendtally.schema import PARTY_COLUMNS
 
 # Every trait lies from 0 to one below this.
 TRAIT_VALUES = 32
 
-LOAN_TERMS = ("loan_id", *PARTY_COLUMNS.values(), "principal_amount", "start_date", "term_months")
+
+def loan_terms() -> list[Column]:
+    """What the traits need to know of a loan, worked out once per loan rather than once per movement."""
+    return [
+        *map(F.col, ("loan_id", *PARTY_COLUMNS.values(), "start_date")),
+        F.col("principal_amount").cast("double").alias("principal"),
+        (F.col("term_months") * 365.25 / 12).alias("term_days"),
+    ]
 
 
 def route() -> Column:
     """Which of the loan's parties pays which; a company that is none of them counts as a fourth."""
-    parties = F.array(*PARTY_COLUMNS.values())
 
     def seat(company: str) -> Column:
-        return F.coalesce(F.array_position(parties, F.col(company)), F.lit(0)).cast("int")
+        seats = enumerate(PARTY_COLUMNS.values(), start=1)
+        return F.coalesce(*(F.when(F.col(company) == F.col(party), number) for number, party in seats), F.lit(0))
 
     return seat("from_company_id") * (len(PARTY_COLUMNS) + 1) + seat("to_company_id")
 
 
 def magnitude(yardstick: Column) -> Column:
     """The amount as the nearest power of two of ``yardstick``, from 2^-20 to 2^10; 0 if there is none."""
-    doublings = F.round(F.log2(F.try_divide(F.abs("amount").cast("double"), yardstick.cast("double"))))
-    return F.when(doublings.isNull(), 0).otherwise(F.least(F.greatest(doublings + 21, F.lit(1)), F.lit(31))).cast("int")
+    doublings = F.rint(F.log2(F.try_divide(F.abs("amount").cast("double"), yardstick.cast("double"))))
+    return F.coalesce(F.width_bucket(doublings, F.lit(-19.5), F.lit(9.5), F.lit(29)) + 1, F.lit(0)).cast("int")
 
 
 def band(value: Column, cuts: Sequence[int]) -> Column:
@@ -39,5 +45,5 @@ def band(value: Column, cuts: Sequence[int]) -> Column:
 
 def life_stage() -> Column:
     """Before the loan's start, in its first days or weeks, within its term, just past it, or long after."""
-    age = band(F.datediff("txn_date", "start_date"), (0, 4, 21))
-    return age + band(months_apart("txn_date", "start_date") - F.col("term_months").cast("bigint"), (2, 6))
+    age = F.datediff("txn_date", "start_date")
+    return band(age, (0, 4, 21)) + band(age - F.col("term_days"), (45, 180))

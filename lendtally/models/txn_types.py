@@ -47,13 +47,13 @@ def suggest_txn_type(requests: DataFrame, ledger: DataFrame, loans: DataFrame) -
 
 def _describe(movements: DataFrame, loans: DataFrame, row_id: str) -> DataFrame:
     """Reduce entries or requests to the same few values. Those that need an unknown loan are null."""
-    has_loan = F.col("principal_amount").isNotNull()
-    return spread_join(movements, loans.select(*traits.LOAN_TERMS), ["loan_id"], "left", by=row_id).select(
+    has_loan = F.col("principal").isNotNull()
+    return spread_join(movements, loans.select(*traits.loan_terms()), ["loan_id"], "left", by=row_id).select(
         row_id,
         "txn_type",
         F.lower("notes").alias("notes"),
         F.when(has_loan, traits.route()).alias("route"),
-        F.when(has_loan, traits.magnitude(F.col("principal_amount"))).alias("share"),
+        F.when(has_loan, traits.magnitude(F.col("principal"))).alias("share"),
         traits.magnitude(F.lit(10_000)).alias("size"),
         F.when(has_loan, traits.life_stage()).alias("stage"),
     )

@@ -146,12 +146,12 @@ def _aged(positions: DataFrame) -> DataFrame:
     """Add arrears and their age to rows that have ``dues``, ``as_of`` and ``repaid_to_date``."""
     dues, repaid, as_of = F.col("dues"), F.col("repaid_to_date"), F.col("as_of")
     first_uncovered = F.get(dues, count_leading(dues, lambda step: ~falls_short(repaid, step["peak"])))["day"]
-    is_behind = (F.col("arrears") > F.lit(CENT)) & (F.col("first_uncovered") <= as_of)
     buckets = {bucket: F.col("days_past_due") <= days for bucket, days in AGING_BUCKETS.items()}
     return (
-        positions.withColumns({"due_to_date": total_on(dues, as_of), "first_uncovered": first_uncovered})
+        positions.withColumn("due_to_date", total_on(dues, as_of))
         .withColumn("arrears", F.greatest(F.col("due_to_date") - repaid, F.lit(ZERO)).cast(TOTAL))
-        .withColumn("oldest_unpaid_date", F.when(is_behind, F.col("first_uncovered")))
+        .withColumn("first_uncovered", F.when(F.col("arrears") > F.lit(CENT), first_uncovered))
+        .withColumn("oldest_unpaid_date", F.when(F.col("first_uncovered") <= as_of, F.col("first_uncovered")))
         .withColumn("days_past_due", F.coalesce(F.datediff(as_of, "oldest_unpaid_date"), F.lit(0)))
         .withColumn("aging_bucket", first_label(buckets, otherwise="OVER_90"))
     )

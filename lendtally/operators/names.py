@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendtally.functions.skew import find_hot_keys, spread_join
+from lendtally.session import shuffle_width
 
 # Shorter names are too easily alike by chance.
 MIN_MATCH_LENGTH = 6
@@ -47,16 +48,16 @@ def _one_edit_apart(texts: DataFrame) -> DataFrame:
 
     Each text is filed under every pattern made by putting a wildcard in place of one character or between
     two. Texts share a pattern only if they are one edit apart, and one alphabet bounds a pattern's texts.
+    The texts are dealt out first, because Spark sizes tasks by their input and can't foresee this growth.
     """
-    text = F.col("text")
-
-    def patterns(width: int) -> Column:
-        def pattern(at: Column) -> Column:
-            return F.xxhash64(F.overlay(text, F.lit("*"), at, F.lit(width)))
-
-        return F.transform(F.sequence(F.lit(1), F.length(text) + 1 - width), pattern)
-
-    filed = texts.select(text, F.explode_outer(F.concat(patterns(1), patterns(0))).alias("pattern"))
+    text, place = F.col("text"), F.col("place")
+    # Even places are the gaps between characters, odd ones the characters themselves.
+    pattern = F.overlay(text, F.lit("*"), F.shiftright(place, 1) + 1, place.bitwiseAND(1))
+    filed = (
+        texts.repartition(shuffle_width(texts.sparkSession))
+        .withColumn("place", F.explode_outer(F.sequence(F.lit(0), 2 * F.length(text))))
+        .select(text, F.xxhash64(pattern).alias("pattern"))
+    )
     return (
         filed.join(filed.withColumnRenamed("text", "other_text").hint("merge"), "pattern")
         .where((text < F.col("other_text")) & (F.levenshtein("text", "other_text", 1) == 1))

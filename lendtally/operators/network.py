@@ -1,21 +1,21 @@
 """The web of companies that loans and payments weave: groups, distance to defaults, and centrality.
 
 Each algorithm is a loop of joins and aggregations whose steps are stored in the shared folder, so a lost
-executor costs one step. Messages to a hub are combined before the shuffle, and a hub's links are salted.
+executor costs a few steps at most. Messages to a hub are combined before the shuffle, and a hub's links are salted.
 """
 
 from __future__ import annotations
 
-from itertools import count
-
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendtally.functions.frames import union_all
-from lendtally.functions.skew import find_hot_keys, salt_lookup, salt_rows, spread_join
+from lendtally.functions.skew import HotKeys, find_hot_keys, salt_lookup, salt_rows, spread_join
 from lendtally.schema import PARTY_COLUMNS
 from lendtally.sources.scratch import materialize, scratch_table
 
+ITERATIONS_PER_CHECKPOINT = 4
+
 
 def company_links(companies: DataFrame, loans: DataFrame) -> DataFrame:
     """Each ``company_id`` and ``partner`` that one loan names, once in each direction. Unknown ids link nothing."""
@@ -42,19 +42,17 @@ def counterparty_groups(companies: DataFrame, loans: DataFrame) -> DataFrame:
     step just as a dense cluster does (Bögeholz, Brand and Todor, "In-database connected component analysis").
     """
     links = scratch_table(company_links(companies, loans))
-    merges = []
-    for step in count():
-        if links.isEmpty():
-            break
-        merges.append(scratch_table(_draw_leaders(links, step)))
-        links = scratch_table(_contract(links, merges[-1]))
+    steps = []
+    while not links.isEmpty():
+        leaders, hubs = scratch_table(_draw_leaders(links, len(steps))), find_hot_keys(links, ["company_id"])
+        links = scratch_table(_contract(links, leaders, hubs))
+        steps.append((leaders, hubs))
 
     # Later steps are smaller, so they are resolved first. A leader missing from the next step is final.
-    members = companies.select("company_id", F.col("company_id").alias("leader"))
-    resolved = None
-    for merge in reversed([members, *merges]):
-        resolved = merge if resolved is None else _follow(merge, resolved)
-    members = materialize(resolved)
+    members = None
+    for leaders, hubs in reversed([(companies.select("company_id", F.col("company_id").alias("leader")), {}), *steps]):
+        members = leaders if members is None else _follow(leaders, members, hubs)
+    members = materialize(members)
     groups = members.groupBy("leader").agg(F.min("company_id").alias("group_id"), F.count("*").alias("group_size"))
     return spread_join(members, groups, ["leader"], by="company_id").select("company_id", "group_id", "group_size")
 
@@ -86,8 +84,9 @@ def default_exposure_hops(companies: DataFrame, loans: DataFrame) -> DataFrame:
 def funds_flow_rank(ledger: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """PageRank over the money paid between companies. Scores sum to 1.
 
-    Whatever is not handed on along a payment, through damping or by a company that pays nobody, is shared
-    equally among all.
+    A score is what reaches a company along payments, plus an even share of all that is not handed on, be it
+    through damping or because a company pays nobody. That share is held by one extra node, the pool, so an
+    iteration is a single join and sum, and needs no total to be fetched in between.
     """
     payer, payee = F.col("from_company_id"), F.col("to_company_id")
     flows = scratch_table(
@@ -95,35 +94,51 @@ def funds_flow_rank(ledger: DataFrame, iterations: int = 20, damping: float = 0.
         .groupBy(payer.alias("company_id"), payee.alias("partner"))
         .agg(F.sum("amount").alias("paid"))
     )
-    hot = find_hot_keys(flows, ["company_id"])
-    outflows = flows.groupBy("company_id").agg(F.sum("paid").cast("double").alias("paid_out"))
-    shares = spread_join(flows, outflows, ["company_id"], by="partner", hot=hot).select(
-        "company_id", "partner", (damping * F.col("paid").cast("double") / F.col("paid_out")).alias("share")
+    members = scratch_table(
+        flows.select(F.expr("stack(2, company_id, paid, partner, NULL) AS (company_id, paid)"))
+        .groupBy("company_id")
+        .agg(F.sum("paid").cast("double").alias("paid_out"))
+    )
+    even = 1 / max(members.count(), 1)
+    company, pool = _node(F.col("company_id")), _node(F.lit(0), is_pool=True)
+
+    along_payments = spread_join(flows, members, ["company_id"], by="partner").select(
+        company, _node(F.col("partner")), damping * F.col("paid").cast("double") / F.col("paid_out")
+    )
+    into_pool = members.select(company, pool, F.when(F.col("paid_out").isNull(), 1.0).otherwise(1 - damping) * even)
+    routes = along_payments.union(into_pool).toDF("node", "target", "share")
+    # Every company's score includes the pool's, so the pool sends what all of them together would.
+    from_pool = routes.groupBy("target").agg(F.sum("share").alias("share")).withColumn("node", pool)
+    start = ledger.sparkSession.range(1).select(pool.alias("node"), F.lit(even).alias("held"))
+    held = _propagate(scratch_table(routes.unionByName(from_pool)), start, iterations)
+
+    even_share = held.where("node.is_pool").agg(F.sum("held")).scalar()
+    inflows = held.where("NOT node.is_pool").select("node.company_id", "held")
+    return members.join(inflows, "company_id", "left").select(
+        "company_id", (F.coalesce("held", F.lit(0.0)) + even_share).alias("flow_score")
     )
-    members = flows.select(F.explode(F.array("company_id", "partner")).alias("company_id")).distinct()
-    # A link of no weight to itself keeps a company that nobody pays in every iteration's result.
-    own_links = members.select("company_id", F.col("company_id").alias("partner"), F.lit(0.0).alias("share"))
-    size = members.count()
-    if size == 0:
-        return members.withColumn("flow_score", F.lit(0.0))
-
-    routes = salt_rows(shares.unionByName(own_links), ["company_id"], hot, by="partner")
-    routes = scratch_table(routes).repartition("company_id", "_salt").persist()
-    scores = members.withColumn("flow_score", F.lit(1 / size))
+
+
+def _node(company_id: Column, is_pool: bool = False) -> Column:
+    return F.struct(company_id.cast("bigint").alias("company_id"), F.lit(is_pool).alias("is_pool"))
+
+
+def _propagate(routes: DataFrame, held: DataFrame, iterations: int) -> DataFrame:
+    """Send what each node holds along its routes, again and again. The routes are shuffled only once."""
+    hot, key = find_hot_keys(routes, ["node"]), ["node", "_salt"]
+    routes = salt_rows(routes, ["node"], hot, by="target").repartition(*key).sortWithinPartitions(*key).persist()
     try:
-        for _ in range(iterations):
-            handed_on = Observation()
-            inflows = materialize(
-                routes.join(salt_lookup(scores, ["company_id"], hot), ["company_id", "_salt"])
-                .groupBy(F.col("partner").alias("company_id"))
-                .agg(F.sum(F.col("share") * F.col("flow_score")).alias("inflow"))
-                .observe(handed_on, F.sum("inflow").alias("total"))
+        for iteration in range(1, iterations + 1):
+            held = (
+                routes.join(salt_lookup(held, ["node"], hot), key)
+                .groupBy(F.col("target").alias("node"))
+                .agg(F.sum(F.col("share") * F.col("held")).alias("held"))
             )
-            even_share = (1 - handed_on.get["total"]) / size
-            scores = inflows.select("company_id", (F.col("inflow") + even_share).alias("flow_score"))
+            if iteration % ITERATIONS_PER_CHECKPOINT == 0 or iteration == iterations:
+                held = scratch_table(held)
     finally:
         routes.unpersist()
-    return scores
+    return held
 
 
 def _both_ways(links: DataFrame) -> DataFrame:
@@ -139,9 +154,8 @@ def _draw_leaders(links: DataFrame, step: int) -> DataFrame:
     return links.groupBy("company_id").agg(F.min_by(luckier, F.least(own_lot, partner_lot)).alias("leader"))
 
 
-def _contract(links: DataFrame, leaders: DataFrame) -> DataFrame:
+def _contract(links: DataFrame, leaders: DataFrame, hot: HotKeys) -> DataFrame:
     """The links that remain between different leaders."""
-    hot = find_hot_keys(links, ["company_id"])
     pairs = links.where(F.col("company_id") < F.col("partner"))
     pairs = spread_join(pairs, leaders, ["company_id"], by="partner", hot=hot)
     pairs = spread_join(pairs, leaders.toDF("partner", "other_leader"), ["partner"], by="company_id", hot=hot)
@@ -153,7 +167,7 @@ def _contract(links: DataFrame, leaders: DataFrame) -> DataFrame:
     )
 
 
-def _follow(members: DataFrame, onward: DataFrame) -> DataFrame:
+def _follow(members: DataFrame, onward: DataFrame, hot: HotKeys) -> DataFrame:
     """Replace each member's leader with the one that this leader joined later."""
-    joined = spread_join(members, onward.toDF("leader", "next_leader"), ["leader"], "left", by="company_id")
+    joined = spread_join(members, onward.toDF("leader", "next_leader"), ["leader"], "left", by="company_id", hot=hot)
     return joined.select("company_id", F.coalesce("next_leader", "leader").alias("leader"))

@@ -89,7 +89,7 @@ def busiest_accounts(ledger: DataFrame, min_percent: int = 1) -> DataFrame:
     """
     candidates = ledger.freqItems(list(ACCOUNT_COLUMNS.values()), support=min_percent / 200).first()
     watched = [
-        F.when(is_among(F.col(column), ids), F.col(column)).alias(kind)
+        F.when(is_among(column, ids), F.col(column)).alias(kind)
         for (kind, column), ids in zip(ACCOUNT_COLUMNS.items(), candidates, strict=True)
     ]
     # All other accounts are counted under a null id, so that each kind still adds up to the whole ledger.

@@ -32,7 +32,7 @@ def test_one_month(book_of):
     accrued = accrue_month(book.loans, book.schedule, book.accruals, JANUARY)
     amounts = rows(accrued, "loan_id", "opening_principal", "interest_accrued", "closing_principal")
     cases = {
-        "half a cent rounds up, and the start date is ignored": "1 150.00 0.13 150.00",
+        "half a cent is rounded up, and the start date is ignored": "1 150.00 0.13 150.00",
         "the rate is not rounded before multiplying": "2 9876543.21 57613.17 9876543.21",
         "the balance stops at zero": "3 50.00 0.50 0.00",
         "the month's latest instalment counts alone": "4 1000.00 10.00 700.00",

@@ -39,13 +39,15 @@ def without_hindsight(book):
 def test_default_risk(book):
     scores = default_risk.default_risk_scores(book, SCORED_FROM)
     young = F.col("start_date") >= SCORED_FROM
-    assert rows(scores.where("default_probability BETWEEN 0 AND 1"), "loan_id") == rows(book.loans.where(young), "loan_id")
+    in_range = scores.where("default_probability BETWEEN 0 AND 1")
+    assert rows(in_range, "loan_id") == rows(book.loans.where(young), "loan_id")
     finished = scores.join(book.loans.where("status != 'ACTIVE'"), "loan_id")
     assert area_under_curve(rows(finished.selectExpr("default_probability", "status = 'DEFAULT'"))) >= 0.70
 
     dated = book.ledger.join(book.loans.select("loan_id", "start_date"), "loan_id")
     early = book.with_table(LEDGER, dated.where("datediff(txn_date, start_date) <= 90").drop("start_date"))
-    early = early.with_table(LOANS, book.loans.withColumn("status", F.when(young, "DEFAULT").otherwise(F.col("status"))))
+    all_young_default = F.when(young, "DEFAULT").otherwise(F.col("status"))
+    early = early.with_table(LOANS, book.loans.withColumn("status", all_young_default))
     assert rows(default_risk.default_risk_scores(early, SCORED_FROM)) == rows(scores)
 
 
@@ -92,7 +94,8 @@ def test_suggested_types(spark, book, medium_dir):
     assert np.mean([stated == suggested for stated, suggested in declared]) >= 0.92
 
     letters = "abcdefghijklmnopqrstuvwxyz"
-    retyped = requests.withColumns({"txn_type": F.lit("PENALTY"), "notes": F.translate("notes", letters, letters.upper())})
+    shouted = F.translate("notes", letters, letters.upper())
+    retyped = requests.withColumns({"txn_type": F.lit("PENALTY"), "notes": shouted})
     again = txn_types.suggest_txn_type(retyped, book.ledger, book.loans)
     assert rows(again.drop("declared_type")) == rows(suggestions.drop("declared_type"))
 

@@ -19,14 +19,15 @@ def test_a_long_chain_and_a_large_hub_are_one_group_each(spark, folder_of):
     chain = [link(step, step, step + 1) for step in range(200)]
     hub = [link(spoke, spoke, 5000) for spoke in range(1000, 4000)]
     through_a_stranger = [link(9001, 0, 7777), link(9002, 1000, 7777)]
-    companies = firms([*range(201), *range(1000, 4000), 5000, 6000])
-    groups = counterparties.counterparty_groups(spark, folder_of(companies=companies, loans=chain + hub + through_a_stranger))
+    companies, loans = firms([*range(201), *range(1000, 4000), 5000, 6000]), chain + hub + through_a_stranger
+    groups = counterparties.counterparty_groups(spark, folder_of(companies=companies, loans=loans))
     assert rows(groups.groupBy("group_id", "group_size").count()) == [(0, 201, 201), (1000, 3001, 3001), (6000, 1, 1)]
 
 
 def test_hops_have_no_limit_and_ties_go_to_the_lower_defaulter(spark, folder_of):
     chain = [link(step, step, step + 1) for step in range(24)]
-    others = [link(90, 0, 0, "DEFAULT"), link(91, 24, 24, "DEFAULT"), link(92, 0, 25, "CLOSED"), link(93, 77, 12, "DEFAULT")]
+    others = [link(90, 0, 0, "DEFAULT"), link(91, 24, 24, "DEFAULT")]
+    others += [link(92, 0, 25, "CLOSED"), link(93, 77, 12, "DEFAULT")]
     hops = counterparties.default_exposure_hops(spark, folder_of(companies=firms(range(26)), loans=chain + others))
     assert rows(hops) == [(at, min(at, 24 - at), 0 if at <= 12 else 24) for at in range(25)] + [(25, None, None)]
 

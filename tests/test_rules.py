@@ -74,7 +74,9 @@ def test_a_penalty_answers_for_three_days_even_past_the_period(book_of):
 
 def test_a_punctual_payment_is_late_for_the_instalment_before(book_of):
     days = ("2025-11-01", "2025-12-01")
-    book = book_of(loan_schedule=[instalment(1, day) for day in days], loan_transactions=[entry(1, day) for day in days])
+    book = book_of(
+        loan_schedule=[instalment(1, day) for day in days], loan_transactions=[entry(1, day) for day in days]
+    )
     assert rows(rules.late_without_penalty(book.schedule, book.ledger, AUDIT_PERIOD), "details") == [
         ("Late repayment on 2025-12-01 for due 2025-11-01 (grace 5d) but no penalty posted near repayment.",)
     ]

@@ -62,7 +62,8 @@ class Commands:
 
     def audit(self) -> DataFrame:
         """Apply the five rules and refresh the findings table."""
-        findings = audit.run_audit(self._store(), self._period(), self.args.clock, self._thresholds())
+        shelves = self.args.shelves and MonthlyLedger(self.spark, self.args.shelves)
+        findings = audit.run_audit(self._store(), self._period(), self.args.clock, self._thresholds(), shelves)
         return _tally(findings, "rule_code")
 
     def reaudit(self) -> DataFrame:
@@ -154,7 +155,7 @@ def build_parser() -> ArgumentParser:
     command(Commands.load, store, source)
     command(Commands.post, store, source).add_argument("--strict", action="store_true", help="post all or nothing")
     command(Commands.accrue, store, month).add_argument("--through", type=day, help="any day of the last month")
-    command(Commands.audit, store, period, thresholds)
+    command(Commands.audit, store, period, thresholds).add_argument("--shelves", help="read a shelved ledger")
     command(Commands.reaudit, store, period, thresholds).add_argument("--since", type=moment, required=True)
     command(Commands.backfill, store, month, thresholds).add_argument("--first", type=day, help="the first month")
     command(Commands.compact, store)

@@ -19,7 +19,6 @@ from lendtally.operators.matching import entries_of, instalments_with_paid, is_s
 from lendtally.period import Period
 from lendtally.sources.scratch import materialize
 
-TRAINING_MONTHS = 12
 # A loan with nothing due or paid for longer than this is taken to be dormant.
 RECENT_MONTHS = 2
 
@@ -144,8 +143,7 @@ def _loan_months(book: Book, month: date) -> DataFrame:
         for name in measures
     }
     terms = book.loans.select("loan_id", "start_date", "interest_rate_annual")
-    panel = monthly.withColumns(history).where(F.col("offset") >= -TRAINING_MONTHS)
-    return materialize(panel.join(terms, "loan_id", "left"))
+    return materialize(monthly.withColumns(history).join(terms, "loan_id", "left"))
 
 
 def _or_nothing(value: Column) -> Column:

@@ -37,6 +37,10 @@ class Thresholds:
         if min(vars(self).values()) < 0:
             raise ValueError(f"thresholds can't be negative: {self}")
 
+    def ledger_reach(self, period: Period) -> Period:
+        """The dates of all entries that can bear on an audit of ``period``: a penalty may follow its end."""
+        return period.widened(days_after=self.penalty_days)
+
 
 STANDARD = Thresholds()
 

@@ -11,6 +11,7 @@ from lendtally.functions.frames import union_all
 from lendtally.operators.conform import conform_table
 from lendtally.operators.ids import fill_missing_ids
 from lendtally.operators.loading import LOADED, judge_lines
+from lendtally.plans.posting import forget_postings
 from lendtally.schema import ACCRUALS, COMPANIES, FINDINGS, ID, LEDGER, LOANS, SCHEDULE, Table
 from lendtally.session import run_together
 from lendtally.sources.parquet import Delivery, no_rows
@@ -57,6 +58,7 @@ def load_book(delivery: Delivery, store: BookStore, clock: datetime) -> DataFram
 
     for tables in LOAD_ORDER:
         judged.update(zip(tables, run_together(store.spark, judge, tables), strict=True))
+    forget_postings(store)
     outcomes = run_together(store.spark, write, judged)
     store.table(FINDINGS).replace(no_rows(store.spark, FINDINGS.ddl))
     load_outcomes(store).replace(union_all(outcomes))

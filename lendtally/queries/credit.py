@@ -68,7 +68,7 @@ SELECT *, CASE WHEN due_to_date - paid_by_grace_end <= 0.01 THEN 'TIMING'
 FROM (
   SELECT loan_id, due_date, (asked - received)::DECIMAL(24,2) AS shortfall,
          {_DUE_BY.format("x.due_date")} AS due_to_date,
-         {_REPAID_BY.format("due_date + greatest(grace_days, 0)")} AS paid_by_grace_end,
+         {_REPAID_BY.format("due_date + least(greatest(grace_days, 0), 4000000)")} AS paid_by_grace_end,
          {_REPAID_BY.format(f"DATE '{CLOCK.date()}'")} AS paid_to_date
   FROM ({INSTALMENTS_SQL}) x WHERE due_date {IN_PERIOD} AND asked - received > 0.01)
 """

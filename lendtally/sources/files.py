@@ -12,18 +12,23 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = str(path).rstrip("/")
-        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark._jvm
+        self._new_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._root = self._new_path(self.path)
         self._fs = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def child(self, name: str) -> str:
         return f"{self.path}/{name}"
 
-    def sizes(self) -> dict[str, int]:
-        """The name and size in bytes of everything directly inside."""
+    def names(self) -> list[str]:
+        """Everything directly inside. The list is joined in the JVM, so that it takes one call to fetch."""
         if not self._fs.exists(self._root):
-            return {}
-        return {status.getPath().getName(): status.getLen() for status in self._fs.listStatus(self._root)}
+            return []
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(self._fs.listStatus(self._root))
+        if not len(paths):
+            return []
+        in_braces = getattr(self._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+        return f",{in_braces[1:-1]}".split(f",{paths[0].getParent().toString().rstrip('/')}/")[1:]
 
     def holds_file(self, name: str) -> bool:
         return self._fs.isFile(self._new_path(self.child(name)))
@@ -32,13 +37,12 @@ class Folder:
         """Create an empty file. Fails if the name is taken."""
         self._fs.create(self._new_path(self.child(name)), False).close()
 
-    def fill_empty_file(self, name: str, text: str) -> None:
-        """Give UTF-8 content to a file that has none."""
+    def fill_if_empty(self, name: str, text: str) -> None:
+        """Give UTF-8 content to a file, unless it has some."""
         path = self._new_path(self.child(name))
-        if self._fs.getFileStatus(path).getLen():
-            raise FileExistsError(f"{self.child(name)} is not empty")
-        with closing(self._fs.create(path, True)) as stream:
-            stream.write(text.encode("utf-8"))
+        if self._fs.getFileStatus(path).getLen() == 0:
+            with closing(self._fs.create(path, True)) as stream:
+                stream.write(text.encode("utf-8"))
 
     def rename(self, name: str, new_name: str) -> None:
         if not self._fs.rename(self._new_path(self.child(name)), self._new_path(self.child(new_name))):

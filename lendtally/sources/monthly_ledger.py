@@ -54,4 +54,4 @@ class MonthlyLedger:
         )
 
     def _is_empty(self) -> bool:
-        return not any(name.startswith("txn_type=") for name in Folder(self.spark, self.path).sizes())
+        return not any(name.startswith("txn_type=") for name in Folder(self.spark, self.path).names())

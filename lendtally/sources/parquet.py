@@ -15,7 +15,8 @@ Delivery = dict[Table, DataFrame]
 
 
 def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
-    return spark.read.schema(table.ddl).parquet(f"{folder}/{table.name}.parquet")
+    """A table's declared columns, in order, also if its directory is partitioned."""
+    return spark.read.schema(table.ddl).parquet(f"{folder}/{table.name}.parquet").select(*table.columns)
 
 
 def read_book(spark: SparkSession, folder: str) -> Book:
@@ -44,7 +45,8 @@ def stream_table(
     return reader.parquet(f"{folder}/{name}")
 
 
-def no_rows(spark: SparkSession, ddl: str) -> DataFrame:
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """An empty table that the optimiser knows to be empty, so joins and unions with it cost nothing."""
-    columns = (F.lit(None).cast(field.dataType).alias(field.name) for field in StructType.fromDDL(ddl))
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    columns = (F.lit(None).cast(field.dataType).alias(field.name) for field in fields)
     return spark.range(0).select(*columns).where(F.lit(False))

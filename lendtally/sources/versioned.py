@@ -20,6 +20,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lendtally.functions.frames import broadcast_if_few
 from lendtally.sources.files import Folder
@@ -53,7 +54,7 @@ class VersionedFolder:
 
     def commits(self) -> list[Commit]:
         """Every finished write, oldest first."""
-        markers = filter(None, map(_MARKER.fullmatch, self._markers.sizes()))
+        markers = filter(None, map(_MARKER.fullmatch, self._markers.names()))
         return sorted(
             Commit(int(number), kind == "full", label, self._data.child(f"v{number}"))
             for number, kind, label in (marker.groups() for marker in markers)
@@ -77,7 +78,7 @@ class VersionedFolder:
         """Let ``write`` fill the path of a new version, then make that version count."""
         if not re.fullmatch(r"[\w-]*", label):
             raise ValueError(f"a label may hold only letters, digits, '_' and '-': {label!r}")
-        taken = filter(None, map(_VERSION.fullmatch, self._data.sizes()))
+        taken = filter(None, map(_VERSION.fullmatch, self._data.names()))
         number = max((int(version[1]) for version in taken), default=0) + 1
         commit = Commit(number, full, label, self._data.child(f"v{number:06d}"))
         write(commit)
@@ -112,7 +113,7 @@ class KeyedTable(VersionedFolder):
         super().__init__(spark, path)
         self.key = list(key)
         self._stored_ddl = f"{ddl}, {REMOVED} boolean, _version int"
-        self._schema = no_rows(spark, ddl).schema
+        self._schema = StructType.fromDDL(ddl)
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows. ``matching`` holds some of the key columns, and narrows the read to its values."""

@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from lendtally.sources.parquet import no_rows
 from lendtally.sources.scratch import materialize
 from lendtally.sources.versioned import KeyedTable
 
@@ -45,7 +46,9 @@ class StreamJob(ABC):
 
         def apply_batch(batch: DataFrame, batch_id: int) -> None:
             # Stored first, so that the stateful plan runs exactly once however often `apply` reads it.
-            self.apply(materialize(batch), f"batch-{batch_id}")
+            stored = materialize(batch)
+            # A union belongs to the session of its left side. The stream's own has adaptive execution off.
+            self.apply(no_rows(self.spark, batch.schema).unionByName(stored), f"batch-{batch_id}")
 
         return (
             self.prepare(stream)

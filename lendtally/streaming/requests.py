@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lendtally.book import Book
 from lendtally.functions.dates import epoch_seconds
-from lendtally.functions.frames import broadcast_if_few
+from lendtally.functions.frames import broadcast_if_few, union_all
 from lendtally.functions.labels import first_label
 from lendtally.functions.skew import spread_join
 from lendtally.operators import posting
@@ -19,22 +19,31 @@ from lendtally.sources.versioned import REMOVED
 from lendtally.streaming.job import StreamJob
 
 
-class RequestJob(StreamJob):
-    """A job whose batches hold only requests that it has not seen before."""
+def first_arrivals(stream: DataFrame, *columns: str) -> DataFrame:
+    """``seq`` and ``columns`` of each request, only in the batch in which it first arrives.
 
-    output_mode = "append"
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.dropDuplicates(["seq"])
+    A stream's ``dropDuplicates`` sends all copies of a request to one task, whereas an aggregation merges
+    them before the shuffle. A request is new if all its copies carry the same batch time.
+    """
+    return (
+        stream.withColumn("batch_time", F.current_timestamp())
+        .groupBy("seq", *columns)
+        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+        .where("is_new")
+        .drop("is_new")
+    )
 
 
-class PostTransactions(RequestJob):
+class PostTransactions(StreamJob):
     """Keeps the ``posted`` requests, and the ``rejected`` ones with their reasons.
 
     Of requests with one posting key the lowest ``seq`` wins even if it arrives last: each batch is validated
-    together with the posted holders of its keys, and a holder that loses moves to the rejected table.
+    together with the posted holders of its keys, and a holder that loses moves to the rejected table. The
+    two tables know every request decided so far, so the stream needs no state of its own.
     """
 
+    output_mode = "append"
+
     def __init__(self, spark: SparkSession, folder: str, book: Book) -> None:
         super().__init__(spark, folder)
         self.book = book
@@ -42,11 +51,16 @@ class PostTransactions(RequestJob):
         self.posted = self._table("posted", f"seq {ID}, {', '.join(stored)}, submitted_at {TIME}", ["seq"])
         self.rejected = self._table("rejected", f"{REQUESTS.ddl}, reject_reason string", ["seq"])
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return stream
+
     def apply(self, batch: DataFrame, label: str) -> None:
         contenders = batch
         if self.posted.commits():
+            decided = (table.read(matching=batch.select("seq")).select("seq") for table in (self.posted, self.rejected))
             holders = posting.holders_of_keys(self.posted.read(), batch).select(*batch.columns)
-            contenders = batch.unionByName(materialize(holders))
+            undecided = batch.dropDuplicates(["seq"]).join(union_all(decided), "seq", "left_anti")
+            contenders = materialize(undecided.unionByName(holders))
         validated = materialize(posting.validate_postings(contenders, self.book))
         is_rejected = F.col("reject_reason").isNotNull()
         self.rejected.upsert(validated.where(is_rejected), label)
@@ -56,7 +70,7 @@ class PostTransactions(RequestJob):
         return self.posted.read().drop("submitted_at")
 
 
-class PostingHealth(RequestJob):
+class PostingHealth(StreamJob):
     """Requests per sliding window of arrival time, each counted under the first guard that it fails."""
 
     GUARDS = {"bad_amount": posting.BAD_AMOUNT, "bad_type": posting.BAD_TYPE, "bad_loan": posting.BAD_LOAN}
@@ -71,6 +85,9 @@ class PostingHealth(RequestJob):
         counts = ", ".join(f"{name} bigint" for name in self.COUNTS)
         self.windows = self._table("windows", f"window_start {TIME}, {counts}", ["window_start"])
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return first_arrivals(stream, "submitted_at", "loan_id", "txn_type", "amount")
+
     def apply(self, batch: DataFrame, label: str) -> None:
         named = broadcast_if_few(batch.select("loan_id").distinct())
         known = self.loans.join(named, "loan_id", "left_semi").select("loan_id", F.lit(True).alias("is_known"))
@@ -93,7 +110,7 @@ class PostingHealth(RequestJob):
         return self.windows.read()
 
 
-class PostingSessions(RequestJob):
+class PostingSessions(StreamJob):
     """Each payer's requests grouped into sessions, with control totals. A pause above ``gap`` ends one.
 
     Spark's session windows can't be updated in place and bring all of a payer's requests to one task. Here
@@ -113,7 +130,7 @@ class PostingSessions(RequestJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         named = stream.where(F.col("from_company_id").isNotNull())
-        return super().prepare(named.select("seq", "from_company_id", "submitted_at", "amount"))
+        return first_arrivals(named, "submitted_at", "from_company_id", "amount")
 
     def apply(self, batch: DataFrame, label: str) -> None:
         slot = F.floor(epoch_seconds(F.col("submitted_at")) / int(self.gap.total_seconds()))

@@ -13,15 +13,23 @@ from lendtally.defaults import AUDIT_PERIOD, OPEN_MONTH
 from lendtally.models import anomalies, default_risk, forecasts, segments, txn_types
 from lendtally.schema import LEDGER, LOANS, REQUESTS
 from lendtally.sources.parquet import read_table
-from tests.builders import loan
+from tests.builders import loan, write_tables
 from tests.compare import assert_same_rows, in_order, open_duckdb, rows
+from tests.learnable_book import learnable_tables
 
 SCORED_FROM = date(2025, 1, 1)
 
 
+@pytest.fixture(scope="module", params=["sample", "built"])
+def folder(request, medium_dir, tmp_path_factory) -> str:
+    if request.param == "sample":
+        return medium_dir
+    return write_tables(tmp_path_factory.mktemp("learnable"), learnable_tables(seed=1))
+
+
 @pytest.fixture
-def book(spark, medium_dir):
-    return read_book(spark, medium_dir)
+def book(spark, folder):
+    return read_book(spark, folder)
 
 
 def area_under_curve(scored: list[tuple[float, bool]]) -> float:
@@ -66,11 +74,11 @@ def test_instalment_misses(book):
     assert rows(blind.drop("was_short")) == rows(forecast.drop("was_short"))
 
 
-def test_collections(book, medium_dir):
+def test_collections(book, folder):
     forecast = forecasts.collections_forecast(book, OPEN_MONTH)
     previous, predicted, actual = np.array(rows(forecast, *forecast.columns[2:]), dtype=float).T
     assert predicted.min() >= 0 and abs(predicted - actual).sum() < abs(previous - actual).sum()
-    sums = open_duckdb(medium_dir).sql(
+    sums = open_duckdb(folder).sql(
         """
         WITH items (loan_id, kind, day, amount) AS (
           SELECT loan_id, 'DUE', due_date, expected_principal_due + expected_interest_due FROM loan_schedule
@@ -86,8 +94,8 @@ def test_collections(book, medium_dir):
     assert rows(blind.drop("actual_amount")) == rows(forecast.drop("actual_amount"))
 
 
-def test_suggested_types(spark, book, medium_dir):
-    requests = read_table(spark, medium_dir, REQUESTS)
+def test_suggested_types(spark, book, folder):
+    requests = read_table(spark, folder, REQUESTS)
     suggestions = txn_types.suggest_txn_type(requests, book.ledger, book.loans)
     assert rows(suggestions.where("confidence BETWEEN 0.2 AND 1"), "seq") == rows(requests.select("seq").distinct())
     declared = rows(suggestions.where("declared_type IS NOT NULL"), "declared_type", "suggested_type")
@@ -100,9 +108,9 @@ def test_suggested_types(spark, book, medium_dir):
     assert rows(again.drop("declared_type")) == rows(suggestions.drop("declared_type"))
 
 
-def test_segments(book, medium_dir):
+def test_segments(book, folder):
     found = rows(segments.borrower_segments(book, AUDIT_PERIOD.end))
-    profiles = open_duckdb(medium_dir).sql(
+    profiles = open_duckdb(folder).sql(
         """
         SELECT borrower_company_id, count(*), sum(principal_amount), avg(interest_rate_annual),
                coalesce(sum(short) / sum(due), 0)

@@ -1,11 +1,15 @@
 from __future__ import annotations
 
+import pytest
+
 from lendtally.queries import estimates
 from tests.compare import open_duckdb, rows
 
 
-def test_distinct_loans_are_estimated_within_five_percent(spark, medium_dir):
-    exact = open_duckdb(medium_dir).sql(
+@pytest.mark.parametrize("book", ["medium_dir", "odd_dir"])
+def test_distinct_loans_are_estimated_within_five_percent(request, spark, book):
+    folder = request.getfixturevalue(book)
+    exact = open_duckdb(folder).sql(
         """
         WITH t AS (SELECT *, date_trunc('month', txn_date)::DATE AS month FROM loan_transactions)
         SELECT txn_type, month, count(*), count(DISTINCT loan_id),
@@ -14,7 +18,7 @@ def test_distinct_loans_are_estimated_within_five_percent(spark, medium_dir):
         FROM t GROUP BY txn_type, month ORDER BY ALL
         """
     )
-    for estimated, true in zip(rows(estimates.approx_active_loans(spark, medium_dir)), exact.fetchall(), strict=True):
+    for estimated, true in zip(rows(estimates.approx_active_loans(spark, folder)), exact.fetchall(), strict=True):
         assert estimated[:3] == true[:3]
         assert all(abs(estimated[at] - true[at]) <= max(2, 0.05 * true[at]) for at in (3, 4))
 

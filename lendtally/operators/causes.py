@@ -1,15 +1,13 @@
 """Suggesting why each finding arose, and pointing at the ledger entries that show it.
 
-========  ==================================================================================================
-R001      PASSED_OUTSIDE_PERIOD, PAID_OUT_TOO_MUCH, ROUNDING, PARTLY_PASSED, NEVER_PASSED
-R002      PAYMENT_REVERSED, DECIMAL_SLIP, PAID_EARLY, PAID_IN_GRACE, PAID_LATE, ROUNDING, INTEREST_LEFT_OUT,
-          PRINCIPAL_LEFT_OUT, PARTLY_PAID, NOT_PAID
-both      BOOKED_AS_WRONG_TYPE, BOOKED_ON_WRONG_LOAN
-R003      ON_TIME_FOR_ANOTHER_INSTALMENT, PENALTY_POSTED_LATE, PENALTY_NOT_CHARGED
-R004      PAID_TWICE (under different bank references), ENTERED_TWICE
-R005      ACTUAL_365_DAY_COUNT, ACTUAL_360_DAY_COUNT, ON_ORIGINAL_PRINCIPAL, ON_CLOSING_BALANCE,
-          KEYING_ERROR, ROUND_ESTIMATE, UNEXPLAINED
-========  ==================================================================================================
+* R001: PASSED_OUTSIDE_PERIOD, PAID_OUT_TOO_MUCH, ROUNDING, PARTLY_PASSED, NEVER_PASSED
+* R002: PAYMENT_REVERSED, DECIMAL_SLIP, PAID_EARLY, PAID_IN_GRACE, PAID_LATE, ROUNDING, INTEREST_LEFT_OUT,
+  PRINCIPAL_LEFT_OUT, PARTLY_PAID, NOT_PAID
+* R001 and R002: BOOKED_AS_WRONG_TYPE, BOOKED_ON_WRONG_LOAN
+* R003: ON_TIME_FOR_ANOTHER_INSTALMENT, PENALTY_POSTED_LATE, PENALTY_NOT_CHARGED
+* R004: PAID_TWICE (under different bank references), ENTERED_TWICE
+* R005: ACTUAL_365_DAY_COUNT, ACTUAL_360_DAY_COUNT, ON_ORIGINAL_PRINCIPAL, ON_CLOSING_BALANCE, RATE_CHANGED,
+  KEYING_ERROR, ROUND_ESTIMATE, UNEXPLAINED
 
 A cause is worked out on daily totals and comes with a *lead*: the loan, type, day and perhaps amount of the
 entries that show it. The ledger is joined once, at the end, to turn the leads into entries.
@@ -32,7 +30,7 @@ from lendtally.operators import matching, rules
 from lendtally.operators.findings import FINDING_KEY
 from lendtally.operators.rules import FINDING_COLUMNS, STANDARD, Thresholds
 from lendtally.period import Period
-from lendtally.schema import MONEY
+from lendtally.schema import MONEY, RATE
 from lendtally.sources.scratch import materialize
 
 # How far from the day it was wanted missing money is looked for, on its own loan and on others.
@@ -42,6 +40,9 @@ OTHER_LOAN_DAYS = 5
 EARLY_DAYS = 7
 LATE_PENALTY_DAYS = 14
 ROUNDING_LIMIT = Decimal("1.00")
+# Rates are repriced in quarters of a percentage point, and by a few of them at a time.
+RATE_STEP = Decimal("0.0025")
+MAX_RATE_STEPS = 8
 
 
 def explain_findings(book: Book, period: Period, thresholds: Thresholds = STANDARD) -> DataFrame:
@@ -282,11 +283,14 @@ def _explain_repeats(book: Book, period: Period) -> DataFrame:
 def _explain_interest(book: Book, period: Period, thresholds: Thresholds) -> DataFrame:
     stored, rate, opening = F.col("interest_accrued"), F.col("interest_rate_annual"), F.col("opening_principal")
     days = F.dayofmonth(F.last_day("accrual_month"))
+    steps = F.round((F.try_divide(stored * 12, opening) - rate) / RATE_STEP)
+    nearby_rate = F.when(F.abs(steps) <= MAX_RATE_STEPS, rate + steps * RATE_STEP).try_cast(RATE)
     other_methods = {
         "ACTUAL_365_DAY_COUNT": opening * rate * days / 365,
         "ACTUAL_360_DAY_COUNT": opening * rate * days / 360,
         "ON_ORIGINAL_PRINCIPAL": F.col("principal_amount") * rate / 12,
         "ON_CLOSING_BALANCE": F.col("closing_principal") * rate / 12,
+        "RATE_CHANGED": opening * nearby_rate / 12,
     }
     causes = {
         **{cause: F.abs(interest - stored) <= CENT for cause, interest in other_methods.items()},

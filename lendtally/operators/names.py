@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lendtally.functions.skew import find_hot_keys, spread_join
 from lendtally.session import shuffle_width
+from lendtally.sources.scratch import materialize
 
 # Shorter names are too easily alike by chance.
 MIN_MATCH_LENGTH = 6
@@ -26,9 +27,10 @@ def match_company_names(companies: DataFrame) -> DataFrame:
     """
     named = companies.select("company_id", "role", match_text(F.col("name")).alias("text"))
     named = named.where(F.length("text") >= MIN_MATCH_LENGTH)
-    texts = named.groupBy("text").count()
+    # Spark sizes tasks by their input and can't foresee that each text becomes dozens of patterns.
+    texts = materialize(named.groupBy("text").count().repartition(shuffle_width(companies.sparkSession)))
     shared = texts.where(F.col("count") > 1).select("text", F.col("text").alias("other_text"))
-    matches = shared.unionByName(_one_edit_apart(texts.select("text")))
+    matches = materialize(shared.unionByName(_one_edit_apart(texts.select("text"))))
 
     hot = find_hot_keys(named, ["text"])
     first = spread_join(named, matches, ["text"], by="company_id", hot=hot)
@@ -48,19 +50,17 @@ def _one_edit_apart(texts: DataFrame) -> DataFrame:
 
     Each text is filed under every pattern made by putting a wildcard in place of one character or between
     two. Texts share a pattern only if they are one edit apart, and one alphabet bounds a pattern's texts.
-    The texts are dealt out first, because Spark sizes tasks by their input and can't foresee this growth.
     """
     text, place = F.col("text"), F.col("place")
     # Even places are the gaps between characters, odd ones the characters themselves.
     pattern = F.overlay(text, F.lit("*"), F.shiftright(place, 1) + 1, place.bitwiseAND(1))
-    filed = (
-        texts.repartition(shuffle_width(texts.sparkSession))
-        .withColumn("place", F.explode_outer(F.sequence(F.lit(0), 2 * F.length(text))))
-        .select(text, F.xxhash64(pattern).alias("pattern"))
-    )
+    places = F.explode_outer(F.sequence(F.lit(0), 2 * F.length(text)))
+    filed = texts.withColumn("place", places).select(text, F.xxhash64(pattern).alias("pattern"))
+    # Renaming only after the join keeps its two sides alike, so that they share one shuffle.
     return (
-        filed.join(filed.withColumnRenamed("text", "other_text").hint("merge"), "pattern")
+        filed.alias("one")
+        .join(filed.alias("other").hint("merge"), "pattern")
+        .select("one.text", F.col("other.text").alias("other_text"))
         .where((text < F.col("other_text")) & (F.levenshtein("text", "other_text", 1) == 1))
-        .select("text", "other_text")
         .distinct()
     )

@@ -6,12 +6,15 @@ executor costs a few steps at most. Messages to a hub are combined before the sh
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendtally.functions.frames import union_all
 from lendtally.functions.skew import HotKeys, find_hot_keys, salt_lookup, salt_rows, spread_join
-from lendtally.schema import PARTY_COLUMNS
+from lendtally.schema import ID, PARTY_COLUMNS
+from lendtally.sources.parquet import no_rows
 from lendtally.sources.scratch import materialize, scratch_table
 
 ITERATIONS_PER_CHECKPOINT = 4
@@ -23,7 +26,7 @@ def company_links(companies: DataFrame, loans: DataFrame) -> DataFrame:
     pairs = F.array(
         *(
             F.struct(F.least(one, other).alias("company_id"), F.greatest(one, other).alias("partner"))
-            for one, other in zip(parties, parties[1:] + parties[:1], strict=True)
+            for one, other in combinations(parties, 2)
         )
     )
     links = loans.select(F.inline(pairs)).where(F.col("company_id") != F.col("partner")).distinct()
@@ -49,10 +52,10 @@ def counterparty_groups(companies: DataFrame, loans: DataFrame) -> DataFrame:
         steps.append((leaders, hubs))
 
     # Later steps are smaller, so they are resolved first. A leader missing from the next step is final.
-    members = None
-    for leaders, hubs in reversed([(companies.select("company_id", F.col("company_id").alias("leader")), {}), *steps]):
-        members = leaders if members is None else _follow(leaders, members, hubs)
-    members = materialize(members)
+    final_leaders = no_rows(links.sparkSession, f"company_id {ID}, leader {ID}")
+    for leaders, hubs in reversed(steps):
+        final_leaders = _follow(leaders, final_leaders, hubs)
+    members = materialize(_follow(companies.withColumn("leader", F.col("company_id")), final_leaders, hot={}))
     groups = members.groupBy("leader").agg(F.min("company_id").alias("group_id"), F.count("*").alias("group_size"))
     return spread_join(members, groups, ["leader"], by="company_id").select("company_id", "group_id", "group_size")
 

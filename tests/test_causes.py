@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
+
 import pytest
 
 from lendtally import read_book
@@ -18,11 +20,13 @@ def evidence(loan_id: int, *args, booked_on: int | None = None, **changes) -> di
     return entry(booked_on or loan_id, *args, txn_id=-loan_id, **changes)
 
 
-def explained(book, rule_code: str) -> dict[int, tuple[str, bool]]:
-    """Per loan, the cause and whether the planted entry is named."""
-    found = explain_findings(book, AUDIT_PERIOD).where(f"rule_code = '{rule_code}'")
-    verdicts = found.groupBy("loan_id", "cause").min("evidence_txn_id")
-    return {loan_id: (cause, txn_id == -loan_id) for loan_id, cause, txn_id in rows(verdicts)}
+def explained(book) -> dict[str, dict[int, tuple[str, bool]]]:
+    """Per rule and loan, the cause and whether the planted entry is named."""
+    verdicts = explain_findings(book, AUDIT_PERIOD).groupBy("rule_code", "loan_id", "cause").min("evidence_txn_id")
+    by_rule = defaultdict(dict)
+    for rule_code, loan_id, cause, txn_id in rows(verdicts):
+        by_rule[rule_code][loan_id] = (cause, txn_id == -loan_id)
+    return by_rule
 
 
 @pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
@@ -58,7 +62,7 @@ def test_causes_of_short_instalments(book_of):
             entry(11, "2025-12-05", amount=1107),
         ],
     )
-    assert explained(book, "R002") == {
+    assert explained(book)["R002"] == {
         1: ("PAID_EARLY", True),
         2: ("PAID_IN_GRACE", True),
         3: ("PAID_LATE", True),
@@ -89,12 +93,12 @@ def test_causes_of_money_not_passed_on(book_of):
         ],
     )
     causes = ["PASSED_OUTSIDE_PERIOD", "PAID_OUT_TOO_MUCH", "BOOKED_ON_WRONG_LOAN", "PARTLY_PASSED", "NEVER_PASSED"]
-    assert explained(book, "R001") == {loan_id: (cause, True) for loan_id, cause in enumerate(causes, 1)}
+    assert explained(book)["R001"] == {loan_id: (cause, True) for loan_id, cause in enumerate(causes, 1)}
 
 
 def test_causes_of_the_other_rules(book_of):
     book = book_of(
-        loans=[loan(loan_id, 20_000) for loan_id in range(1, 10)],
+        loans=[loan(loan_id, 20_000) for loan_id in range(1, 11)],
         loan_schedule=[instalment(loan_id, DUE) for loan_id in (1, 2, 3)] + [instalment(1, "2025-12-05")],
         loan_transactions=[
             evidence(1, "2025-12-05"),
@@ -106,14 +110,15 @@ def test_causes_of_the_other_rules(book_of):
         ],
         accruals_monthly=[
             accrual(loan_id, "2025-12-01", "10010.00", interest)
-            for loan_id, interest in enumerate(["102.02", "200.00", "110.10", "77.77"], 6)
+            for loan_id, interest in enumerate(["102.02", "200.00", "110.10", "77.77", "95.93"], 6)
         ],
     )
-    assert explained(book, "R003") == {
+    found = explained(book)
+    assert found["R003"] == {
         1: ("ON_TIME_FOR_ANOTHER_INSTALMENT", True),
         2: ("PENALTY_POSTED_LATE", True),
         3: ("PENALTY_NOT_CHARGED", True),
     }
-    assert explained(book, "R004") == {4: ("PAID_TWICE", True), 5: ("ENTERED_TWICE", True)}
-    causes = ["ACTUAL_365_DAY_COUNT", "ON_ORIGINAL_PRINCIPAL", "KEYING_ERROR", "UNEXPLAINED"]
-    assert explained(book, "R005") == {loan_id: (cause, False) for loan_id, cause in enumerate(causes, 6)}
+    assert found["R004"] == {4: ("PAID_TWICE", True), 5: ("ENTERED_TWICE", True)}
+    causes = ["ACTUAL_365_DAY_COUNT", "ON_ORIGINAL_PRINCIPAL", "KEYING_ERROR", "UNEXPLAINED", "RATE_CHANGED"]
+    assert found["R005"] == {loan_id: (cause, False) for loan_id, cause in enumerate(causes, 6)}

@@ -3,13 +3,14 @@
 Plain files have no transactions, and overwriting a folder destroys the old result before the new one exists.
 So every write goes to a new numbered sub-folder and takes effect when a marker is created for it::
 
-    accruals_monthly/v000001/part-...parquet
-    accruals_monthly/v000002/part-...parquet
-    accruals_monthly/_commits/000001.full.
-    accruals_monthly/_commits/000002.delta.<label>
-
-A write that stops half-way has no marker and is ignored. Nothing is ever deleted: ``superseded`` lists what
-a retention policy may remove. Each folder must have one writer at a time.
+    loan_transactions/v000001/part-...parquet
+    loan_transactions/v000002/part-...parquet
+    loan_transactions/_commits/000001.from-0
+    loan_transactions/_commits/000002.from-2.<label>
+
+A version replaces all from the number in its marker on: from 0 is a whole new table, from its own number an
+addition. A write that stops half-way has no marker and is ignored. Nothing is ever deleted: ``superseded``
+lists what a retention policy may remove. Each folder must have one writer at a time.
 """
 
 from __future__ import annotations
@@ -28,21 +29,26 @@ from lendtally.sources.parquet import no_rows
 
 # Marks the rows of an upsert whose keys are to leave the table.
 REMOVED = "_removed"
-# A keyed table is rewritten whole after this many upserts, which bounds the work of reading it.
-UPSERTS_PER_REWRITE = 16
+# Every eighth upsert absorbs the seven before it, every 64th also the seven such merges before those, and so
+# on. The versions to read, and the times that a row is rewritten, grow only with the log of the upserts.
+MERGE_EVERY = 8
 
-_MARKER = re.compile(r"(\d+)\.(full|delta)\.(.*)")
+_MARKER = re.compile(r"(\d+)\.from-(\d+)\.?(.*)")
 _VERSION = re.compile(r"v(\d+)")
 
 
 class Commit(NamedTuple):
-    """A finished write. A full one replaces all before it; a label lets a retry see that it is done."""
+    """A finished write. Its label lets a retry see that the work is done."""
 
     number: int
-    full: bool
+    replaces_from: int
     label: str
     path: str
 
+    @property
+    def full(self) -> bool:
+        return self.replaces_from == 0
+
 
 class VersionedFolder:
     """Numbered, write-once versions of one output, in any file format."""
@@ -56,33 +62,36 @@ class VersionedFolder:
         """Every finished write, oldest first."""
         markers = filter(None, map(_MARKER.fullmatch, self._markers.names()))
         return sorted(
-            Commit(int(number), kind == "full", label, self._data.child(f"v{number}"))
-            for number, kind, label in (marker.groups() for marker in markers)
+            Commit(int(number), int(replaces_from), label, self._data.child(f"v{number}"))
+            for number, replaces_from, label in (marker.groups() for marker in markers)
         )
 
     def current(self) -> list[Commit]:
-        """The commits that make up the output now: the last full one and all after it."""
-        commits = self.commits()
-        base = max((commit.number for commit in commits if commit.full), default=0)
-        return [commit for commit in commits if commit.number >= base]
+        """The commits that make up the output now, oldest first."""
+        standing: list[Commit] = []
+        for commit in self.commits():
+            while standing and standing[-1].number >= commit.replaces_from:
+                standing.pop()
+            standing.append(commit)
+        return standing
 
     def superseded(self) -> list[str]:
         """The paths of versions that have been replaced."""
-        current = self.current()
-        return [commit.path for commit in self.commits() if commit.number < current[0].number]
+        return [commit.path for commit in sorted(set(self.commits()) - set(self.current()))]
 
     def has(self, label: str) -> bool:
         return any(commit.label == label for commit in self.commits())
 
-    def commit(self, write: Callable[[Commit], None], *, full: bool = True, label: str = "") -> Commit:
-        """Let ``write`` fill the path of a new version, then make that version count."""
+    def commit(self, write: Callable[[Commit], None], *, replaces_from: int | None = 0, label: str = "") -> Commit:
+        """Let ``write`` fill the path of a new version, then make it count. With None it replaces nothing."""
         if not re.fullmatch(r"[\w-]*", label):
             raise ValueError(f"a label may hold only letters, digits, '_' and '-': {label!r}")
         taken = filter(None, map(_VERSION.fullmatch, self._data.names()))
         number = max((int(version[1]) for version in taken), default=0) + 1
-        commit = Commit(number, full, label, self._data.child(f"v{number:06d}"))
+        replaces_from = number if replaces_from is None else replaces_from
+        commit = Commit(number, replaces_from, label, self._data.child(f"v{number:06d}"))
         write(commit)
-        self._markers.create_marker(f"{number:06d}.{'full' if full else 'delta'}.{label}")
+        self._markers.create_marker(f"{number:06d}.from-{replaces_from}.{label}".rstrip("."))
         return commit
 
 
@@ -103,7 +112,7 @@ class VersionedTable(VersionedFolder):
         return self.commit(lambda version: writer.parquet(version.path), label=label)
 
     def append(self, rows: DataFrame, label: str = "") -> Commit:
-        return self.commit(lambda version: rows.write.parquet(version.path), full=False, label=label)
+        return self.commit(lambda version: rows.write.parquet(version.path), replaces_from=None, label=label)
 
 
 class KeyedTable(VersionedFolder):
@@ -120,9 +129,13 @@ class KeyedTable(VersionedFolder):
         commits = self.current()
         rows = _read_commits(self.spark, commits, self._stored_ddl)
         if commits and matching is not None:
+            # The range of the keys reaches the scan, where it skips the files of earlier days or ids.
+            for name in matching.columns:
+                lowest, highest = (matching.agg(bound(name)).scalar() for bound in (F.min, F.max))
+                rows = rows.where(F.col(name).between(lowest, highest))
             rows = rows.join(broadcast_if_few(matching.distinct()), matching.columns, "left_semi")
-        live = self._newest(rows) if len(commits) > 1 else rows.where(~F.col(REMOVED))
-        return live.select(*self._schema.names)
+        newest = self._newest(rows) if len(commits) > 1 else rows
+        return newest.where(~F.col(REMOVED)).select(*self._schema.names)
 
     def replace(self, rows: DataFrame) -> None:
         self.commit(lambda version: self._stamped(rows, version).write.parquet(version.path))
@@ -134,17 +147,17 @@ class KeyedTable(VersionedFolder):
         """
         if label and self.has(label):
             return
-        earlier = self.current()
-        rewrite = len(earlier) > UPSERTS_PER_REWRITE
+        current = self.current()
+        absorbed = current[max(len(current) - _versions_to_absorb(len(self.commits()) + 1), 0) :]
 
         def write(version: Commit) -> None:
             rows = self._stamped(changes, version)
-            if rewrite:
-                stored = _read_commits(rows.sparkSession, earlier, self._stored_ddl)
-                rows = self._newest(rows.unionByName(stored))
-            rows.write.parquet(version.path)
+            if absorbed:
+                rows = self._newest(rows.unionByName(_read_commits(self.spark, absorbed, self._stored_ddl)))
+            # A removal must be remembered only while an older version might hold its key.
+            (rows.where(~F.col(REMOVED)) if absorbed == current else rows).write.parquet(version.path)
 
-        self.commit(write, full=rewrite, label=label)
+        self.commit(write, replaces_from=absorbed[0].number if absorbed else None, label=label)
 
     def _stamped(self, rows: DataFrame, version: Commit) -> DataFrame:
         return rows.select(
@@ -155,7 +168,13 @@ class KeyedTable(VersionedFolder):
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("_version")))
-        return rows.withColumn("_age", age).where((F.col("_age") == 1) & ~F.col(REMOVED)).drop("_age")
+        return rows.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
+
+
+def _versions_to_absorb(nth_commit: int) -> int:
+    if nth_commit % MERGE_EVERY:
+        return 0
+    return MERGE_EVERY - 1 + _versions_to_absorb(nth_commit // MERGE_EVERY)
 
 
 def _read_commits(spark: SparkSession, commits: Sequence[Commit], ddl: str) -> DataFrame:

@@ -12,6 +12,7 @@ from lendtally import Period
 from lendtally.defaults import AUDIT_PERIOD, CLOCK
 from lendtally.operators import rules, views
 from lendtally.operators.findings import refresh_findings
+from lendtally.queries.audit_summaries import top_shortfalls_per_lender
 from tests.builders import accrual, days_after, entry, finding, instalment, loan
 from tests.compare import physical_plan, rows
 
@@ -118,6 +119,10 @@ def test_the_period_and_the_type_reach_the_scan(book_of):
     assert plan.count("Exchange") == 1
 
 
+def test_a_worklist_is_cut_to_size_before_the_shuffle(spark, small_dir):
+    assert "row_number(), 10, Partial" in physical_plan(top_shortfalls_per_lender(spark, small_dir))
+
+
 def test_a_refresh_drops_exactly_the_last_24_hours(book_of):
     ages = {1: timedelta(hours=23), 2: timedelta(hours=24), 3: timedelta(hours=24, seconds=1), 9: timedelta(days=-1)}
     book = book_of(

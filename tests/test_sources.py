@@ -83,18 +83,18 @@ def test_a_table_can_be_rewritten_from_itself_and_keeps_its_old_versions(spark,
     assert table.superseded() == [first.path, second.path] and table.has("extra")
 
 
-def test_upserts_count_once_and_are_folded_into_a_rewrite(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(versioned, "UPSERTS_PER_REWRITE", 2)
+def test_upserts_count_once_and_survive_merging(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "MERGE_EVERY", 2)
     table, expected = KeyedTable(spark, tmp_path, "id bigint, step int", ["id"]), {}
-    for step in range(6):
-        changes = spark.range(step, step + 3).withColumns({"step": F.lit(step), REMOVED: F.col("id") == 2 * step})
+    for step in range(1, 9):
+        changes = spark.range(step, step + 3).withColumns({"step": F.lit(step), REMOVED: F.col("id") == step | 1})
         table.upsert(changes, f"step-{step}")
         table.upsert(changes.withColumn("step", F.lit(-1)), f"step-{step}")
-        expected = {key: at for key, at in expected.items() if key < step}
-        expected |= {key: step for key in range(step, step + 3) if key != 2 * step}
+        expected |= dict.fromkeys(range(step, step + 3), step)
+        del expected[step | 1]
         assert rows(table.read()) == sorted(expected.items())
-        assert len(table.current()) <= 3
-    assert rows(table.read(matching=spark.range(7, 99))) == [(7, 5)]
+        assert len(table.current()) == step.bit_count()
+    assert rows(table.read(matching=spark.range(9, 99))) == [(10, 8)]
 
 
 def test_the_monthly_ledger_touches_and_reads_only_the_folders_concerned(spark, book_of, tmp_path):

@@ -21,6 +21,8 @@ from lendtally.sources.scratch import materialize
 
 # A loan with nothing due or paid for longer than this is taken to be dormant.
 RECENT_MONTHS = 2
+# A rare early payoff would dominate a least-squares fit, so it is learned as this many times the loan's scale.
+LARGEST_USUAL_PAYMENT = 2.0
 
 
 def instalment_miss_forecast(book: Book, month: date) -> DataFrame:
@@ -45,7 +47,8 @@ def collections_forecast(book: Book, month: date) -> DataFrame:
     # Amounts are learned relative to the loan's own scale, or the largest loans would decide the fit.
     scale = F.greatest(F.abs("due"), F.abs("recent_due"), F.abs("recent_paid"), F.lit(1)).cast("double")
     features = {name: amount / scale for name, amount in _collection_amounts().items()}
-    relative = fit_amount(panel.where(F.col("offset") < 0), features, F.col("paid") / scale)
+    paid = ratio("paid", scale, otherwise=0.0, ceiling=LARGEST_USUAL_PAYMENT)
+    relative = fit_amount(panel.where(F.col("offset") < 0), features, paid)
     forecast = F.col("due").cast("double") if relative is None else relative * scale
     outlook = panel.where(F.col("offset") == 0).select("loan_id", "due", "last_paid", forecast.alias("forecast"))
     collected = (

@@ -22,9 +22,10 @@ DELAY_PERCENTILES = (50, 90, 99)
 ACCOUNT_COLUMNS = {"LOAN": "loan_id", "PAYER": "from_company_id", "PAYEE": "to_company_id"}
 
 # A Bloom filter block is eight 64-bit words, and a key sets one bit in each. At 32 keys per block, which is
-# two bytes per key, about one unknown key in a thousand passes.
+# two bytes per key, about one unknown key in a thousand passes; at 44, one in two hundred.
 FILTER_WORDS = [f"word_{index}" for index in range(8)]
 KEYS_PER_BLOCK = 32
+MAX_KEYS_PER_BLOCK = 44
 
 
 def active_loans(ledger: DataFrame) -> DataFrame:
@@ -117,9 +118,9 @@ class KnownRefs:
     DDL = ", ".join(f"{name} bigint" for name in ("block", *FILTER_WORDS, "block_count"))
 
     @classmethod
-    def of(cls, ledger: DataFrame, expected_entries: int | None = None) -> KnownRefs:
-        """Summarise a ledger. Give ``expected_entries`` to leave room for entries to come."""
-        block_count = max(1, ceil((expected_entries or ledger.count()) / KEYS_PER_BLOCK))
+    def of(cls, ledger: DataFrame) -> KnownRefs:
+        """Summarise a ledger, in a filter sized for it."""
+        block_count = max(1, ceil(ledger.count() / KEYS_PER_BLOCK))
         return cls(_merge_bits(_key_bits(ledger, block_count)), block_count)
 
     @classmethod
@@ -131,6 +132,9 @@ class KnownRefs:
     def to_rows(self) -> DataFrame:
         return self.blocks.withColumn("block_count", F.lit(self.block_count).cast("bigint"))
 
+    def has_room_for(self, ledger: DataFrame) -> bool:
+        return ledger.count() <= self.block_count * MAX_KEYS_PER_BLOCK
+
     def including(self, entries: DataFrame) -> KnownRefs:
         """This filter with further entries added, without reading the ledger again."""
         added = _key_bits(entries, self.block_count).select("block", *FILTER_WORDS)

@@ -129,10 +129,7 @@ class KeyedTable(VersionedFolder):
         commits = self.current()
         rows = _read_commits(self.spark, commits, self._stored_ddl)
         if commits and matching is not None:
-            # The range of the keys reaches the scan, where it skips the files of earlier days or ids.
-            for name in matching.columns:
-                lowest, highest = (matching.agg(bound(name)).scalar() for bound in (F.min, F.max))
-                rows = rows.where(F.col(name).between(lowest, highest))
+            rows = _within_range_of(matching, rows)
             rows = rows.join(broadcast_if_few(matching.distinct()), matching.columns, "left_semi")
         newest = self._newest(rows) if len(commits) > 1 else rows
         return newest.where(~F.col(REMOVED)).select(*self._schema.names)
@@ -171,6 +168,14 @@ class KeyedTable(VersionedFolder):
         return rows.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
 
 
+def _within_range_of(keys: DataFrame, rows: DataFrame) -> DataFrame:
+    """Bound ``rows`` by constants, which reach the scan and let it skip the files of other days or ids."""
+    bounds = keys.agg(*(F.array(F.min(name), F.max(name)).cast("array<string>") for name in keys.columns)).first()
+    for field, texts in zip(keys.schema, bounds, strict=True):
+        rows = rows.where(F.col(field.name).between(*(F.lit(text).cast(field.dataType) for text in texts)))
+    return rows
+
+
 def _versions_to_absorb(nth_commit: int) -> int:
     if nth_commit % MERGE_EVERY:
         return 0

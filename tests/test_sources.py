@@ -9,7 +9,7 @@ from uuid import uuid4
 import pytest
 from pyspark.sql import functions as F
 
-from lendtally import Period, read_book
+from lendtally import BookStore, Period, read_book
 from lendtally.defaults import CLOCK
 from lendtally.operators import views
 from lendtally.schema import LEDGER, SEVERITIES
@@ -94,7 +94,13 @@ def test_upserts_count_once_and_survive_merging(spark, tmp_path, monkeypatch):
         del expected[step | 1]
         assert rows(table.read()) == sorted(expected.items())
         assert len(table.current()) == step.bit_count()
-    assert rows(table.read(matching=spark.range(9, 99))) == [(10, 8)]
+    narrowed = table.read(matching=spark.range(9, 99))
+    assert "GreaterThanOrEqual(id,9)" in physical_plan(narrowed) and rows(narrowed) == [(10, 8)]
+
+
+def test_a_store_without_a_book_is_not_mistaken_for_an_empty_one(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="loan_transactions"):
+        BookStore(spark, tmp_path).read(LEDGER)
 
 
 def test_the_monthly_ledger_touches_and_reads_only_the_folders_concerned(spark, book_of, tmp_path):

@@ -144,3 +144,11 @@ def test_a_cluster_must_name_its_shared_folder(master):
     session = SimpleNamespace(sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None), conf={})
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(session)
+
+
+@pytest.mark.parametrize("named", [None, "hdfs://cluster/checkpoints"])
+def test_the_named_shared_folder_is_used_and_only_a_local_session_gets_its_own(named):
+    chosen = []
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None, setCheckpointDir=chosen.append)
+    folder = shared_folder(SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": named}))
+    assert chosen == [folder] and (folder == named if named else Path(folder).is_dir())

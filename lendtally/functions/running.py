@@ -1,24 +1,24 @@
-"""Exact running totals and ranks over groups of any size.
+"""Exact running totals, row numbers and ranks over groups of any size.
 
 A plain window sorts each group in one task, which fails for a loan that holds a third of the ledger, or for
-a whole table. Here the sort order is cut into slices of about equal size. Each slice runs its own window,
-and the few groups that cross a cut get the totals of their earlier slices added.
+a whole table. Here one range shuffle cuts the sort order into slices of about equal size, which are stored in
+the shared folder. Each slice is worked on alone, and a join adds what the slices before it hold. Nothing is
+collected, and the plan is the same for any number of slices.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
-from lendtally.functions.skew import is_among, key_hash
-from lendtally.functions.timeline import count_leading
+from lendtally.functions.frames import MAX_BROADCAST_KEYS
 from lendtally.session import shuffle_width
+from lendtally.sources.scratch import materialize
 
-SLICES_PER_TASK = 4
-SAMPLES_PER_SLICE = 16
+# `monotonically_increasing_id` counts a partition's rows in this many low bits, below the partition's number.
+ROW_BITS = 33
 
 
 def with_running(
@@ -32,37 +32,37 @@ def with_running(
     """Add running ``sums`` and ``maxima`` within ``keys``, up to and including each row.
 
     ``keys`` must not be null; none at all means one group. ``order`` names ascending columns that tell a
-    group's rows apart. Null terms add nothing. ``rows`` is read more than once: pass a scan or a checkpoint.
+    group's rows apart. Null terms add nothing. ``rows`` is read twice, as for any sort.
     """
     sums, maxima = sums or {}, maxima or {}
     measures = {
         **{name: (F.sum, F.coalesce(term, F.lit(0))) for name, term in sums.items()},
         **{name: (F.max, term) for name, term in maxima.items()},
     }
-    sliced, crosses_cut = _slice(rows, keys, order)
+    sliced = materialize(rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id()))
 
-    # This window sees one row per slice. Without any key Spark would warn as if it saw the whole table.
-    same_group = Window.partitionBy(*(keys or [F.col("_slice") >= 0]))
-    earlier_slices = same_group.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    # Only the first and the last group of a slice can go on in another.
+    group = F.struct(*keys, *measures)
     carried = (
-        sliced.where(crosses_cut)
-        .groupBy(*keys, "_slice")
+        sliced.groupBy("_slice", *keys)
         .agg(*(combine(term).alias(name) for name, (combine, term) in measures.items()))
+        .groupBy("_slice")
+        .agg(F.array_distinct(F.array(F.min(group), F.max(group))).alias("_outer"))
+        .select("_slice", F.inline("_outer"))
         .select(
-            *keys,
             "_slice",
+            *keys,
             F.struct(
-                *(combine(name).over(earlier_slices).alias(name) for name, (combine, _) in measures.items())
+                *(combine(name).over(_earlier_slices(keys)).alias(name) for name, (combine, _) in measures.items())
             ).alias("_carried"),
         )
     )
 
     own_slice = Window.partitionBy("_slice", *keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     within = {name: combine(term).over(own_slice) for name, (combine, term) in measures.items()}
-    # A cut splits one group at most, so `carried` has at most two rows per slice, whatever the data.
     return (
         sliced.withColumns(within)
-        .join(F.broadcast(carried), [*keys, "_slice"], "left")
+        .join(_broadcast_if_few_slices(carried), ["_slice", *keys], "left")
         .select(
             *rows.columns,
             *((F.col(name) + F.coalesce(f"_carried.{name}", F.lit(0))).alias(name) for name in sums),
@@ -71,6 +71,17 @@ def with_running(
     )
 
 
+def with_row_numbers(rows: DataFrame, order: Sequence[str], name: str, first: int = 1) -> DataFrame:
+    """Number all rows from ``first`` along ``order``, with one shuffle. Rows that tie get numbers of their own."""
+    in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    stored = materialize(in_order.withColumn(name, F.monotonically_increasing_id()))
+    sliced = stored.withColumn("_slice", F.shiftright(name, ROW_BITS))
+    before = F.coalesce(F.sum("count").over(_earlier_slices([])), F.lit(0))
+    offsets = sliced.groupBy("_slice").count().select("_slice", before.alias("_carried"))
+    number = F.col("_carried") + F.col(name) % 2**ROW_BITS + first
+    return sliced.join(_broadcast_if_few_slices(offsets), "_slice").select(*rows.columns, number.alias(name))
+
+
 def rank_tiers(tiers: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     """Rank the result of ``groupBy(...).count()``: 1 plus the rows counted in all earlier tiers."""
     counted = with_running(tiers, [], order, sums={name: F.col("count")})
@@ -100,28 +111,12 @@ def match_spans(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataF
     )
 
 
-def _slice(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> tuple[DataFrame, Column]:
-    """Number the slices of the groups that a cut falls into, and give a filter for those groups."""
-    position = F.struct(*keys, *order)
-    cuts = _choose_cuts(rows.select(position.alias("position"), F.expr(key_hash(keys)).alias("group")))
-    # One JSON constant reaches the JVM in a single call, however many cuts there are.
-    bounds = F.from_json(
-        F.lit("[" + ",".join(cut["position"] for cut in cuts) + "]"),
-        ArrayType(rows.select(*keys, *order).schema),
-    )
-    crosses_cut = is_among(key_hash(keys), {cut["group"] for cut in cuts})
-    number = F.when(crosses_cut, count_leading(bounds, lambda bound: bound <= position)).otherwise(0)
-    return rows.withColumn("_slice", number), crosses_cut
-
-
-def _choose_cuts(positions: DataFrame) -> list[Row]:
-    """Evenly spaced positions from a fixed-size sample. They decide the balance, never the result."""
-    wanted = SAMPLES_PER_SLICE * SLICES_PER_TASK * shuffle_width(positions.sparkSession)
-    sample = (
-        positions.sample(min(1.0, wanted / max(positions.count(), 1)), seed=1)
-        .orderBy("position")
-        .limit(2 * wanted)
-        .withColumn("position", F.to_json("position"))
-        .collect()
-    )
-    return sample[SAMPLES_PER_SLICE::SAMPLES_PER_SLICE]
+def _earlier_slices(keys: Sequence[str]) -> WindowSpec:
+    """For tables of one or two rows per slice. Without any key Spark would warn as if it saw the whole table."""
+    same_group = Window.partitionBy(*(keys or [F.col("_slice") >= 0]))
+    return same_group.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+
+
+def _broadcast_if_few_slices(carried: DataFrame) -> DataFrame:
+    """``carried`` has at most two rows per slice, so the shuffle's width tells its size without a count."""
+    return F.broadcast(carried) if 2 * shuffle_width(carried.sparkSession) <= MAX_BROADCAST_KEYS else carried

@@ -8,10 +8,6 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from lendtally.schema import BOOK_TABLES, DELIVERED_TABLES, REQUESTS
-
-TABLE_NAMES = [table.name for table in (*BOOK_TABLES, REQUESTS)] + [table.raw_name for table in DELIVERED_TABLES]
-
 # DuckDB's names for the types that Spark calls something else.
 SPARK_TYPE_NAMES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz", "bigint[]": "array<bigint>"}
 
@@ -39,10 +35,8 @@ def physical_plan(frame: DataFrame) -> str:
 def open_duckdb(folder: str) -> duckdb.DuckDBPyConnection:
     """A connection with a view for each table that the folder holds."""
     connection = duckdb.connect()
-    for name in TABLE_NAMES:
-        path = Path(folder) / f"{name}.parquet"
-        if path.exists():
-            connection.execute(f"CREATE VIEW {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
+    for path in Path(folder).glob("*.parquet"):
+        connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
     return connection
 
 

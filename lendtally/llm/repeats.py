@@ -26,14 +26,14 @@ from pyspark.sql import functions as F
 
 from lendtally.functions.skew import spread_join
 from lendtally.llm import arrays
-from lendtally.llm.columns import named, row_key, spare_name, utf8, with_computed
-from lendtally.llm.spans import SPANS, merge_span_lists, merge_spans, remove_spans
+from lendtally.llm.columns import named, row_key, spare_name, utf8
+from lendtally.llm.spans import SPANS, gather_spans, merge_spans, remove_spans
 from lendtally.llm.suffix_array import common_prefixes, occurs, suffix_array
 from lendtally.session import shuffle_width
 from lendtally.sources.scratch import scratch_table
 
 MIN_BYTES = 400
-SHARD_BYTES = 2**20
+SHARD_BYTES = 2**19
 # Windows are anchored this many at a time, which stays within the processor's cache and bounds a piece's length.
 WINDOWS_PER_STEP = 2**15
 
@@ -73,14 +73,8 @@ def mark_repeats(
     )
 
     runs = spare_name(keyed, "runs")
-    by_doc = found.groupBy(F.col("doc").alias(key)).agg(F.collect_set(F.struct("start", "end")).alias(runs))
-    marked = with_computed(
-        keyed.join(by_doc, key, "left"),
-        [F.coalesce(runs, F.array().cast(SPANS))],
-        lambda lists: {"repeats": merge_span_lists(lists)},
-        f"repeats {SPANS}",
-    )
-    return marked.drop(key, runs)
+    marked = keyed.join(gather_spans(found, "doc").toDF(key, runs), key, "left")
+    return marked.withColumn("repeats", F.coalesce(runs, F.array().cast(SPANS))).drop(key, runs)
 
 
 def remove_repeats(
@@ -107,10 +101,12 @@ def _deal_pieces(texts: DataFrame, min_bytes: int, shard_bytes: int) -> DataFram
     all_bytes = anchors.agg(F.sum("bytes")).first()[0] or 0
     shards = max(ceil(all_bytes / shard_bytes), shuffle_width(texts.sparkSession))
 
-    split = anchors.select("anchor", F.ceil(2 * F.col("bytes") / shard_bytes).alias("parts"))
-    pieces = spread_join(all_pieces.drop("sightings"), split, ["anchor"], by="doc")
-    part = F.pmod(F.xxhash64("doc", "start"), "parts")
-    return pieces.withColumn("shard", F.pmod(F.xxhash64("anchor", part), F.lit(shards)))
+    pieces = spread_join(all_pieces.drop("sightings"), anchors, ["anchor"], by="doc")
+    parts = F.ceil(F.col("bytes") / shard_bytes)
+    lot = F.xxhash64("anchor", F.pmod(F.xxhash64("doc", "start"), parts))
+    # Small anchors share shards. A large part gets one of its own, as a few of them together would overfill it.
+    shard = F.when(F.col("bytes") > shard_bytes / 4, lot).otherwise(F.pmod(lot, F.lit(shards)))
+    return pieces.withColumns({"parts": parts, "shard": shard}).drop("bytes")
 
 
 def _find_pieces(batches: Iterator[pa.RecordBatch], min_bytes: int) -> Iterator[pa.RecordBatch]:

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendtally.llm.arrays import list_array, row_bounds, row_of_each
+from lendtally.llm.arrays import list_array
 from lendtally.llm.columns import named, spare_name, utf8, with_computed
 
 SPANS = "array<struct<start:bigint,end:bigint>>"
@@ -29,13 +29,13 @@ def span_lists(rows: np.ndarray, starts: np.ndarray, ends: np.ndarray, row_count
     return list_array(spans, np.searchsorted(rows, np.arange(row_count + 1)))
 
 
-def merge_span_lists(lists: pa.Array) -> pa.Array:
-    """Apply ``merge_spans`` to each list."""
-    # A value in Spark is shorter than this, so rows that lie this far apart on one axis never touch.
-    stride = 2**32
-    origins = row_of_each(row_bounds(lists)).astype(np.int64) * stride
-    starts, ends = merge_spans(*(origins + field.to_numpy() for field in lists.flatten().flatten()))
-    return span_lists(starts // stride, starts % stride, ends % stride, len(lists))
+def gather_spans(spans: DataFrame, key: str) -> DataFrame:
+    """From rows of ``start`` and ``end``, one row per ``key`` with its merged ``spans``, as ``merge_spans`` does it."""
+    distinct = F.collect_set(F.struct("start", "end"))
+    edges = spans.groupBy(key).agg(*(F.sort_array(distinct[edge]).alias(f"{edge}s") for edge in ("start", "end")))
+    starts = F.filter("starts", lambda start, n: F.coalesce(start > F.get("ends", n - 1), F.lit(True)))
+    ends = F.filter("ends", lambda end, n: F.coalesce(F.get("starts", n + 1) > end, F.lit(True)))
+    return edges.select(key, F.arrays_zip(starts, ends).cast(SPANS).alias("spans"))
 
 
 def covered_bytes(spans: Column) -> Column:

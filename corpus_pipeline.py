@@ -12,7 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendtally.llm.bpe import decode_tokens, encode_texts
+from lendtally.llm.bpe import encode_texts
 from lendtally.llm.decontamination import mark_contamination
 from lendtally.llm.language import keep_known_languages, learn_languages
 from lendtally.llm.queries import multilingual_vocabulary, read_corpus_table, token_digests
@@ -51,9 +51,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add ``token_ids``, their number and digest, and the digest of their decoding, which is that of the text."""
-    vocabulary = multilingual_vocabulary()
-    decoded = decode_tokens(encode_texts(docs, vocabulary, offsets=False), vocabulary)
-    return decoded.withColumns(token_digests()).drop("packed_ids", "decoded_bytes", "decoded_text")
+    decoded = encode_texts(docs, multilingual_vocabulary(), offsets=False, decode=True)
+    return decoded.withColumns(token_digests()).drop("packed_ids", "decoded_bytes")
 
 
 STAGES = [

@@ -71,19 +71,30 @@ class Vocabulary:
 
 
 def encode_texts(
-    docs: DataFrame, vocabulary: Vocabulary, *, offsets: bool = True, text_column: str = "text"
+    docs: DataFrame, vocabulary: Vocabulary, *, offsets: bool = True, decode: bool = False, text_column: str = "text"
 ) -> DataFrame:
     """Add ``token_ids``, and ``packed_ids``: the same as little-endian 32-bit integers, as token files hold them.
 
     With ``offsets``, token i covers the characters from ``token_starts[i]`` up to ``token_ends[i]``, counted from
-    0; all the tokens of a split character cover it. Null and empty texts have no tokens. The names of special
-    tokens are ordinary text, and bytes that are not UTF-8 are read as U+FFFD. A text of any length is encoded
-    whole. Rows are independent, so repeated rows get equal results and an empty table stays empty.
+    0; all the tokens of a split character cover it. With ``decode``, the same pass adds the ``decoded_bytes`` of
+    ``decode_tokens``, to prove that nothing was lost.
+
+    Null and empty texts have no tokens. The names of special tokens are ordinary text, and bytes that are not
+    UTF-8 are read as U+FFFD. A text of any length is encoded whole. Rows are independent, so repeated rows get
+    equal results and an empty table stays empty.
     """
-    token_sizes = np.diff(arrays.row_bounds(vocabulary.token_bytes()))
+    token_bytes = vocabulary.token_bytes()
+    token_sizes = np.diff(arrays.row_bounds(token_bytes))
+
+    def compute(texts: pa.Array) -> dict:
+        encoded = _encode(vocabulary, token_sizes, offsets, texts)
+        return encoded | _decode(token_bytes, encoded["token_ids"]) if decode else encoded
+
     text = F.coalesce(F.make_valid_utf8(named(text_column).cast("string")), F.lit(""))
-    schema = "token_ids array<int>, packed_ids binary" + ", token_starts array<int>, token_ends array<int>" * offsets
-    return with_computed(docs, [text], partial(_encode, vocabulary, token_sizes, offsets), schema, PORTION_BYTES)
+    schema = "token_ids array<int>, packed_ids binary"
+    schema += ", token_starts array<int>, token_ends array<int>" if offsets else ""
+    schema += ", decoded_bytes binary" if decode else ""
+    return with_computed(docs, [text], compute, schema, PORTION_BYTES)
 
 
 def decode_tokens(docs: DataFrame, vocabulary: Vocabulary, *, ids_column: str = "token_ids") -> DataFrame:

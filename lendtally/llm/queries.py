@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from lendtally.defaults import CLOCK
 from lendtally.llm import warc
-from lendtally.llm.bpe import Vocabulary, decode_tokens, encode_texts
+from lendtally.llm.bpe import Vocabulary, encode_texts
 from lendtally.llm.columns import utf8
 from lendtally.llm.decontamination import mark_contamination
 from lendtally.llm.language import identify_languages, learn_languages
@@ -54,8 +54,7 @@ def token_digests() -> dict[str, Column]:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document and decode it again. The decoded digest equals that of the text if nothing was lost."""
-    vocabulary = multilingual_vocabulary()
-    decoded = decode_tokens(encode_texts(_texts(spark, data_dir), vocabulary), vocabulary)
+    decoded = encode_texts(_texts(spark, data_dir), multilingual_vocabulary(), decode=True)
     covered = F.coalesce(F.try_element_at("token_ends", F.lit(-1)), F.lit(0))
     summary = {**token_digests(), "n_chars_covered": covered}
     return decoded.withColumns(summary).select("doc_id", *summary)

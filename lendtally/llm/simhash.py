@@ -104,7 +104,8 @@ def _components(
     precedence = F.struct(F.col("id").isNull().alias("is_unnamed"), "id", "doc")
     distinct = materialize(prints.groupBy("fingerprint").agg(F.min(precedence).alias("first")))
 
-    stars = connected_components(link_fingerprints(distinct, max_distance)).withColumnRenamed("node", "fingerprint")
+    links = materialize(link_fingerprints(distinct, max_distance))
+    stars = connected_components(links).withColumnRenamed("node", "fingerprint")
     rooted = distinct.join(stars, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
     members = materialize(rooted)
     return prints, members, members.groupBy("root").agg(F.min("first").alias("first"))

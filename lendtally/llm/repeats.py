@@ -15,13 +15,13 @@ Hashes only tell where to look. What counts as repeated is always decided by com
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendtally.functions.skew import spread_join
@@ -78,10 +78,24 @@ def mark_repeats(
 
 
 def remove_repeats(
-    docs: DataFrame, *, min_bytes: int = MIN_BYTES, id_column: str = "doc_id", text_column: str = "text"
+    docs: DataFrame,
+    *,
+    min_bytes: int = MIN_BYTES,
+    only: Callable[[Column], Column] | None = None,
+    id_column: str = "doc_id",
+    text_column: str = "text",
 ) -> DataFrame:
-    """``mark_repeats``, with the repeats cut out of the texts. A document that consisted of repeats goes."""
+    """``mark_repeats``, with the repeats cut out of the texts. A document that consisted of repeats goes.
+
+    If given, ``only`` tells from the text of a repeated run whether it is to be cut.
+    """
     marked = mark_repeats(docs, min_bytes=min_bytes, id_column=id_column, text_column=text_column)
+
+    def is_wanted(span: Column) -> Column:
+        return only(F.substring(utf8(text_column), span["start"] + 1, span["end"] - span["start"]).cast("string"))
+
+    if only:
+        marked = marked.withColumn("repeats", F.filter("repeats", is_wanted))
     return remove_spans(marked, "repeats", text_column).where((F.size("repeats") == 0) | (named(text_column) != ""))
 
 

@@ -32,6 +32,14 @@ def test_each_stage_removes_its_kind_of_fault_and_nothing_else(spark, docs_of, f
         assert row.decoded_sha256 == sha256(row.text.encode()).hexdigest()
 
 
+def test_a_repeat_is_cut_if_it_is_long_in_words_or_in_bytes(spark, docs_of, folder):
+    passages = [prose(7, 52), prose(8, 50), "語" * 67 + "本" * 67]
+    assert [250 < len(passage.encode()) < 400 for passage in passages] == [True, True, False]
+    docs = docs_of([f"{mark}{passage}{mark}" for passage in passages for mark in "<>"])
+    cut = corpus_pipeline.cut_repeated_passages(spark, docs, folder).orderBy("doc_id").collect()
+    assert [row.text for row in cut[::2]] == ["<<", f"<{passages[1]}<", "<<"]
+
+
 @pytest.mark.parametrize("stage", dict(corpus_pipeline.STAGES).values())
 def test_odd_rows_and_no_rows(spark, odd_docs, folder, stage):
     docs = odd_docs.withColumns({"lang": F.when(F.col("doc_id") > 4, "xx"), "n_chars": F.lit(None).cast("bigint")})

@@ -61,7 +61,8 @@ def with_running(
     own_slice = Window.partitionBy("_slice", *keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     within = {name: combine(term).over(own_slice) for name, (combine, term) in measures.items()}
     return (
-        sliced.withColumns(within)
+        sliced.repartitionById(shuffle_width(rows.sparkSession), "_slice")
+        .withColumns(within)
         .join(_broadcast_if_few_slices(carried), ["_slice", *keys], "left")
         .select(
             *rows.columns,

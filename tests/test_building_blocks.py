@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -49,6 +51,17 @@ def test_running_totals_equal_a_plain_window(skewed, keys):
     assert largest_share(running) < 0.2
 
 
+def test_running_totals_collect_nothing_and_have_one_plan_for_any_number_of_partitions(spark, skewed, monkeypatch):
+    spark.conf.set("spark.sql.adaptive.enabled", "true")
+    monkeypatch.setattr(type(skewed), "collect", None)
+    plans = set()
+    for partitions in (4, 4000):
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+        running = with_running(skewed, ["key"], ["id"], sums={"total": F.col("value")})
+        plans.add(re.sub(r"\d+", "", physical_plan(running) + physical_plan(assign_ids(skewed, "number", ["id"], 0))))
+    assert len(plans) == 1
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_spread_join_equals_a_plain_join(spark, skewed, how):
     lookup = spark.range(1000).selectExpr("CAST(id % 500 AS INT) AS key", "id AS payload")

@@ -2,30 +2,35 @@
 
 * R001: PASSED_OUTSIDE_PERIOD, PAID_OUT_TOO_MUCH, ROUNDING, PARTLY_PASSED, NEVER_PASSED
 * R002: PAYMENT_REVERSED, DECIMAL_SLIP, PAID_EARLY, PAID_IN_GRACE, PAID_LATE, ROUNDING, INTEREST_LEFT_OUT,
-  PRINCIPAL_LEFT_OUT, PARTLY_PAID, NOT_PAID
+  PRINCIPAL_LEFT_OUT, PAID_IN_ADVANCE, PAID_IN_PARTS, PAID_WITH_OTHER_INSTALMENTS, ROLLED_INTO_LATER_PAYMENTS (the
+  loan stays behind), PARTLY_PAID, NOT_PAID
 * R001 and R002: BOOKED_AS_WRONG_TYPE, BOOKED_ON_WRONG_LOAN
 * R003: ON_TIME_FOR_ANOTHER_INSTALMENT, PENALTY_POSTED_LATE, PENALTY_NOT_CHARGED
 * R004: PAID_TWICE (under different bank references), ENTERED_TWICE
 * R005: ACTUAL_365_DAY_COUNT, ACTUAL_360_DAY_COUNT, ON_ORIGINAL_PRINCIPAL, ON_CLOSING_BALANCE, RATE_CHANGED,
-  KEYING_ERROR, ROUND_ESTIMATE, UNEXPLAINED
+  NOT_ACCRUED, KEYING_ERROR, ROUND_ESTIMATE, UNEXPLAINED
 
-A cause is worked out on daily totals and comes with a *lead*: the loan, type, day and perhaps amount of the
-entries that show it. The ledger is joined once, at the end, to turn the leads into entries.
+A cause is worked out on daily totals and comes with a *lead*: the loan, type, days and perhaps amount of the
+entries that show it. The ledger is joined once, at the end, to turn the leads into entries. Searches cover the
+whole history. They read timelines, which the calendar bounds, so findings are never paired with all candidates.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendtally.book import Book
 from lendtally.functions.bands import join_within_days
 from lendtally.functions.frames import union_all
 from lendtally.functions.labels import first_label
-from lendtally.functions.money import CENT, amount_if, instalment_amount, total
+from lendtally.functions.money import CENT, amount_if, falls_short, instalment_amount, total
+from lendtally.functions.running import with_running
 from lendtally.functions.skew import spread_join
+from lendtally.functions.timeline import final_total, in_date_order, total_on, up_to_row
 from lendtally.operators import matching, rules
 from lendtally.operators.findings import FINDING_KEY
 from lendtally.operators.rules import FINDING_COLUMNS, STANDARD, Thresholds
@@ -33,16 +38,11 @@ from lendtally.period import Period
 from lendtally.schema import MONEY, RATE
 from lendtally.sources.scratch import materialize
 
-# How far from the day it was wanted missing money is looked for, on its own loan and on others.
-OWN_LOAN_DAYS = 60
-OTHER_LOAN_DAYS = 5
 # A payment this many days ahead of a due date is taken to be meant for it.
 EARLY_DAYS = 7
-LATE_PENALTY_DAYS = 14
 ROUNDING_LIMIT = Decimal("1.00")
-# Rates are repriced in quarters of a percentage point, and by a few of them at a time.
+# Rates are repriced in quarters of a percentage point.
 RATE_STEP = Decimal("0.0025")
-MAX_RATE_STEPS = 8
 
 
 def explain_findings(book: Book, period: Period, thresholds: Thresholds = STANDARD) -> DataFrame:
@@ -54,12 +54,13 @@ def explain_findings(book: Book, period: Period, thresholds: Thresholds = STANDA
         _missing_pass_throughs(book, period).unionByName(_missing_repayments(book, period, thresholds))
     )
     explained = [
-        _search_for_money(missing_money, book, period),
+        _search_for_money(missing_money, book),
         _explain_lateness(book, period, thresholds),
         _explain_repeats(book, period),
         _explain_interest(book, period, thresholds),
     ]
-    leads = materialize(union_all(rows.select(*FINDING_COLUMNS, "lead.*") for rows in explained))
+    leads = union_all(rows.select(*FINDING_COLUMNS, "lead.*") for rows in explained)
+    leads = materialize(leads.withColumn("evidence_date", F.explode_outer("evidence_dates")).drop("evidence_dates"))
 
     at = ["evidence_loan_id", "evidence_type", "evidence_date"]
     entries = book.ledger.select("loan_id", "txn_type", "txn_date", "txn_id", "amount")
@@ -80,27 +81,36 @@ def _lead(
     day: Column | None = None,
     amount: Column | None = None,
     loan: str = "loan_id",
+    days: Column | None = None,
 ) -> Column:
     return F.struct(
         F.lit(cause).alias("cause"),
         F.col(loan).alias("evidence_loan_id"),
         F.lit(txn_type).cast("string").alias("evidence_type"),
-        F.lit(day).cast("date").alias("evidence_date"),
+        (F.array(F.lit(day)) if days is None else days).cast("array<date>").alias("evidence_dates"),
         F.lit(amount).cast(MONEY).alias("only_amount"),
     )
 
 
-def _wanted(txn_type: str, payer: str, grace: Column, certain: Column, fallback: Column) -> list[Column]:
-    """What to search for. A ``certain`` lead makes the search needless; ``fallback`` holds if it fails."""
+def _wanted(
+    txn_type: str, payer: str, grace: Column, certain: Column, likely: Column, fallback: Column
+) -> list[Column]:
+    """What to search for, and the leads that hold before, between and after the searches on own and other loans."""
     return [
         F.lit(txn_type).alias("wanted_type"),
         F.col(payer).alias("wanted_from"),
+        F.col("start_date"),
         grace.alias("grace_days"),
         certain.alias("certain"),
+        likely.alias("likely"),
         fallback.alias("fallback"),
     ]
 
 
+def _repayment_lead(cause: Column, days: Column) -> Column:
+    return F.when(cause.isNotNull(), _lead(cause, "REPAYMENT", days=days))
+
+
 def _missing_pass_throughs(book: Book, period: Period) -> DataFrame:
     passed_outside = F.when((F.col("txn_type") == "PASS_THROUGH") & ~period.contains("txn_date"), F.col("txn_date"))
     lifetime = (
@@ -122,7 +132,8 @@ def _missing_pass_throughs(book: Book, period: Period) -> DataFrame:
     )
     extent = first_label({"NEVER_PASSED": F.col("passed") <= 0, "ROUNDING": gap <= ROUNDING_LIMIT}, "PARTLY_PASSED")
     fallback = _lead(extent, "DISBURSEMENT", disbursed_on)
-    wanted = _wanted("PASS_THROUGH", "borrower_company_id", F.lit(0), certain, fallback)
+    likely = F.when(extent == "ROUNDING", fallback)
+    wanted = _wanted("PASS_THROUGH", "borrower_company_id", F.lit(0), certain, likely, fallback)
     return (
         matching.pass_through_gaps(book.ledger, period)
         .join(lifetime, "loan_id")
@@ -142,105 +153,195 @@ def _missing_repayments(book: Book, period: Period, thresholds: Thresholds) -> D
             "DECIMAL_SLIP": (paid > 0) & paid.isin(F.round(due / 10, 2), F.round(due / 100, 2)),
         }
     )
-    fallback = first_label(
+    slip = first_label(
         {
-            "NOT_PAID": paid <= 0,
             "ROUNDING": due - paid <= ROUNDING_LIMIT,
             "INTEREST_LEFT_OUT": paid == F.col("expected_principal_due"),
             "PRINCIPAL_LEFT_OUT": paid == F.col("expected_interest_due"),
-        },
-        "PARTLY_PAID",
+        }
     )
+    on_the_day, settlement = F.array("due_date"), F.col("settlement")
+    is_rolled = settlement["cause"] == "ROLLED_INTO_LATER_PAYMENTS"
+    unpaid = F.when(paid > 0, "PARTLY_PAID").otherwise("NOT_PAID")
     wanted = _wanted(
         "REPAYMENT",
         "intermediary_company_id",
         F.col("grace_days"),
-        F.when(certain.isNotNull(), _lead(certain, "REPAYMENT", F.col("due_date"))),
-        _lead(fallback, "REPAYMENT", F.when(paid != 0, F.col("due_date"))),
+        _repayment_lead(certain, on_the_day),
+        F.coalesce(_repayment_lead(F.when(paid > 0, slip), on_the_day), F.when(~is_rolled, settlement)),
+        F.coalesce(settlement, _repayment_lead(unpaid, F.when(paid != 0, on_the_day))),
     )
-    return (
+    short = (
         matching.instalments_with_paid(book.schedule, book.ledger, period)
         .where(matching.is_short(thresholds.shortfall_tolerance))
         .join(reversals, ["loan_id", "due_date"], "left")
         .join(book.loans, "loan_id", "left")
-        .select(*rules.REPAYMENT_SHORTFALL.columns(), *wanted)
+    )
+    return _with_settlement(short, book).select(*rules.REPAYMENT_SHORTFALL.columns(), *wanted)
+
+
+def _with_settlement(short: DataFrame, book: Book) -> DataFrame:
+    """Add the lead that running totals give for each underpaid instalment; null if they never cover it.
+
+    It is covered once the loan has paid all that was due up to it, or has made up this instalment's own
+    shortfall before the next falls due.
+    """
+
+    def timeline(daily: DataFrame, name: str) -> DataFrame:
+        steps = daily.toDF("loan_id", "day", "amount", "entries")
+        steps = steps.withColumn("total", F.sum("amount").over(up_to_row("loan_id", "day")))
+        return steps.groupBy("loan_id").agg(in_date_order("day", "amount", "entries", "total").alias(name))
+
+    def when_first(steps: str, holds: Callable[[Column], Column]) -> Column:
+        return F.get(F.filter(steps, lambda step: (step["day"] > due_date) & holds(step)), 0)["day"]
+
+    def covers(step: Column) -> Column:
+        makes_up = ~falls_short(step["total"] - before, asked) & ~(step["day"] >= F.col("next_due")).eqNullSafe(True)
+        return makes_up | ~falls_short(step["total"], owed)
+
+    def contributes(step: Column) -> Column:
+        began_below = step["total"] - step["amount"] < owed
+        return (step["day"] <= covered_on) & began_below & (step["total"] > F.least(before, owed - asked))
+
+    due_date, asked, owed, before = F.col("due_date"), F.col("expected_due"), F.col("owed"), F.col("paid_before")
+    receipts, dues, parts, covered_on = F.col("receipts"), F.col("dues"), F.col("parts"), F.col("covered_on")
+    is_behind = falls_short(total_on(receipts, covered_on), total_on(dues, covered_on))
+    cause = first_label(
+        {
+            "PAYMENT_REVERSED": falls_short(final_total(receipts), F.least(owed, before + asked)),
+            "PAID_IN_ADVANCE": covered_on == due_date,
+            "ROLLED_INTO_LATER_PAYMENTS": (covered_on >= F.col("next_due")) & is_behind,
+            "PAID_WITH_OTHER_INSTALMENTS": falls_short(asked, F.try_element_at(parts, F.lit(-1))["amount"]),
+            "PAID_IN_PARTS": (F.size(parts) > 1) | (F.array_max(parts["entries"]) > 1),
+            "PAID_IN_GRACE": F.datediff(covered_on, due_date) <= F.col("grace_days"),
+        },
+        "PAID_LATE",
+    )
+    instalments = book.schedule.select("loan_id", "due_date", instalment_amount(), F.lit(1))
+    is_prepaid = ~falls_short(before + F.col("actual_paid"), owed)
+    return (
+        short.join(timeline(instalments, "dues"), "loan_id")
+        .join(timeline(matching.daily_repayments(book.ledger), "receipts"), "loan_id", "left")
+        .withColumns(
+            {
+                "owed": total_on(dues, due_date),
+                "paid_before": total_on(receipts, F.date_sub(due_date, 1)),
+                "next_due": when_first("dues", F.isnotnull),
+            }
+        )
+        .withColumn("covered_on", F.when(is_prepaid, due_date).otherwise(when_first("receipts", covers)))
+        .withColumn("parts", F.filter(receipts, contributes))
+        .withColumn("settlement", _repayment_lead(F.when(covered_on.isNotNull(), cause), parts["day"]))
     )
 
 
-def _movements(book: Book, period: Period) -> DataFrame:
-    """The distinct payments around the period, each with the day of the obligation that it ``settles``.
+def _movements(book: Book) -> DataFrame:
+    """The distinct payments of the whole ledger, each with the day of the obligation that it ``settles``.
 
-    That is the nearest instalment or disbursement of its own loan for exactly its amount, if there is one.
+    That is the nearest instalment or disbursement of its own loan for exactly its amount, if there is one and no
+    other payment is nearer to it.
     """
-    nearby = book.ledger.where(period.widened(OWN_LOAN_DAYS, OWN_LOAN_DAYS).contains("txn_date"))
     key = ["loan_id", "txn_type", "amount"]
-    payments = nearby.where(F.col("amount") > 0).groupBy(*key, "txn_date").agg(F.min("from_company_id").alias("payer"))
-    disbursements = matching.entries_of(payments, "DISBURSEMENT")
+    paying = book.ledger.where(F.col("amount") > 0)
+    payments = paying.groupBy(*key, "txn_date").agg(F.min("from_company_id").alias("payer"))
+    disbursements = matching.entries_of(paying, "DISBURSEMENT")
     obligations = book.schedule.select("loan_id", F.lit("REPAYMENT"), instalment_amount(), "due_date").union(
         disbursements.select("loan_id", F.lit("PASS_THROUGH"), "amount", "txn_date")
     )
-    distance = F.struct(F.abs(F.datediff("txn_date", "owed_on")), "owed_on")
-    settled = (
-        _within(OWN_LOAN_DAYS, payments, obligations.toDF(*key, "owed_on"), key, "owed_on")
-        .groupBy(*key, "txn_date")
-        .agg(F.min_by("owed_on", distance).alias("settles"))
+    owed = obligations.toDF(*key, "day").groupBy(*key).agg(F.collect_set("day").alias("owed_on"))
+    claims = payments.join(owed, key, "left").withColumn("claim", _nearest_day(F.col("owed_on"), "txn_date"))
+    distance = F.abs(F.datediff("txn_date", "claim"))
+    rival_claim = F.lag("claim").over(Window.partitionBy(*key).orderBy("claim", distance, "txn_date"))
+    return claims.select(*payments.columns, F.nullif("claim", rival_claim).alias("settles"))
+
+
+def _nearest_day(days: Column, to: str) -> Column:
+    return F.array_min(F.transform(days, lambda day: F.struct(F.abs(F.datediff(day, to)), day.alias("day"))))["day"]
+
+
+def _search_for_money(missing: DataFrame, book: Book) -> DataFrame:
+    """Look for exactly the missing amount on another day or under another type, and then on another loan."""
+
+    def as_candidate(movement: Column) -> Column:
+        delay, is_stray = F.datediff(movement["txn_date"], "business_date"), movement["settles"].isNull()
+        is_wanted_type = movement["txn_type"] == F.col("wanted_type")
+        is_meant = is_stray | (movement["settles"] == F.col("business_date"))
+        is_mistimed = is_wanted_type & (movement["txn_type"] == "REPAYMENT") & is_meant
+        cause = first_label(
+            {
+                "PAID_EARLY": is_mistimed & (delay < 0),
+                "PAID_LATE": is_mistimed & (delay > F.greatest("grace_days", F.lit(0))),
+                "PAID_IN_GRACE": is_mistimed & (delay > 0),
+                "BOOKED_AS_WRONG_TYPE": ~is_wanted_type & is_stray & (movement["payer"] == F.col("wanted_from")),
+            }
+        )
+        lead = _lead(cause, movement["txn_type"], movement["txn_date"], F.col("amount"))
+        return F.when(cause.isNotNull(), F.struct(F.abs(delay), lead.alias("lead")))
+
+    movements = materialize(_movements(book))
+    timeline = in_date_order("txn_date", "txn_type", "payer", "settles")
+    own = movements.groupBy("loan_id", "amount").agg(timeline.alias("own"))
+    found = F.array_min(F.transform("own", as_candidate))["lead"]
+    searched = materialize(
+        missing.withColumn("amount", F.col("delta_value"))
+        .join(own, ["loan_id", "amount"], "left")
+        .withColumn("lead", F.coalesce("certain", found, "likely"))
+        .drop("own", "certain", "likely")
     )
-    return payments.join(settled, [*key, "txn_date"], "left")
+    elsewhere = _search_other_loans(searched.where(F.col("lead").isNull()), movements)
+    return searched.join(elsewhere, FINDING_KEY, "left").withColumn("lead", F.coalesce("lead", "found", "fallback"))
 
 
-def _search_for_money(missing: DataFrame, book: Book, period: Period) -> DataFrame:
-    """Look for exactly the missing amount on another day, under another type, or on another loan."""
-    movements = materialize(_movements(book, period))
-    sought = missing.where(F.col("certain").isNull()).withColumn("amount", F.col("delta_value"))
-    delay = F.datediff("txn_date", "business_date")
-    is_stray, is_wanted_type = F.col("settles").isNull(), F.col("txn_type") == F.col("wanted_type")
-    is_mistimed = (
-        is_wanted_type & (F.col("txn_type") == "REPAYMENT") & (is_stray | (F.col("settles") == F.col("business_date")))
-    )
-    own_cause = first_label(
-        {
-            "PAID_EARLY": is_mistimed & (delay < 0),
-            "PAID_LATE": is_mistimed & (delay > F.greatest("grace_days", F.lit(0))),
-            "PAID_IN_GRACE": is_mistimed & (delay > 0),
-            "BOOKED_AS_WRONG_TYPE": ~is_wanted_type & is_stray & (F.col("payer") == F.col("wanted_from")),
-        }
-    )
-    on_own_loan = _within(OWN_LOAN_DAYS, movements, sought, ["loan_id", "amount"], "business_date").withColumns(
-        {"cause": own_cause, "found_on": F.col("loan_id")}
-    )
+def _search_other_loans(sought: DataFrame, movements: DataFrame) -> DataFrame:
+    """Give findings the stray payments of the right payer, type and amount that lie on other loans.
 
-    # Two loans per payer, amount and day are enough to name one that is not the seeker's own.
+    A finding turns to the nearest day with such payments since its loan began. The findings and the loans of a day
+    are then numbered and paired one to one, the nearest finding first, so that no payment explains two findings.
+    """
+    key, number = ["wanted_from", "wanted_type", "amount"], {"number": F.lit(1)}
     strays = (
-        movements.where(is_stray)
-        .groupBy(F.col("payer").alias("wanted_from"), "txn_type", "amount", "txn_date")
-        .agg(F.min("loan_id").alias("lowest_loan"), F.max("loan_id").alias("highest_loan"))
-        .withColumn("wanted_type", F.col("txn_type"))
+        movements.where(F.col("settles").isNull())
+        .withColumnsRenamed({"payer": "wanted_from", "txn_type": "wanted_type"})
+        .join(sought, [*key, "loan_id"], "left_anti")
+        .withColumnRenamed("loan_id", "found_on")
+    )
+    strays = materialize(spread_join(strays, sought.select(*key).distinct(), key, "left_semi", by="found_on"))
+    days = strays.groupBy(*key).agg(F.collect_set("txn_date").alias("days"))
+    seekers = (
+        spread_join(sought, days, key, by="loan_id")
+        .withColumn("txn_date", _nearest_day(F.filter("days", lambda day: day >= F.col("start_date")), "business_date"))
+        .where(F.col("txn_date").isNotNull())
+        .select(*key, "txn_date", F.abs(F.datediff("txn_date", "business_date")).alias("distance"), *FINDING_KEY)
     )
-    other_loan = F.coalesce(F.nullif("lowest_loan", "loan_id"), F.nullif("highest_loan", "loan_id"))
-    on_other_loan = _within(
-        OTHER_LOAN_DAYS, strays, sought, ["wanted_from", "wanted_type", "amount"], "business_date"
-    ).withColumns({"cause": F.when(other_loan.isNotNull(), "BOOKED_ON_WRONG_LOAN"), "found_on": other_loan})
-
-    lead = _lead(F.col("cause"), F.col("txn_type"), F.col("txn_date"), F.col("amount"), "found_on")
-    closeness = F.struct(F.col("found_on") != F.col("loan_id"), F.abs(delay), lead.alias("lead"))
-    best = (
-        union_all([on_own_loan, on_other_loan], fill_missing=True)
-        .where(F.col("cause").isNotNull())
-        .groupBy(*FINDING_KEY)
-        .agg(F.min(closeness)["lead"].alias("found"))
+    day = [*key, "txn_date"]
+    lead = _lead("BOOKED_ON_WRONG_LOAN", F.col("wanted_type"), F.col("txn_date"), F.col("amount"), "found_on")
+    return (
+        with_running(seekers, day, ["distance", *FINDING_KEY], sums=number)
+        .join(with_running(strays, day, ["found_on"], sums=number), [*day, "number"])
+        .select(*FINDING_KEY, lead.alias("found"))
     )
-    return missing.join(best, FINDING_KEY, "left").withColumn("lead", F.coalesce("certain", "found", "fallback"))
 
 
-def _within(days: int, movements: DataFrame, anchors: DataFrame, on: list[str], anchor_day: str) -> DataFrame:
-    return join_within_days(
-        movements, anchors, on, day="txn_date", anchor_day=anchor_day, days_before=days, days_after=days
+def _unanswered_repayment_days(ledger: DataFrame, penalty_days: int) -> DataFrame:
+    """The repayment days that no penalty follows in time, each with the next penalty that answers no other day."""
+    day, in_order = F.col("txn_date"), Window.partitionBy("loan_id").orderBy("txn_date")
+    from_here_on = Window.partitionBy("loan_id").orderBy(F.desc("txn_date"))
+    repaid_on, fined_on = (F.max(F.when(F.col("txn_type") == kind, day)) for kind in ("REPAYMENT", "PENALTY"))
+    is_overdue = F.datediff("fined_on", F.max("repaid_on").over(in_order)) > penalty_days
+    is_answered = F.datediff(F.min("fined_on").over(from_here_on), day) <= penalty_days
+    return (
+        matching.entries_of(ledger, "REPAYMENT", "PENALTY")
+        .groupBy("loan_id", "txn_date")
+        .agg(repaid_on.alias("repaid_on"), fined_on.alias("fined_on"))
+        .withColumn("fined_late_on", F.when(is_overdue, day))
+        .withColumns({"fined_late_on": F.min("fined_late_on").over(from_here_on), "is_answered": is_answered})
+        .where(F.col("repaid_on").isNotNull() & ~F.col("is_answered").eqNullSafe(True))
+        .select("loan_id", "txn_date", "fined_late_on")
     )
 
 
 def _explain_lateness(book: Book, period: Period, thresholds: Thresholds) -> DataFrame:
-    days = matching.repayment_days(book.ledger, thresholds.penalty_days + LATE_PENALTY_DAYS, period)
-    days = days.where(~F.coalesce(F.col("days_to_penalty") <= thresholds.penalty_days, F.lit(False)))
+    days = _unanswered_repayment_days(book.ledger, thresholds.penalty_days).where(period.contains("txn_date"))
     around = book.schedule.where(period.widened(thresholds.lookback_days, EARLY_DAYS).contains("due_date"))
     punctual_days = (
         join_within_days(
@@ -258,10 +359,7 @@ def _explain_lateness(book: Book, period: Period, thresholds: Thresholds) -> Dat
     is_punctual, repaid_on = F.col("is_punctual"), F.col("txn_date")
     lead = (
         F.when(is_punctual, _lead("ON_TIME_FOR_ANOTHER_INSTALMENT", "REPAYMENT", repaid_on))
-        .when(
-            F.col("days_to_penalty").isNotNull(),
-            _lead("PENALTY_POSTED_LATE", "PENALTY", F.date_add(repaid_on, "days_to_penalty")),
-        )
+        .when(F.col("fined_late_on").isNotNull(), _lead("PENALTY_POSTED_LATE", "PENALTY", F.col("fined_late_on")))
         .otherwise(_lead("PENALTY_NOT_CHARGED", "REPAYMENT", repaid_on))
     )
     return (
@@ -284,16 +382,17 @@ def _explain_interest(book: Book, period: Period, thresholds: Thresholds) -> Dat
     stored, rate, opening = F.col("interest_accrued"), F.col("interest_rate_annual"), F.col("opening_principal")
     days = F.dayofmonth(F.last_day("accrual_month"))
     steps = F.round((F.try_divide(stored * 12, opening) - rate) / RATE_STEP)
-    nearby_rate = F.when(F.abs(steps) <= MAX_RATE_STEPS, rate + steps * RATE_STEP).try_cast(RATE)
+    other_rate = (rate + steps * RATE_STEP).try_cast(RATE)
     other_methods = {
         "ACTUAL_365_DAY_COUNT": opening * rate * days / 365,
         "ACTUAL_360_DAY_COUNT": opening * rate * days / 360,
         "ON_ORIGINAL_PRINCIPAL": F.col("principal_amount") * rate / 12,
         "ON_CLOSING_BALANCE": F.col("closing_principal") * rate / 12,
-        "RATE_CHANGED": opening * nearby_rate / 12,
+        "RATE_CHANGED": opening * F.when(other_rate > 0, other_rate) / 12,
     }
     causes = {
         **{cause: F.abs(interest - stored) <= CENT for cause, interest in other_methods.items()},
+        "NOT_ACCRUED": stored == 0,
         "KEYING_ERROR": (F.col("interest_error") % 1 == 0) & (stored % 1 != 0),
         "ROUND_ESTIMATE": stored % 1 == 0,
     }

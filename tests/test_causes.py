@@ -7,7 +7,8 @@ from collections import defaultdict
 import pytest
 
 from lendtally import read_book
-from lendtally.defaults import AUDIT_PERIOD
+from lendtally.defaults import AUDIT_PERIOD, CLOCK
+from lendtally.operators.arrears import shortfall_triage
 from lendtally.operators.causes import explain_findings
 from lendtally.operators.rules import FINDING_COLUMNS, audit_book
 from tests.builders import accrual, days_after, entry, instalment, loan
@@ -43,7 +44,7 @@ def test_causes_of_short_instalments(book_of):
     book = book_of(
         loans=[loan(loan_id) for loan_id in range(1, 14)],
         loan_schedule=[instalment(loan_id, DUE, 100 * loan_id, "7.00") for loan_id in range(1, 12)]
-        + [instalment(11, "2025-12-05", 1100, "7.00"), instalment(12, DUE, 1100, "7.00")],
+        + [instalment(11, "2025-12-05", 1100, "7.00"), instalment(12, DUE, 1100, "7.00"), instalment(14, DUE)],
         loan_transactions=[
             evidence(1, days_after(DUE, -2), amount=107),
             evidence(2, days_after(DUE, 5), amount=207),
@@ -57,7 +58,7 @@ def test_causes_of_short_instalments(book_of):
             evidence(8, DUE, amount="806.98"),
             evidence(9, DUE, amount=900),
             evidence(10, DUE, amount=333),
-            entry(11, "2025-12-07", amount=1107),
+            evidence(11, "2025-12-07", amount=1107),
             entry(12, DUE, amount=1107),
             entry(11, "2025-12-05", amount=1107),
         ],
@@ -73,10 +74,57 @@ def test_causes_of_short_instalments(book_of):
         8: ("ROUNDING", True),
         9: ("INTEREST_LEFT_OUT", True),
         10: ("PARTLY_PAID", True),
-        11: ("NOT_PAID", False),
+        11: ("PAID_LATE", True),
+        14: ("NOT_PAID", False),
     }
 
 
+def test_no_search_has_a_time_limit_and_payments_may_be_split_or_combined(book_of):
+    december = "2025-12-05"
+    book = book_of(
+        loans=[loan(loan_id) for loan_id in range(1, 12)],
+        loan_schedule=[instalment(loan_id, DUE, 200) for loan_id in range(1, 8)]
+        + [instalment(loan_id, december, 200) for loan_id in (3, 5)]
+        + [instalment(loan_id, DUE, 555) for loan_id in (8, 9, 10)],
+        loan_transactions=[
+            evidence(1, days_after(DUE, 200), amount=200),
+            evidence(2, days_after(DUE, 1), amount=120),
+            entry(2, days_after(DUE, 1), amount=80),
+            evidence(3, december, amount=400),
+            evidence(4, "2025-03-01", amount=900),
+            evidence(5, december, amount=200),
+            evidence(6, days_after(DUE, 20), amount=150),
+            entry(6, days_after(DUE, 90), amount=50),
+            entry(7, days_after(DUE, 10), amount=200),
+            evidence(7, days_after(DUE, 40), "PENALTY", 5),
+            *(evidence(loan_id, days_after(DUE, 70), amount=555, booked_on=loan_id + 20) for loan_id in (8, 9)),
+        ],
+    )
+    found = explained(book)
+    assert found["R002"] == {
+        1: ("PAID_LATE", True),
+        2: ("PAID_IN_PARTS", True),
+        3: ("PAID_WITH_OTHER_INSTALMENTS", True),
+        4: ("PAID_IN_ADVANCE", True),
+        5: ("ROLLED_INTO_LATER_PAYMENTS", True),
+        6: ("PAID_IN_PARTS", True),
+        7: ("PAID_LATE", False),
+        8: ("BOOKED_ON_WRONG_LOAN", True),
+        9: ("BOOKED_ON_WRONG_LOAN", True),
+        10: ("NOT_PAID", False),
+    }
+    assert found["R003"][7] == ("PENALTY_POSTED_LATE", True)
+
+
+@pytest.mark.parametrize("folder", ["medium_dir", "odd_dir"])
+def test_nothing_is_called_unpaid_that_the_loan_has_caught_up_on(request, spark, folder):
+    book = read_book(spark, request.getfixturevalue(folder))
+    unpaid = explain_findings(book, AUDIT_PERIOD).where("cause IN ('NOT_PAID', 'PARTLY_PAID')")
+    unpaid = unpaid.selectExpr("loan_id", "date(regexp_extract(details, '[0-9-]{10}', 0)) AS due_date")
+    triaged = unpaid.join(shortfall_triage(book.schedule, book.ledger, AUDIT_PERIOD, CLOCK.date()), unpaid.columns)
+    assert set(rows(triaged, "verdict")) == {("UNPAID",)}
+
+
 def test_causes_of_money_not_passed_on(book_of):
     book = book_of(
         loans=[loan(loan_id, 100 * loan_id) for loan_id in range(1, 7)],

@@ -20,10 +20,10 @@ WEIGHT_DECIMALS = 7
 Features = Mapping[str, Column]
 
 
-def ratio(part: Column | str, whole: Column | str, otherwise: float, ceiling: float = 1.0) -> Column:
-    """``part / whole`` kept between 0 and ``ceiling``; ``otherwise`` if the whole is missing or not positive."""
+def ratio(part: Column | str, whole: Column | str, otherwise: float) -> Column:
+    """``part / whole`` kept between 0 and 1; ``otherwise`` if the whole is missing or not positive."""
     part, whole = (F.coalesce(value, F.lit(0)).cast("double") for value in (part, whole))
-    return F.when(whole > 0, F.least(F.greatest(part / whole, F.lit(0.0)), F.lit(ceiling))).otherwise(otherwise)
+    return F.when(whole > 0, F.least(F.greatest(part / whole, F.lit(0.0)), F.lit(1.0))).otherwise(otherwise)
 
 
 def log_size(amount: Column | str) -> Column:

@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.functions import vector_to_array
+from math import log
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,29 +18,42 @@ def suggest_txn_type(requests: DataFrame, ledger: DataFrame, loans: DataFrame) -
     """Each distinct request with its ``declared_type``, a ``suggested_type`` and the confidence in it.
 
     A naive Bayes model reads the words of the notes, who pays whom, the size of the amount and the age of
-    the loan. It never sees a request's own type, and it ignores whatever the ledger has not shown it.
+    the loan. It never sees a request's own type, and it ignores whatever the ledger has not shown it. The
+    counts of all words stay in a table that requests are joined to, so the vocabulary has no limit.
     """
     described = _describe(requests, loans, "seq").dropDuplicates(["seq"])
     declared = parse_choice(F.col("txn_type"), TXN_TYPES).alias("declared_type")
     # Entries that look alike are learned from as one weighted example.
-    entries = _describe(ledger, loans, "txn_id").drop("txn_id")
+    entries = _describe(ledger, loans, "txn_id").drop("txn_id").where(F.col("txn_type").isin(*TXN_TYPES))
     examples = materialize(entries.groupBy(*entries.columns).count())
-    seen_types = sorted(row[0] for row in examples.select("txn_type").distinct().collect())
-    if not seen_types:
+    frequency = dict(examples.groupBy("txn_type").sum("count").collect())
+    if not frequency:
         guess = F.lit("REPAYMENT").alias("suggested_type"), F.lit(1 / len(TXN_TYPES)).alias("confidence")
         return described.select("seq", declared, *guess)
 
-    label = (F.array_position(F.lit(seen_types), F.col("txn_type")) - 1).cast("double")
-    examples = examples.select(_tokens().alias("tokens"), label.alias("label"), "count")
-    vectorizer = CountVectorizer(inputCol="tokens", outputCol="features").fit(examples)
-    model = NaiveBayes(weightCol="count").fit(vectorizer.transform(examples))
+    types = sorted(frequency)
+    uses = examples.withColumn("token", F.explode(_tokens())).groupBy("token").pivot("txn_type", types).sum("count")
+    uses = materialize(uses.fillna(0))
+    totals = uses.agg(F.count("*").alias("vocabulary"), *(F.sum(name).alias(name) for name in types)).first()
+
+    def log_odds(name: str) -> Column:
+        likelihoods = F.log((F.col(name) + 1) / ((totals[name] or 0) + max(totals["vocabulary"], 1)))
+        # Decimals add up to the same in any order, which keeps ties and the last digits repeatable.
+        return F.coalesce(F.sum(likelihoods.cast("decimal(18,12)")), F.lit(0)) + log(frequency[name])
 
-    scored = model.transform(vectorizer.transform(described.withColumn("tokens", _tokens())))
+    tokens = materialize(described.select("seq", declared, F.explode_outer(_tokens()).alias("token")))
+    scored = (
+        spread_join(tokens, uses, ["token"], "left", by="seq")
+        .groupBy("seq", "declared_type")
+        .agg(F.array(*map(log_odds, types)).alias("scores"))
+    )
+    best = F.array_max("scores")
+    all_odds = F.aggregate("scores", F.lit(0.0), lambda so_far, score: so_far + F.exp(score - best))
     return scored.select(
         "seq",
-        declared,
-        F.get(F.lit(seen_types), F.col("prediction").cast("int")).alias("suggested_type"),
-        F.round(F.array_max(vector_to_array(F.col("probability"))), 6).alias("confidence"),
+        "declared_type",
+        F.element_at(F.lit(types), F.array_position("scores", best).cast("int")).alias("suggested_type"),
+        F.round(1 / all_odds, 6).alias("confidence"),
     )
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from itertools import product
 
 import numpy as np
 import pytest
@@ -13,7 +14,7 @@ from lendtally.defaults import AUDIT_PERIOD, OPEN_MONTH
 from lendtally.models import anomalies, default_risk, forecasts, segments, txn_types
 from lendtally.schema import LEDGER, LOANS, REQUESTS
 from lendtally.sources.parquet import read_table
-from tests.builders import loan, write_tables
+from tests.builders import entry, loan, request, write_tables
 from tests.compare import assert_same_rows, in_order, open_duckdb, rows
 from tests.learnable_book import learnable_tables
 
@@ -108,6 +109,16 @@ def test_suggested_types(spark, book, folder):
     assert rows(again.drop("declared_type")) == rows(suggestions.drop("declared_type"))
 
 
+def test_the_rarest_of_very_many_words_still_decides(spark, folder_of):
+    common = " ".join(map("".join, product("abcdefghijklm", repeat=5)))
+    ledger = [entry(1, "2025-11-05", kind, notes=f"{common} {kind}") for kind in ("PENALTY", "REPAYMENT")]
+    requests = [request(1, notes="penalty"), request(2, notes="repayment")]
+    folder = folder_of(loan_transactions=ledger, posting_requests=requests)
+    book = read_book(spark, folder)
+    suggestions = txn_types.suggest_txn_type(read_table(spark, folder, REQUESTS), book.ledger, book.loans)
+    assert rows(suggestions, "seq", "suggested_type") == [(1, "PENALTY"), (2, "REPAYMENT")]
+
+
 def test_segments(book, folder):
     found = rows(segments.borrower_segments(book, AUDIT_PERIOD.end))
     profiles = open_duckdb(folder).sql(

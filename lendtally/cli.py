@@ -12,9 +12,10 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from lendtally.defaults import AUDIT_PERIOD
+from lendtally.functions.dates import in_utc
 from lendtally.operators.rules import STANDARD, Thresholds
 from lendtally.period import Period
-from lendtally.plans import accrual, audit, close, load, posting, reports
+from lendtally.plans import accrual, audit, catalog, close, load, posting, reports
 from lendtally.queries.catalog import all_queries
 from lendtally.schema import LEDGER, REQUESTS
 from lendtally.session import build_session
@@ -62,8 +63,18 @@ class Commands:
 
     def audit(self) -> DataFrame:
         """Apply the five rules and refresh the findings table."""
-        shelves = self.args.shelves and MonthlyLedger(self.spark, self.args.shelves)
-        findings = audit.run_audit(self._store(), self._period(), self.args.clock, self._thresholds(), shelves)
+        findings = audit.run_audit(self._store(), self._period(), self.args.clock, self._thresholds())
+        return _tally(findings, "rule_code")
+
+    def writeback(self) -> DataFrame:
+        """Apply the five rules and refresh the findings table of a database."""
+        findings = audit.audit_into_database(
+            self._store().book(),
+            period=self._period(),
+            clock=self.args.clock,
+            thresholds=self._thresholds(),
+            **json.loads(self.args.target.read_text()),
+        )
         return _tally(findings, "rule_code")
 
     def reaudit(self) -> DataFrame:
@@ -82,11 +93,14 @@ class Commands:
 
     def export(self) -> DataFrame:
         """Run the audit, then write the four CSV reports."""
-        return reports.export_reports(self._store(), self.args.reports, self.args.clock, self._period())
+        folder, clock = self.args.reports, self.args.clock
+        return reports.export_reports(self._store(), folder, clock, self._period(), self._thresholds())
 
     def close(self) -> DataFrame:
         """Post, accrue, audit and export. Repeat it with the same --clock to resume after a stop."""
-        findings = close.close_month(self._requests(), self._store(), self.args.month, self._period(), self.args.clock)
+        findings = close.close_month(
+            self._requests(), self._store(), self.args.month, self._period(), self.args.clock, self._thresholds()
+        )
         return _tally(findings, "rule_code")
 
     def shelve(self) -> DataFrame:
@@ -103,6 +117,11 @@ class Commands:
         job.start(source, self.args.every).awaitTermination()
         return job.read()
 
+    def register(self) -> DataFrame:
+        """Put the tables and the investigation views into the catalog, where later jobs keep them current."""
+        catalog.define_views(self._store(), self.args.name)
+        return _tally(catalog.view_totals(self.spark, self.args.name), "view_name")
+
     def sql(self) -> DataFrame:
         """Run SQL over the book's tables and the four investigation views."""
         reports.publish_views(self._store().book())
@@ -155,13 +174,16 @@ def build_parser() -> ArgumentParser:
     command(Commands.load, store, source)
     command(Commands.post, store, source).add_argument("--strict", action="store_true", help="post all or nothing")
     command(Commands.accrue, store, month).add_argument("--through", type=day, help="any day of the last month")
-    command(Commands.audit, store, period, thresholds).add_argument("--shelves", help="read a shelved ledger")
+    command(Commands.audit, store, period, thresholds)
+    writeback = command(Commands.writeback, store, period, thresholds)
+    writeback.add_argument("--target", type=Path, required=True, help="JSON file with url, properties and target_name")
     command(Commands.reaudit, store, period, thresholds).add_argument("--since", type=moment, required=True)
     command(Commands.backfill, store, month, thresholds).add_argument("--first", type=day, help="the first month")
     command(Commands.compact, store)
-    command(Commands.export, store, period).add_argument("--reports", required=True, help="folder for the reports")
-    command(Commands.close, store, source, month, period)
+    command(Commands.export, store, period, thresholds).add_argument("--reports", required=True, help="their folder")
+    command(Commands.close, store, source, month, period, thresholds)
     command(Commands.shelve, source).add_argument("--into", required=True, help="root of the monthly folders")
+    command(Commands.register, store).add_argument("name", help="the database in the catalog")
     command(Commands.sql, store).add_argument("statement")
     command(Commands.query, source).add_argument("name", choices=all_queries(), metavar="name", help="%(choices)s")
     stream = command(Commands.stream, store, source, period)
@@ -186,5 +208,4 @@ def _tally(rows: DataFrame, *columns: str) -> DataFrame:
 
 def _utc_time(text: str) -> datetime:
     """A time in whole seconds. One without a zone is taken to be UTC."""
-    moment = datetime.fromisoformat(text).replace(microsecond=0)
-    return moment.astimezone(timezone.utc).replace(tzinfo=None) if moment.tzinfo else moment
+    return in_utc(datetime.fromisoformat(text).replace(microsecond=0))

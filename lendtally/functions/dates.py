@@ -39,11 +39,14 @@ def each_month(first: Column, last: Column) -> Column:
     return F.when(span >= 0, months)
 
 
+def in_utc(moment: datetime) -> datetime:
+    """A time without a zone. One that has none is taken to be UTC already."""
+    return moment.astimezone(timezone.utc).replace(tzinfo=None) if moment.tzinfo else moment
+
+
 def time_literal(moment: datetime) -> Column:
     """A constant UTC time. It goes through text because ``lit`` reads a time in the machine's zone."""
-    if moment.tzinfo is not None:
-        moment = moment.astimezone(timezone.utc).replace(tzinfo=None)
-    return F.lit(moment.isoformat(sep=" ")).cast(TIME)
+    return F.lit(in_utc(moment).isoformat(sep=" ")).cast(TIME)
 
 
 def epoch_seconds(time: Column) -> Column:

@@ -25,6 +25,14 @@ def broadcast_if_few(keys: DataFrame) -> DataFrame:
     return F.broadcast(keys) if keys.count() <= MAX_BROADCAST_KEYS else keys
 
 
+def within_range_of(keys: DataFrame, rows: DataFrame) -> DataFrame:
+    """Bound ``rows`` by the range of each column of ``keys``, as constants that let the scan skip other files."""
+    bounds = keys.agg(*(F.array(F.min(name), F.max(name)).cast("array<string>") for name in keys.columns)).first()
+    for field, texts in zip(keys.schema, bounds, strict=True):
+        rows = rows.where(F.col(field.name).between(*(F.lit(text).cast(field.dataType) for text in texts)))
+    return rows
+
+
 def constant(values: list, type_name: str) -> Column:
     """A constant array. As JSON it reaches the JVM in one call, where ``lit`` makes one per element."""
     return F.from_json(F.lit(json.dumps(values)), type_name)

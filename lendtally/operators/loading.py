@@ -11,7 +11,7 @@ from lendtally.functions.skew import spread_join
 from lendtally.operators.constraints import (
     cell_violations,
     check_foreign_keys,
-    key_values,
+    key_texts,
     parent_links,
     repeated_keys,
 )
@@ -28,25 +28,21 @@ def judge_lines(raw: DataFrame, table: Table, parents: Mapping[Table, DataFrame]
     * ORPHAN: it names a company or loan that is not among ``parents``, the lines loaded before.
     * DUPLICATE: an earlier line that passed both tests has its id or its unique key.
     * LOADED.
+
+    The tests work on each line's number, parents and keys. The whole lines are joined once, to the rejections.
     """
     is_faulty = F.coalesce(*cell_violations(raw, table).values()).isNotNull()
-    lines = raw.withColumn("outcome", F.when(is_faulty, "BAD_VALUE"))
+    lines = raw.select("line_no", key_texts(raw, table).alias("keys"), is_faulty.alias("is_faulty"))
+    outcome = F.when(F.col("is_faulty"), "BAD_VALUE")
     if table.foreign_keys:
-        orphans = check_foreign_keys(parent_links(raw, table), parents)
-        lines = _reject(lines, orphans.select(F.col("row_id").alias("line_no")), "ORPHAN")
-    lines = materialize(lines)
+        orphans = check_foreign_keys(parent_links(raw, table), parents).select("row_id").distinct()
+        lines = lines.join(orphans, F.col("line_no") == F.col("row_id"), "left")
+        outcome = outcome.when(F.col("row_id").isNotNull(), "ORPHAN")
+    lines = materialize(lines.select("line_no", "keys", outcome.alias("outcome")))
 
-    keys = key_values(lines.where(F.col("outcome").isNull()), table)
+    has_passed = F.col("outcome").isNull()
+    keys = lines.where(has_passed).select("line_no", F.inline("keys")).where(F.col("key").isNotNull())
     rivals = spread_join(keys, repeated_keys(keys), ["key_name", "key"], by="line_no")
-    lines = _reject(lines, rivals.where(F.col("line_no") > F.col("first_line_no")), "DUPLICATE")
-    return materialize(lines.fillna({"outcome": LOADED}))
-
-
-def _reject(lines: DataFrame, culprits: DataFrame, outcome: str) -> DataFrame:
-    """Give ``outcome`` to the lines that ``culprits`` lists, unless they have one already."""
-    verdicts = culprits.select("line_no").distinct().withColumn("verdict", F.lit(outcome))
-    return (
-        lines.join(verdicts, "line_no", "left")
-        .withColumn("outcome", F.coalesce("outcome", "verdict"))
-        .drop("verdict")
-    )
+    duplicates = rivals.where(F.col("line_no") > F.col("first_line_no")).select("line_no", F.lit("DUPLICATE"))
+    rejections = lines.where(~has_passed).select("line_no", "outcome").union(duplicates.distinct())
+    return materialize(raw.join(rejections, "line_no", "left").fillna({"outcome": LOADED}))

@@ -6,6 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
+from lendtally.functions.dates import month_start
 from lendtally.operators.accrual import accrue_range, upsert_accruals
 from lendtally.schema import ACCRUALS
 from lendtally.sources.store import BookStore
@@ -15,9 +16,9 @@ def accrue(store: BookStore, first: date, last: date | None = None) -> DataFrame
     """Accrue the month that holds ``first``, or every month through ``last``, and return the whole table.
 
     Running it again gives the same table, and the earlier table stays in force until the new one is whole.
-    Later months that are already stored are left as they are.
+    Later months that are already stored are left as they are, and so are the files of all other months.
     """
     book, table = store.book(), store.table(ACCRUALS)
     fresh = accrue_range(book.loans, book.schedule, book.accruals, first, last or first)
-    table.replace(upsert_accruals(book.accruals, fresh))
+    table.replace_between(upsert_accruals(book.accruals, fresh), month_start(first), month_start(last or first))
     return table.read()

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from dataclasses import astuple
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendtally.functions.dates import time_literal
-from lendtally.operators.rules import FINDING_COLUMNS
+from lendtally.operators.rules import FINDING_COLUMNS, STANDARD, Thresholds
 from lendtally.period import Period
 from lendtally.plans.accrual import accrue
 from lendtally.plans.audit import run_audit
@@ -19,20 +20,27 @@ from lendtally.sources.files import Folder
 from lendtally.sources.store import BookStore
 
 
-def close_month(requests: DataFrame, store: BookStore, month: date, period: Period, clock: datetime) -> DataFrame:
+def close_month(
+    requests: DataFrame,
+    store: BookStore,
+    month: date,
+    period: Period,
+    clock: datetime,
+    thresholds: Thresholds = STANDARD,
+) -> DataFrame:
     """Close ``month`` in ``store``, with reports in its ``reports`` folder, and return the new findings.
 
-    Each stage sees the tables as the one before left them. Month, period and clock identify a close: started
-    again with the same three, it skips the stages that finished. The one that was under way is safe to repeat.
+    Each stage sees the tables as the one before left them. Started again with the same month, period, clock
+    and thresholds, a close skips the stages that finished. The one that was under way is safe to repeat.
     """
     stages = {
         "post": lambda: post_transactions(requests, store, clock),
         "accrue": lambda: accrue(store, month),
-        "audit": lambda: run_audit(store, period, clock),
-        "export": lambda: write_reports(store.spark, store.book(), store.path("reports")),
+        "audit": lambda: run_audit(store, period, clock, thresholds),
+        "export": lambda: write_reports(store.spark, store.book(), store.reports),
     }
     run = f"{month:%Y-%m}_{period.start or 'all'}_{period.end}_{clock:%Y%m%dT%H%M%S}"
-    progress = Folder(store.spark, store.path(f"_closes/{run}"))
+    progress = Folder(store.spark, store.path(f"_closes/{'_'.join(map(str, astuple(thresholds)))}/{run}"))
     for stage, carry_out in stages.items():
         if not progress.holds_file(stage):
             carry_out()

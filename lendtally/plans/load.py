@@ -11,7 +11,6 @@ from lendtally.functions.frames import union_all
 from lendtally.operators.conform import conform_table
 from lendtally.operators.ids import fill_missing_ids
 from lendtally.operators.loading import LOADED, judge_lines
-from lendtally.plans.posting import forget_postings
 from lendtally.schema import ACCRUALS, COMPANIES, FINDINGS, ID, LEDGER, LOANS, SCHEDULE, Table
 from lendtally.session import run_together
 from lendtally.sources.parquet import Delivery, no_rows
@@ -36,9 +35,15 @@ def load_outcomes(store: BookStore) -> VersionedTable:
 def load_book(delivery: Delivery, store: BookStore, clock: datetime) -> DataFrame:
     """Replace the store's tables with the sound lines of ``delivery``, and quarantine the rest.
 
-    Rejections cascade: a line that names a rejected company or loan is an orphan. Nothing is written until
-    all five tables are judged, and the outcomes, which are returned, are written last.
+    Rejections cascade: a line that names a rejected company or loan is an orphan. The load is a new
+    generation of the store: until it is complete, the old book stays in force with its postings, findings and
+    closes, and afterwards none of them does. Returns the outcome of every line.
     """
+    store.start_over(lambda generation: _fill(generation, delivery, clock))
+    return load_outcomes(store).read()
+
+
+def _fill(store: BookStore, delivery: Delivery, clock: datetime) -> None:
     is_loaded = F.col("outcome") == LOADED
     judged: dict[Table, DataFrame] = {}
 
@@ -58,8 +63,6 @@ def load_book(delivery: Delivery, store: BookStore, clock: datetime) -> DataFram
 
     for tables in LOAD_ORDER:
         judged.update(zip(tables, run_together(store.spark, judge, tables), strict=True))
-    forget_postings(store)
     outcomes = run_together(store.spark, write, judged)
     store.table(FINDINGS).replace(no_rows(store.spark, FINDINGS.ddl))
     load_outcomes(store).replace(union_all(outcomes))
-    return load_outcomes(store).read()

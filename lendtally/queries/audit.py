@@ -11,7 +11,7 @@ from lendtally.operators import causes, rules
 from lendtally.operators.audit_summaries import findings_by_month
 from lendtally.operators.rules import FINDING_COLUMNS
 from lendtally.plans import audit
-from lendtally.queries.common import IN_PERIOD, NOW, PERIOD_END, interest_sql, scratch_store
+from lendtally.queries.common import IN_PERIOD, NOW, PERIOD_END, between_sql, interest_sql, scratch_store
 from lendtally.sources.parquet import read_book
 
 PREVIOUS_AUDIT = datetime(2026, 1, 20)
@@ -34,7 +34,7 @@ RECOMPUTED_INTEREST_SQL = f"""
 SELECT loan_id, accrual_month, interest_accrued AS booked, {interest_sql("opening_principal")} AS owed
 FROM accruals_monthly JOIN loans USING (loan_id)
 """
-IN_PERIOD_MONTHS = "BETWEEN DATE '{0.start}' AND DATE '{0.end}'".format(AUDIT_PERIOD.at_month_starts())
+IN_PERIOD_MONTHS = between_sql(AUDIT_PERIOD.at_month_starts())
 _VALUES = """({0})::DECIMAL(14,2) AS expected_value, ({1})::DECIMAL(14,2) AS actual_value,
        (({0}) - ({1}))::DECIMAL(14,2) AS delta_value"""
 

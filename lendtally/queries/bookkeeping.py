@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lendtally.defaults import AUDIT_PERIOD, CLOCK, LAST_CLOSED_DAY, OPEN_MONTH
 from lendtally.functions.dates import month_start
-from lendtally.operators import accrual, posting
+from lendtally.operators import accrual, posting, schedules
 from lendtally.period import Period
 from lendtally.plans import posting as posting_job
 from lendtally.plans.accrual import accrue
@@ -165,6 +165,25 @@ FROM accruals_monthly WHERE day(accrual_month) <> 1
 """
 
 
+def generate_schedules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every loan's monthly instalments as its contract terms give them, whatever schedule is stored."""
+    return schedules.generate_schedules(read_book(spark, data_dir).loans)
+
+
+GENERATE_SCHEDULES_SQL = f"""
+WITH parts AS (
+  SELECT *, unnest(range(1, term_months + 1))::INT AS instalment_no,
+         sign(principal_amount) * ((abs(principal_amount) * 100)::BIGINT // term_months) * 0.01 AS part
+  FROM loans WHERE term_months >= 1),
+opened AS (SELECT *, (principal_amount - part * (instalment_no - 1))::DECIMAL(14,2) AS opening_principal FROM parts)
+SELECT loan_id, instalment_no, (date_trunc('month', start_date) + to_months(instalment_no))::DATE + 4 AS due_date,
+       opening_principal,
+       if(instalment_no = term_months, opening_principal, part)::DECIMAL(14,2) AS expected_principal_due,
+       {interest_sql("opening_principal")}::DECIMAL(14,2) AS expected_interest_due, 5 AS grace_days
+FROM opened
+"""
+
+
 def month_end_close(spark: SparkSession, data_dir: str) -> DataFrame:
     """Post the waiting requests, accrue, audit and export, and return the new findings."""
     store = scratch_store(spark, data_dir, "close")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from contextlib import closing
+from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
@@ -12,7 +13,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = str(path).rstrip("/")
-        self._jvm = spark._jvm
+        self._jvm, self._gateway = spark._jvm, spark.sparkContext._gateway
         self._new_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._root = self._new_path(self.path)
         self._fs = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -44,6 +45,18 @@ class Folder:
             with closing(self._fs.create(path, True)) as stream:
                 stream.write(text.encode("utf-8"))
 
-    def rename(self, name: str, new_name: str) -> None:
-        if not self._fs.rename(self._new_path(self.child(name)), self._new_path(self.child(new_name))):
-            raise OSError(f"could not rename {self.child(name)} to {new_name}")
+    def read_text(self, name: str) -> str:
+        with closing(self._fs.open(self._new_path(self.child(name)))) as stream:
+            return stream.readAllBytes().decode("utf-8")
+
+    def publish_text(self, name: str, text: str) -> None:
+        """Give a file new content by renaming a finished draft onto it, so that no reader sees a part of it."""
+        draft, path = (self._new_path(self.child(each)) for each in (f"_{name}.{uuid4().hex}", name))
+        with closing(self._fs.create(draft, False)) as stream:
+            stream.write(text.encode("utf-8"))
+        if not self._fs.rename(draft, path):
+            choices = getattr(self._jvm, "org.apache.hadoop.fs.Options$Rename")
+            options = self._gateway.new_array(choices, 1)
+            options[0] = choices.OVERWRITE
+            contexts = getattr(self._jvm, "org.apache.hadoop.fs.FileContext")
+            contexts.getFileContext(self._fs.getUri(), self._fs.getConf()).rename(draft, path, options)

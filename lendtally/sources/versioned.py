@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lendtally.functions.frames import broadcast_if_few
+from lendtally.functions.frames import broadcast_if_few, within_range_of
 from lendtally.sources.files import Folder
 from lendtally.sources.parquet import no_rows
 
@@ -68,12 +68,7 @@ class VersionedFolder:
 
     def current(self) -> list[Commit]:
         """The commits that make up the output now, oldest first."""
-        standing: list[Commit] = []
-        for commit in self.commits():
-            while standing and standing[-1].number >= commit.replaces_from:
-                standing.pop()
-            standing.append(commit)
-        return standing
+        return _standing(self.commits())
 
     def superseded(self) -> list[str]:
         """The paths of versions that have been replaced."""
@@ -124,13 +119,20 @@ class KeyedTable(VersionedFolder):
         self._stored_ddl = f"{ddl}, {REMOVED} boolean, _version int"
         self._schema = StructType.fromDDL(ddl)
 
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows. ``matching`` holds some of the key columns, and narrows the read to its values."""
+    def read(
+        self, matching: DataFrame | None = None, narrow: Callable[[DataFrame], DataFrame] | None = None
+    ) -> DataFrame:
+        """The current rows. ``matching`` holds some of the key columns, and narrows the read to its values.
+
+        ``narrow`` picks rows by other columns that never change for a key. Both act before any shuffle.
+        """
         commits = self.current()
         rows = _read_commits(self.spark, commits, self._stored_ddl)
         if commits and matching is not None:
-            rows = _within_range_of(matching, rows)
+            rows = within_range_of(matching, rows)
             rows = rows.join(broadcast_if_few(matching.distinct()), matching.columns, "left_semi")
+        if commits and narrow is not None:
+            rows = narrow(rows)
         newest = self._newest(rows) if len(commits) > 1 else rows
         return newest.where(~F.col(REMOVED)).select(*self._schema.names)
 
@@ -142,10 +144,11 @@ class KeyedTable(VersionedFolder):
 
         Changes whose label is in the table already are skipped, so a replayed batch counts once.
         """
-        if label and self.has(label):
+        commits = self.commits()
+        if label and any(commit.label == label for commit in commits):
             return
-        current = self.current()
-        absorbed = current[max(len(current) - _versions_to_absorb(len(self.commits()) + 1), 0) :]
+        current = _standing(commits)
+        absorbed = current[max(len(current) - _versions_to_absorb(len(commits) + 1), 0) :]
 
         def write(version: Commit) -> None:
             rows = self._stamped(changes, version)
@@ -168,12 +171,13 @@ class KeyedTable(VersionedFolder):
         return rows.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
 
 
-def _within_range_of(keys: DataFrame, rows: DataFrame) -> DataFrame:
-    """Bound ``rows`` by constants, which reach the scan and let it skip the files of other days or ids."""
-    bounds = keys.agg(*(F.array(F.min(name), F.max(name)).cast("array<string>") for name in keys.columns)).first()
-    for field, texts in zip(keys.schema, bounds, strict=True):
-        rows = rows.where(F.col(field.name).between(*(F.lit(text).cast(field.dataType) for text in texts)))
-    return rows
+def _standing(commits: Sequence[Commit]) -> list[Commit]:
+    standing: list[Commit] = []
+    for commit in commits:
+        while standing and standing[-1].number >= commit.replaces_from:
+            standing.pop()
+        standing.append(commit)
+    return standing
 
 
 def _versions_to_absorb(nth_commit: int) -> int:

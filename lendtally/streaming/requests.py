@@ -58,14 +58,17 @@ class PostTransactions(StreamJob):
         contenders = batch
         if self.posted.commits():
             decided = (table.read(matching=batch.select("seq")).select("seq") for table in (self.posted, self.rejected))
-            holders = posting.holders_of_keys(self.posted.read(), batch).select(*batch.columns)
             undecided = batch.dropDuplicates(["seq"]).join(union_all(decided), "seq", "left_anti")
-            contenders = materialize(undecided.unionByName(holders))
+            contenders = materialize(undecided.unionByName(self.holders_of_keys(batch)))
         validated = materialize(posting.validate_postings(contenders, self.book))
         is_rejected = F.col("reject_reason").isNotNull()
         self.rejected.upsert(validated.where(is_rejected), label)
         self.posted.upsert(posting.as_posted(validated).withColumn(REMOVED, is_rejected), label)
 
+    def holders_of_keys(self, batch: DataFrame) -> DataFrame:
+        """The posted requests whose posting key one of the batch could claim."""
+        return self.posted.read(narrow=lambda stored: posting.holders_of_keys(stored, batch)).select(*batch.columns)
+
     def read(self) -> DataFrame:
         return self.posted.read().drop("submitted_at")
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 from math import isclose
 from pathlib import Path
 
@@ -28,6 +29,15 @@ def in_order(tuples) -> list[tuple]:
     return sorted(tuples, key=key)
 
 
+def csv_files(address: str | Path) -> list[list[list[str]]]:
+    """The records of each file of an export, as a tool without this library would read them."""
+    files = []
+    for name in Path(address).read_text().splitlines():
+        with (Path(address).parent / name).open(newline="", encoding="utf-8") as file:
+            files.append(list(csv.reader(file)))
+    return files
+
+
 def physical_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 

@@ -59,6 +59,14 @@ def test_a_range_equals_its_months_one_after_another(odd_dir, store_over):
     assert rows(at_once.drop("accrual_id")) == rows(stepwise.read(ACCRUALS).drop("accrual_id"))
 
 
+def test_a_later_accrual_writes_only_its_month(spark, folder_of, store_over):
+    store = store_over(folder_of(loans=[loan(1)], accruals_monthly=[accrual(1, "2025-11-01"), accrual(1, JANUARY)]))
+    for month in (date(2025, 12, 1), JANUARY, JANUARY):
+        table = accrue(store, month)
+    assert [spark.read.parquet(commit.path).count() for commit in store.table(ACCRUALS).current()] == [3, 1, 1]
+    assert table.count() == 4
+
+
 def test_a_stopped_run_leaves_the_earlier_table(folder_of, store_over, stop_before_commit):
     store = store_over(folder_of(loans=[loan(1)]))
     before = rows(accrue(store, date(2025, 12, 1)))

@@ -1,12 +1,10 @@
 from __future__ import annotations
 
-import csv
-from pathlib import Path
-
 import pytest
 
 from lendtally.cli import main
 from tests.builders import PARTIES, entry, instalment, loan, numbered, request
+from tests.compare import csv_files
 
 
 @pytest.fixture
@@ -15,8 +13,8 @@ def run(spark, tmp_path, capsys):
 
     def run_command(*argv) -> list[str]:
         main([*map(str, argv), "--csv", str(tmp_path / "shown")], spark)
-        files = sorted(Path(capsys.readouterr().out.strip()).glob("*.csv"))
-        return sorted(" ".join(record) for file in files for record in csv.reader(file.read_text().splitlines()[1:]))
+        files = csv_files(capsys.readouterr().out.strip())
+        return sorted(" ".join(record) for file in files for record in file[1:])
 
     return run_command
 
@@ -35,6 +33,8 @@ def test_from_a_delivery_to_a_closed_month(run, folder_of, tmp_path):
     assert run("accrue", *store, "--month", "2025-11-09", "--through", "2025-12-09") == ["2025-11-01 1", "2025-12-01 1"]
     assert run("audit", *store, "--shortfall-tolerance", "0.50") == ["R001 1"]
     assert run("close", *store, "--input", inbox, "--month", "2026-01-31") == ["R001 1", "R002 1"]
+    assert run("close", *store, "--input", inbox, "--month", "2026-01-31", "--shortfall-tolerance", "1") == ["R001 1"]
+    assert "vw_findings 1" in run("register", *store, "closed_book")
     assert run("sql", *store, "SELECT max(created_at), count(*) FROM loan_transactions") == ["2026-02-05 06:00:00 2"]
 
 

@@ -6,6 +6,7 @@ import inspect
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 
 from lendtally.functions import skew
 from lendtally.queries.catalog import all_queries
@@ -15,10 +16,14 @@ QUERIES = all_queries()
 UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas")
 
 
-def check_query(spark, name: str, folder: str) -> None:
-    result = QUERIES[name](spark, folder)
-    plan = physical_plan(result)
+def assert_scalable(frame: DataFrame) -> DataFrame:
+    plan = physical_plan(frame)
     assert not [step for step in UNSCALABLE_STEPS if step in plan]
+    return frame
+
+
+def check_query(spark, name: str, folder: str) -> None:
+    result = assert_scalable(QUERIES[name](spark, folder))
     sql = getattr(inspect.getmodule(QUERIES[name]), f"{name.upper()}_SQL", None)
     if sql is None:
         result.collect()
@@ -32,6 +37,10 @@ def checks(request, spark):
     folder = request.getfixturevalue(request.param)
     selected = {item.callspec.params["name"] for item in request.session.items if item.function is test_query}
     with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(max_workers=6) as pool:
+        # Jobs mostly return what they wrote, so the plan of all that they write or checkpoint is checked too.
+        checkpoint, write = DataFrame.checkpoint, DataFrame.write.fget
+        patch.setattr(DataFrame, "checkpoint", lambda frame: checkpoint(assert_scalable(frame)))
+        patch.setattr(DataFrame, "write", property(lambda frame: write(assert_scalable(frame))))
         if request.param == "odd_dir":
             # Its hot keys are too small to be noticed in the usual sample, and would never be split.
             patch.setattr(skew, "PROFILE_FRACTION", 1.0)

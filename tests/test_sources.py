@@ -1,6 +1,5 @@
 from __future__ import annotations
 
-import csv
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -20,15 +19,7 @@ from lendtally.sources.monthly_ledger import MonthlyLedger
 from lendtally.sources.scratch import shared_folder
 from lendtally.sources.versioned import REMOVED, KeyedTable, VersionedTable
 from tests.builders import entry
-from tests.compare import physical_plan, rows
-
-
-def csv_files(path: str) -> list[list[list[str]]]:
-    files = []
-    for name in sorted(Path(path).glob("*.csv")):
-        with name.open(newline="", encoding="utf-8") as file:
-            files.append(list(csv.reader(file)))
-    return files
+from tests.compare import csv_files, physical_plan, rows
 
 
 def test_csv_bytes(spark, tmp_path):
@@ -37,7 +28,7 @@ def test_csv_bytes(spark, tmp_path):
         ":text AS `a,b`, '' AS empty, ' pad\\\\ ' AS plain",
         {"text": 'say "é"\nand\r\ngo'},
     )
-    (file,) = Path(export_csv(record, str(tmp_path / "new" / "folder"))).glob("*.csv")
+    (file,) = Path(export_csv(record, str(tmp_path / "new" / "folder"))).parent.glob("*/part-*")
     assert file.read_bytes().decode() == (
         'amount,day,at,"a,b",empty,plain\r\n-0.50,2025-03-09,2025-03-09 02:30:00,"say ""é""\nand\r\ngo",, pad\\ \r\n'
     )
@@ -68,6 +59,8 @@ def test_file_names_keep_the_order_of_a_report(spark, odd_dir, tmp_path):
         findings = csv_files(export_csv(views.findings_view(book.findings, book.loans, True), tmp_path))
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    plan = physical_plan(views.late_repayments(book.ledger, book.loans, book.schedule, True))
+    assert plan.index("Generate inline") < plan.index("Exchange")
     by_loan = [(int(record[0]), record[4]) for file in late for record in file[1:]]
     by_urgency = [(record[-1], SEVERITIES.index(record[4])) for file in findings for record in file[1:]]
     assert len(late) > 1 and by_loan == sorted(by_loan)

@@ -13,7 +13,7 @@ from lendtally.defaults import AUDIT_PERIOD
 from lendtally.queries import streams
 from lendtally.sources.parquet import stream_table
 from tests.builders import PARTIES, entry, instalment, loan, request, write_rows
-from tests.compare import assert_matches_sql, rows
+from tests.compare import assert_matches_sql, physical_plan, rows
 from tests.odd_book import odd_tables
 
 # Each stream's final result, and the table that it writes last.
@@ -74,6 +74,15 @@ def test_a_lower_seq_that_arrives_late_takes_over_its_key(spark, folder_of, tmp_
     assert rows(feed.new_job().rejected.read(), "seq", "reject_reason") == [(9, "Duplicate external_ref")]
 
 
+def test_a_batch_picks_its_keys_from_the_posted_table_before_any_shuffle(spark, folder_of, tmp_path):
+    folder = folder_of(companies=PARTIES, loans=[loan(1)], posting_requests=[request(3, external_ref="A")])
+    feed = Feed(spark, "posting", folder, tmp_path)
+    feed.deliver([request(1, external_ref="a")], [request(2, external_ref="b")])
+    holders = feed.new_job().holders_of_keys(spark.read.parquet(f"{folder}/posting_requests.parquet"))
+    plan = physical_plan(holders)
+    assert plan.index("Exchange hashpartitioning(seq") < plan.index("LeftSemi") and rows(holders, "seq") == [(1,)]
+
+
 def test_a_late_request_joins_two_sessions(spark, empty_dir, tmp_path):
     feed = Feed(spark, "sessions", empty_dir, tmp_path)
     times = {1: "10:00:00", 2: "11:00:00", 3: "11:30:01", 4: "10:30:00"}

@@ -36,8 +36,9 @@ CHARACTER_OF_BYTE = {byte: byte for byte in _VISIBLE} | {byte: 0x100 + n for n,
 BYTE_OF_CHARACTER = {character: byte for byte, character in CHARACTER_OF_BYTE.items()}
 
 REPLACEMENT = "\N{REPLACEMENT CHARACTER}".encode()
-# Equal pieces within this much text are encoded once.
-PORTION_BYTES = 2**21
+# A task remembers the encodings of this many bytes of distinct pieces, and then starts afresh.
+REMEMBERED_BYTES = 2**23
+PORTION_BYTES = 2**20
 
 
 @dataclass(frozen=True)
@@ -84,10 +85,10 @@ def encode_texts(
     equal results and an empty table stays empty.
     """
     token_bytes = vocabulary.token_bytes()
-    token_sizes = np.diff(arrays.row_bounds(token_bytes))
+    encoder = _Encoder(vocabulary, np.diff(arrays.row_bounds(token_bytes)))
 
     def compute(texts: pa.Array) -> dict:
-        encoded = _encode(vocabulary, token_sizes, offsets, texts)
+        encoded = encoder.encode(texts, offsets)
         return encoded | _decode(token_bytes, encoded["token_ids"]) if decode else encoded
 
     text = F.coalesce(F.make_valid_utf8(named(text_column).cast("string")), F.lit(""))
@@ -141,27 +142,45 @@ def _disputed_characters() -> frozenset[str]:
     return frozenset(disputed)
 
 
-def _encode(vocabulary: Vocabulary, token_sizes: np.ndarray, offsets: bool, texts: pa.Array) -> dict:
-    pieces = pa.array(chain.from_iterable(map(vocabulary.split, texts.to_pylist())), pa.string()).dictionary_encode()
-    distinct_ids = np.array(vocabulary.tokenizer.encode(pieces.dictionary.to_pylist(), is_pretokenized=True).ids, "<i4")
-
-    # Tokens cover every byte once, so their sizes tell where each piece and each text begins.
-    by_piece = np.searchsorted(arrays.bounds_of(token_sizes[distinct_ids]), arrays.row_bounds(pieces.dictionary))
-    ids, _ = arrays.gather_rows(distinct_ids, by_piece, pieces.indices.to_numpy())
-    data, text_bounds = arrays.flat_bytes(texts)
-    token_bounds = arrays.bounds_of(token_sizes[ids])
-    if token_bounds[-1] != len(data):
-        raise ValueError("the split pattern must match every character")
-    by_text = np.searchsorted(token_bounds, text_bounds)
-    encoded = {"token_ids": arrays.list_array(ids, by_text), "packed_ids": arrays.binary_array(ids, 4 * by_text)}
-
-    if offsets:
-        # How many characters begin before each byte. Only continuation bytes have the form 10xxxxxx.
-        begun = np.cumulative_sum(data & 0xC0 != 0x80, dtype=np.int32, include_initial=True)
-        origins = np.repeat(begun[text_bounds[:-1]], np.diff(by_text))
-        encoded["token_starts"] = arrays.list_array(begun[1:][token_bounds[:-1]] - 1 - origins, by_text)
-        encoded["token_ends"] = arrays.list_array(begun[token_bounds[1:]] - origins, by_text)
-    return encoded
+class _Encoder:
+    """Encodes batches of texts. Most pieces are common words, so the library sees each distinct one only once."""
+
+    def __init__(self, vocabulary: Vocabulary, token_sizes: np.ndarray) -> None:
+        self._vocabulary, self._token_sizes = vocabulary, token_sizes
+        self._forget()
+
+    def encode(self, texts: pa.Array, offsets: bool) -> dict:
+        ids = self._ids_of(pa.array(chain.from_iterable(map(self._vocabulary.split, texts.to_pylist())), pa.string()))
+        data, text_bounds = arrays.flat_bytes(texts)
+        # Tokens cover every byte once, so their sizes tell where each text begins.
+        token_bounds = arrays.bounds_of(self._token_sizes[ids])
+        if token_bounds[-1] != len(data):
+            raise ValueError("the split pattern must match every character")
+        by_text = np.searchsorted(token_bounds, text_bounds)
+        encoded = {"token_ids": arrays.list_array(ids, by_text), "packed_ids": arrays.binary_array(ids, 4 * by_text)}
+
+        if offsets:
+            # How many characters begin before each byte. Only continuation bytes have the form 10xxxxxx.
+            begun = np.cumulative_sum(data & 0xC0 != 0x80, dtype=np.int32, include_initial=True)
+            origins = np.repeat(begun[text_bounds[:-1]], np.diff(by_text))
+            encoded["token_starts"] = arrays.list_array(begun[1:][token_bounds[:-1]] - 1 - origins, by_text)
+            encoded["token_ends"] = arrays.list_array(begun[token_bounds[1:]] - origins, by_text)
+        return encoded
+
+    def _ids_of(self, pieces: pa.Array) -> np.ndarray:
+        if self._pieces.nbytes > REMEMBERED_BYTES:
+            self._forget()
+        known = len(self._pieces)
+        numbered = pa.concat_arrays([self._pieces, pieces]).dictionary_encode()
+        fresh = numbered.dictionary[known:]
+        ids = np.array(self._vocabulary.tokenizer.encode(fresh.to_pylist(), is_pretokenized=True).ids, "<i4")
+        ends = np.searchsorted(arrays.bounds_of(self._token_sizes[ids]), arrays.row_bounds(fresh)[1:])
+        self._pieces, self._bounds = numbered.dictionary, np.append(self._bounds, len(self._ids) + ends)
+        self._ids = np.append(self._ids, ids)
+        return arrays.gather_rows(self._ids, self._bounds, numbered.indices.to_numpy()[known:])[0]
+
+    def _forget(self) -> None:
+        self._pieces, self._ids, self._bounds = pa.array([], pa.string()), np.empty(0, "<i4"), arrays.bounds_of([])
 
 
 def _decode(token_bytes: pa.Array, id_lists: pa.Array) -> dict:

@@ -10,6 +10,7 @@ from random import Random
 import pytest
 from tokenizers import Tokenizer
 
+from lendtally.llm import bpe
 from lendtally.llm.bpe import Vocabulary, decode_tokens, encode_texts
 from lendtally.llm.queries import VOCABULARY_FILE, multilingual_vocabulary, token_round_trip
 from tests.compare import rows
@@ -36,6 +37,14 @@ def test_ids_equal_those_of_the_rank_encoder(docs_of, vocabulary):
     assert found == plain.rank_encoder(VOCABULARY_FILE).encode_ordinary_batch(texts)
 
 
+@pytest.mark.parametrize("remembered_bytes", [0, 2000])
+def test_remembering_pieces_between_batches_changes_nothing(docs_of, vocabulary, monkeypatch, remembered_bytes):
+    monkeypatch.setattr(bpe, "PORTION_BYTES", 300)
+    monkeypatch.setattr(bpe, "REMEMBERED_BYTES", remembered_bytes)
+    found = [ids for _, ids in rows(encode_texts(docs_of(awkward_texts()), vocabulary), "doc_id", "token_ids")]
+    assert found == plain.rank_encoder(VOCABULARY_FILE).encode_ordinary_batch(awkward_texts())
+
+
 def test_ids_and_offsets_equal_those_of_a_whole_tokenizer(docs_of):
     folder, texts = Path(os.environ["TOKENIZER_DIR"]), awkward_texts()
     tokenizer = Tokenizer.from_file(str(folder / "byte_bpe_50k.json"))

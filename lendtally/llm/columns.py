@@ -30,7 +30,7 @@ def spare_name(rows: DataFrame, wanted: str) -> str:
 
 def utf8(text_column: str) -> Column:
     """A text's bytes; none for null."""
-    return F.coalesce(named(text_column).cast("binary"), F.lit(b""))
+    return F.coalesce(named(text_column).cast("string").cast("binary"), F.lit(b""))
 
 
 def row_key(id_column: str, text_column: str) -> Column:

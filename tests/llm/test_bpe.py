@@ -2,12 +2,15 @@ from __future__ import annotations
 
 import os
 import struct
+import subprocess
 import sys
+from functools import partial
 from hashlib import sha256
 from pathlib import Path
 from random import Random
 
 import pytest
+from pyspark import cloudpickle
 from tokenizers import Tokenizer
 
 from lendtally.llm import bpe
@@ -74,6 +77,13 @@ def test_odd_rows_survive_the_round_trip(spark, odd_docs, vocabulary):
         assert decode_tokens(alone, vocabulary).first().decoded_text == expected
 
 
+def test_an_executor_needs_neither_this_package_nor_the_vocabulary_file(vocabulary, tmp_path):
+    task = cloudpickle.dumps(partial(vocabulary.split, "it's 12"))
+    script = "import pickle, sys; print(pickle.load(sys.stdin.buffer)(), 'lendtally' in sys.modules)"
+    printed = subprocess.check_output([sys.executable, "-c", script], input=task, cwd=tmp_path)
+    assert printed.strip() == b"""['it', "'s", ' 12'] False"""
+
+
 def test_the_query_equals_the_rank_encoder(spark, medium_dir):
     expected = []
     for doc_id, text in table_rows(medium_dir, "documents", "doc_id", "text"):

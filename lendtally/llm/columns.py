@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -13,6 +13,8 @@ from pyspark.sql.types import StructType
 from lendtally.llm.arrays import portions, row_bounds
 
 PORTION_SIZE = 2**20
+ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+ARROW_BATCH_BYTES = 2**22
 
 
 def named(name: str) -> Column:
@@ -42,6 +44,12 @@ def row_key(id_column: str, text_column: str) -> Column:
     return F.coalesce(F.unhex(F.md5(identity)), F.lit(b""))
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Unless the session says otherwise, send Python a few megabytes at a time: each batch is held several times."""
+    if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
+
+
 def with_computed(
     rows: DataFrame,
     inputs: Sequence[Column],
@@ -55,6 +63,7 @@ def with_computed(
     ``portion_size`` bytes or elements of it at a time, which bounds its memory whatever Spark's batch size.
     Only the inputs travel to Python.
     """
+    prefer_small_batches(rows.sparkSession)
     fields = StructType.fromDDL(schema)
     names, result_type = fields.names, to_arrow_type(fields)
 

@@ -26,7 +26,7 @@ from lendtally.sources.scratch import materialize
 
 WINDOW_WORDS = 13
 CONTAMINATED_SHARE = Fraction(1, 20)
-SHARD_BYTES = 2**21
+SHARD_BYTES = 2_500_000
 BLOCK_BYTES = 2**22
 
 # Words consist of digits, ASCII letters, which are lower-cased, and all that is not ASCII. Other bytes become 0.

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from lendtally.functions.frames import constant
 from lendtally.llm import arrays
-from lendtally.llm.columns import PORTION_SIZE, named, utf8, with_computed
+from lendtally.llm.columns import PORTION_SIZE, named, prefer_small_batches, utf8, with_computed
 from lendtally.sources.scratch import materialize
 
 UNDETERMINED = "und"
@@ -81,6 +81,7 @@ def learn_languages(
     """
     if min(orders) != 2:
         raise ValueError("the lowest order must be 2, so that exactly the texts with a letter have n-grams")
+    prefer_small_batches(examples.sparkSession)
     labelled = examples.select(named(label_column).cast("string").alias("language"), utf8(text_column).alias("text"))
     counts = materialize(
         labelled.dropna()

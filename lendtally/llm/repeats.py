@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from lendtally.functions.skew import spread_join
 from lendtally.llm import arrays
-from lendtally.llm.columns import named, row_key, spare_name, utf8
+from lendtally.llm.columns import named, prefer_small_batches, row_key, spare_name, utf8
 from lendtally.llm.spans import SPANS, gather_spans, merge_spans, remove_spans
 from lendtally.llm.suffix_array import common_prefixes, occurs, suffix_array
 from lendtally.session import shuffle_width
@@ -58,6 +58,7 @@ def mark_repeats(
     """
     if min_bytes < 1:
         raise ValueError("min_bytes must be positive")
+    prefer_small_batches(docs.sparkSession)
     key = spare_name(docs, "doc")
     keyed = docs.withColumn(key, row_key(id_column, text_column))
     # With the id kept, a table of just ids and texts is shuffled once for all the joins below.

@@ -55,14 +55,16 @@ def test_ids_and_offsets_equal_those_of_a_whole_tokenizer(docs_of):
     expected = [(encoding.ids, encoding.offsets) for encoding in map(tokenizer.encode, texts)]
     for name in ("byte_bpe_50k.json", "byte_bpe_50k.tiktoken"):
         encoded = encode_texts(docs_of(texts), Vocabulary.load(folder / name)).collect()
-        assert [(row.token_ids, list(zip(row.token_starts, row.token_ends, strict=True))) for row in encoded] == expected
+        found = [(row.token_ids, list(zip(row.token_starts, row.token_ends, strict=True))) for row in encoded]
+        assert found == expected
     with pytest.raises(ValueError, match="byte-level"):
         Vocabulary.load(folder / "word_bpe_49k.json")
 
 
 def test_a_character_that_is_split_over_tokens(spark, vocabulary):
     ids = plain.rank_encoder(VOCABULARY_FILE).encode_ordinary("a𓀀")
-    lists = spark.createDataFrame([(ids,), (ids[:2],), (ids[2:],), (None,), ([None, -1, 10**6],)], "token_ids array<int>")
+    cases = [ids, ids[:2], ids[2:], None, [None, -1, 10**6]]
+    lists = spark.createDataFrame([(case,) for case in cases], "token_ids array<int>")
     whole, head, tail, missing, unknown = decode_tokens(lists, vocabulary).collect()
     assert len(ids) > 2 and head.decoded_bytes + tail.decoded_bytes == "a𓀀".encode()
     assert [row.decoded_text for row in (whole, head, missing, unknown)] == ["a𓀀", "a�", "", "�" * 3]

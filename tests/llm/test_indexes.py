@@ -40,7 +40,9 @@ def test_a_shard_too_large_for_packed_keys_is_sorted_too():
 
 
 @quickly
-@given(st.lists(st.integers(0, 3), max_size=200), st.lists(st.integers(0, 4), min_size=1, max_size=4), st.integers(1, 20))
+@given(
+    st.lists(st.integers(0, 3), max_size=200), st.lists(st.integers(0, 4), min_size=1, max_size=4), st.integers(1, 20)
+)
 def test_backward_search_locates_every_occurrence(text, phrase, sample_rate):
     index = FmIndex(np.array(text, np.int32), 5, sample_rate)
     (first,), (count,) = index.search(np.array([phrase + [NO_SYMBOL] * 2]))

@@ -18,7 +18,8 @@ ALPHABETS = {f"l{number}": "".join(chr(0x4E00 + 3 * number + step) for step in r
 @pytest.fixture(scope="module")
 def examples(spark):
     texts = [(name, prose(1, 3000 if name == "l0" else 400, letters)) for name, letters in ALPHABETS.items()]
-    return spark.createDataFrame([*texts, (None, "unlabelled"), ("mute", "123"), ("l1", None)], "lang string, text string")
+    texts += [(None, "unlabelled"), ("mute", "123"), ("l1", None)]
+    return spark.createDataFrame(texts, "lang string, text string")
 
 
 def test_more_than_eight_languages_are_told_apart(examples, docs_of):

@@ -26,7 +26,8 @@ def test_each_stage_removes_its_kind_of_fault_and_nothing_else(spark, docs_of, f
     docs_of(clean + with_passage + faulty).withColumns(labels).write.parquet(f"{folder}/documents.parquet")
 
     kept = corpus_pipeline.run(spark, folder).orderBy("doc_id").collect()
-    assert [(row.doc_id, row.text) for row in kept] == list(enumerate([*clean, f"{prose(4, 80)}<>", f"[]{prose(5, 80)}"]))
+    shortened = [f"{prose(4, 80)}<>", f"[]{prose(5, 80)}"]
+    assert [(row.doc_id, row.text) for row in kept] == list(enumerate(clean + shortened))
     for row in kept:
         assert row.n_chars == len(row.text) and row.n_tokens == len(row.token_ids) > 0
         assert row.decoded_sha256 == sha256(row.text.encode()).hexdigest()

@@ -57,7 +57,8 @@ def test_odd_rows(odd_docs):
 def test_removal_takes_whole_characters_and_drops_emptied_documents(docs_of):
     # é and è begin with the same byte, and é and ĩ end with the same byte.
     texts = ["1é0123456789é2", "3ĩ0123456789è4", "0123456789", "", None]
-    assert rows(remove_repeats(docs_of(texts), min_bytes=10), "doc_id", "text") == [(0, "12"), (1, "34"), (3, ""), (4, None)]
+    kept = remove_repeats(docs_of(texts), min_bytes=10)
+    assert rows(kept, "doc_id", "text") == [(0, "12"), (1, "34"), (3, ""), (4, None)]
 
 
 def test_the_query_equals_the_plain_result(spark, small_dir):

@@ -18,7 +18,8 @@ def assert_even_runs(placed, shard_count: int) -> None:
     counts = Counter(shard for shard, _, _ in places)
     sizes = [counts[shard] for shard in range(shard_count)]
     assert max(sizes) - min(sizes) <= 1
-    assert [place[:2] for place in places] == [(shard, slot) for shard, size in enumerate(sizes) for slot in range(size)]
+    gapless = [(shard, slot) for shard, size in enumerate(sizes) for slot in range(size)]
+    assert [place[:2] for place in places] == gapless
     assert [place[2] for place in places] == sorted(place[2] for place in places)
 
 
@@ -33,7 +34,8 @@ def test_the_curve_visits_every_cell_from_a_neighbour(dimensions, bits):
 def test_a_filter_on_either_dimension_opens_a_quarter_of_the_shards(spark, tmp_path):
     grid = spark.range(64 * 64).selectExpr("id", "exp(id % 64) AS x", "format_string('s%02d', id div 64) AS y")
     write_shards(assign_shards(grid, ["x", "y"], 16), ["x", "y"], str(tmp_path), rows_per_file=100)
-    for box, condition in (({"x": (2.0, 500.0)}, "x BETWEEN 2 AND 500"), ({"y": ("s40", "s41")}, "y IN ('s40', 's41')")):
+    boxes = {"x BETWEEN 2 AND 500": {"x": (2.0, 500.0)}, "y IN ('s40', 's41')": {"y": ("s40", "s41")}}
+    for condition, box in boxes.items():
         found = read_shards(spark, str(tmp_path), box)
         assert rows(found, "id") == rows(grid.where(condition), "id")
         assert found.select("shard").distinct().count() == 4
@@ -41,7 +43,9 @@ def test_a_filter_on_either_dimension_opens_a_quarter_of_the_shards(spark, tmp_p
 
 
 def test_a_cell_with_most_rows_is_cut_and_partitioning_does_not_matter(spark, unmerged_partitions):
-    skewed = spark.range(1003).selectExpr("id", "if(id % 5 = 0, id, 7) AS x", "if(id % 9 = 0, double('nan'), NULL) AS y")
+    skewed = spark.range(1003).selectExpr(
+        "id", "if(id % 5 = 0, id, 7) AS x", "if(id % 9 = 0, double('nan'), NULL) AS y"
+    )
     placed = assign_shards(skewed, ["x", "y"], 10)
     assert_even_runs(placed, 10)
     assert rows(placed.drop("y")) == rows(assign_shards(skewed.repartition(3), ["x", "y"], 10).drop("y"))

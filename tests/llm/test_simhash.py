@@ -13,7 +13,9 @@ from tests.llm import plain
 from tests.llm.samples import ODD_ROWS, prose, table_rows
 
 
-@pytest.mark.parametrize(("max_distance", "segment_count", "block_size"), [(4, 3, 4096), (4, 3, 40), (4, 2, 90), (1, 3, 99)])
+@pytest.mark.parametrize(
+    ("max_distance", "segment_count", "block_size"), [(4, 3, 4096), (4, 3, 40), (4, 2, 90), (1, 3, 99)]
+)
 def test_no_close_pair_is_missed_and_no_far_one_linked(spark, max_distance, segment_count, block_size):
     random = Random(segment_count)
 

@@ -46,7 +46,8 @@ def test_pages_become_valid_records_with_each_payload_stored_once(spark, pages,
     assert spark.read.parquet(f"{tmp_path}/archive/payloads").count() == 4
 
     names = (warc.PAGE_ID_FIELD, "WARC-Record-ID", "WARC-Refers-To", "WARC-Payload-Digest", "WARC-Date")
-    by_page = {row[0]: row[1:] for row in records.select(*(warc.field(F.col("record"), name) for name in names)).collect()}
+    fields = records.select(*(warc.field(F.col("record"), name) for name in names))
+    by_page = {row[0]: row[1:] for row in fields.collect()}
     assert by_page["3"][1:] == (by_page["10"][0], f"sha1:{sha1(LARGE.encode()).hexdigest()}", "2026-01-02T03:04:05Z")
 
     warc.write_warc_files(records, f"{tmp_path}/files", records_per_file=3)

@@ -230,8 +230,8 @@ def test_loan_setup_check(run):
 def test_surplus_and_near_duplicate_repayments(run):
     ledger = [entry(1, DUE, txn_id=1, created_at=f"{DUE} 12:00:09"), entry(1, DUE, txn_id=2), entry(1, DUE, txn_id=3)]
     ledger += [entry(1, days_after(DUE, 3), txn_id=4), entry(1, days_after(DUE, 7), txn_id=5)]
-    surplus = run("surplus_repayment_entries", "txn_id kept_txn_id copy_no seconds_after_kept", loan_transactions=ledger)
-    assert surplus == ["1 2 3 9", "3 2 2 0"]
+    columns = "txn_id kept_txn_id copy_no seconds_after_kept"
+    assert run("surplus_repayment_entries", columns, loan_transactions=ledger) == ["1 2 3 9", "3 2 2 0"]
     assert run("near_duplicate_repayments", loan_transactions=ledger) == ["4 1 2025-11-08 100.00 3 1 3"]
 
 

@@ -24,7 +24,7 @@ from lendtally.llm.simhash import near_duplicate_groups
 from lendtally.llm.spans import covered_bytes, with_kept_bytes
 from lendtally.llm.vector_search import to_fixed_point, top_inner_products
 from lendtally.llm.web_archive import archive_pages, read_archive
-from lendtally.sources.scratch import new_folder
+from lendtally.sources.scratch import new_folder, scratch_table
 
 VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
 SHARD_COUNT = 24
@@ -73,7 +73,8 @@ def hilbert_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         F.crc32(utf8("text")).alias("text_crc32"),
     )
     ties = [F.col("size"), F.col("text_crc32"), F.col("doc_id")]
-    return assign_shards(described, SHARD_DIMENSIONS, SHARD_COUNT, tie_breakers=ties).select(
+    # Sharding passes over its input several times. With the descriptions stored, the texts are read only once.
+    return assign_shards(scratch_table(described), SHARD_DIMENSIONS, SHARD_COUNT, tie_breakers=ties).select(
         "doc_id",
         "size",
         "text_crc32",

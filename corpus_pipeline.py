@@ -10,21 +10,17 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendtally.llm.bpe import encode_texts
 from lendtally.llm.decontamination import mark_contamination
 from lendtally.llm.language import keep_known_languages, learn_languages
+from lendtally.llm.passages import remove_repeated_passages
 from lendtally.llm.queries import multilingual_vocabulary, read_corpus_table, token_digests
-from lendtally.llm.repeats import MIN_BYTES, remove_repeats
 from lendtally.llm.simhash import drop_near_duplicates
 from lendtally.sources.scratch import scratch_table
 
-PASSAGE_WORDS = 50
-# Repeats are searched for from the length that so many words have at five bytes each, blanks included.
-PASSAGE_BYTES = 5 * PASSAGE_WORDS
-
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the texts that have no letter or resemble none of the languages that the documents are labelled with.
@@ -44,11 +40,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out every repeated passage of 400 bytes or over 50 words, update ``n_chars``, and drop what is left empty."""
-
-    def is_long(passage: Column) -> Column:
-        return (F.octet_length(passage) >= MIN_BYTES) | (F.regexp_count(passage, F.lit(r"\S+")) > PASSAGE_WORDS)
-
-    cut = _with_same_columns(docs, lambda rows: remove_repeats(rows, min_bytes=PASSAGE_BYTES, only=is_long))
+    cut = remove_repeated_passages(docs)
     return cut.withColumn("n_chars", F.length("text").cast("bigint")) if "n_chars" in docs.columns else cut
 
 

@@ -47,6 +47,14 @@ def run_bounds(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(is_border)
 
 
+def marked_runs(is_marked: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and ends of the runs of marked positions, such as words. No run goes on into the next row."""
+    is_border = np.ones(len(is_marked) + 1, bool)
+    is_border[1:-1] = is_marked[1:] != is_marked[:-1]
+    is_border[bounds] = True
+    return np.flatnonzero(is_border[:-1] & is_marked), np.flatnonzero(is_border[1:] & is_marked) + 1
+
+
 def portions(bounds: np.ndarray, limit: int) -> Iterator[slice]:
     """Consecutive rows that hold at most ``limit`` values together. A larger row is a portion of its own."""
     first = 0

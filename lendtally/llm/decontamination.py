@@ -99,10 +99,7 @@ class _Words:
         data, byte_bounds = arrays.flat_bytes(texts)
         folded = np.frombuffer(data.tobytes().translate(_WORD_BYTES), np.uint8)
         in_word = folded != 0
-        is_border = np.ones(len(data) + 1, bool)
-        is_border[1:-1] = in_word[1:] != in_word[:-1]
-        is_border[byte_bounds] = True
-        starts, ends = np.flatnonzero(is_border[:-1] & in_word), np.flatnonzero(is_border[1:] & in_word) + 1
+        starts, ends = arrays.marked_runs(in_word, byte_bounds)
         encoded = arrays.binary_array(folded[in_word], arrays.bounds_of(ends - starts)).dictionary_encode()
         bounds = np.searchsorted(starts, byte_bounds)
         return cls(encoded.dictionary, encoded.indices.to_numpy(), starts, ends, bounds, byte_bounds)

@@ -21,7 +21,7 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendtally.functions.skew import spread_join
@@ -40,14 +40,18 @@ WINDOWS_PER_STEP = 2**15
 # One distinct window of a shard: its hash, its first place, and whether that is its only one there.
 _LISTED_WINDOW = np.dtype([("hash", "u8"), ("doc", "V16"), ("start", "i4"), ("is_alone", "?")])
 
+Respelling = Callable[[pa.Array], pa.Array]
+
 
 def mark_repeats(
     docs: DataFrame,
     *,
     min_bytes: int = MIN_BYTES,
     shard_bytes: int = SHARD_BYTES,
+    respell: Respelling = lambda texts: texts,
     id_column: str = "doc_id",
     text_column: str = "text",
+    spans_column: str = "repeats",
 ) -> DataFrame:
     """Add ``repeats``: the longest runs of bytes that strings of ``min_bytes`` with a second occurrence cover.
 
@@ -55,6 +59,8 @@ def mark_repeats(
     runs from one text into the next. Null, empty and short texts have no repeats. Each row counts as a document,
     so a row that comes twice repeats itself; ids may be null or shared. An empty table stays empty.
     ``shard_bytes`` sets a task's memory, about a hundred times as much, and has no effect on the result.
+
+    ``respell`` turns an array of texts' bytes into the form in which they are compared; the spans count its bytes.
     """
     if min_bytes < 1:
         raise ValueError("min_bytes must be positive")
@@ -63,50 +69,34 @@ def mark_repeats(
     keyed = docs.withColumn(key, row_key(id_column, text_column))
     # With the id kept, a table of just ids and texts is shuffled once for all the joins below.
     texts = keyed.select(named(id_column), named(text_column), key)
+    fetch = partial(_fetch, texts, respell)
 
-    pieces = _deal_pieces(keyed.select(key, utf8(text_column)).toDF("doc", "text"), min_bytes, shard_bytes)
-    probes = _route_probes(_fetch(texts, pieces.where(F.col("parts") > 1)), min_bytes)
+    pieces = _deal_pieces(keyed.select(key, utf8(text_column)).toDF("doc", "text"), respell, min_bytes, shard_bytes)
+    probes = _route_probes(fetch(pieces.where(F.col("parts") > 1)), min_bytes)
     found = (
-        _fetch(texts, pieces.drop("anchor", "parts"))
+        fetch(pieces.drop("anchor", "parts"))
         .groupBy("shard")
-        .cogroup(_fetch(texts, probes).groupBy("shard"))
+        .cogroup(fetch(probes).groupBy("shard"))
         .applyInArrow(lambda own, foreign: _search_shard(own, foreign, min_bytes), "doc binary, start long, end long")
     )
 
     runs = spare_name(keyed, "runs")
     marked = keyed.join(gather_spans(found, "doc").toDF(key, runs), key, "left")
-    return marked.withColumn("repeats", F.coalesce(runs, F.array().cast(SPANS))).drop(key, runs)
+    return marked.withColumn(spans_column, F.coalesce(runs, F.array().cast(SPANS))).drop(key, runs)
 
 
 def remove_repeats(
-    docs: DataFrame,
-    *,
-    min_bytes: int = MIN_BYTES,
-    only: Callable[[Column], Column] | None = None,
-    id_column: str = "doc_id",
-    text_column: str = "text",
+    docs: DataFrame, *, min_bytes: int = MIN_BYTES, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
-    """``mark_repeats``, with the repeats cut out of the texts. A document that consisted of repeats goes.
-
-    If given, ``only`` tells from the text of a repeated run whether it is to be cut.
-    """
+    """``mark_repeats``, with the repeats cut out of the texts. A document that consisted of repeats goes."""
     marked = mark_repeats(docs, min_bytes=min_bytes, id_column=id_column, text_column=text_column)
-
-    def is_wanted(span: Column) -> Column:
-        return only(F.substring(utf8(text_column), span["start"] + 1, span["end"] - span["start"]).cast("string"))
-
-    if only:
-        marked = marked.withColumn("repeats", F.filter("repeats", is_wanted))
     return remove_spans(marked, "repeats", text_column).where((F.size("repeats") == 0) | (named(text_column) != ""))
 
 
-def _deal_pieces(texts: DataFrame, min_bytes: int, shard_bytes: int) -> DataFrame:
+def _deal_pieces(texts: DataFrame, respell: Respelling, min_bytes: int, shard_bytes: int) -> DataFrame:
     """The place of each piece that may hold a repeat, its shard, and the number of ``parts`` of its anchor."""
-    all_pieces = scratch_table(
-        texts.mapInArrow(
-            partial(_find_pieces, min_bytes=min_bytes), "doc binary, start int, size int, anchor long, sightings int"
-        )
-    )
+    find = partial(_find_pieces, respell=respell, min_bytes=min_bytes)
+    all_pieces = scratch_table(texts.mapInArrow(find, "doc binary, start int, size int, anchor long, sightings int"))
     anchors = scratch_table(
         all_pieces.groupBy("anchor")
         .agg(F.sum("sightings").alias("sightings"), F.sum("size").alias("bytes"))
@@ -124,12 +114,12 @@ def _deal_pieces(texts: DataFrame, min_bytes: int, shard_bytes: int) -> DataFram
     return pieces.withColumns({"parts": parts, "shard": shard}).drop("bytes")
 
 
-def _find_pieces(batches: Iterator[pa.RecordBatch], min_bytes: int) -> Iterator[pa.RecordBatch]:
+def _find_pieces(batches: Iterator[pa.RecordBatch], respell: Respelling, min_bytes: int) -> Iterator[pa.RecordBatch]:
     """Cut texts into pieces. ``sightings`` is 2 for a piece that holds its anchor more than once, else 1."""
     anchor_bytes = ceil(min_bytes / 4)
     choices = min_bytes - anchor_bytes + 1
     for batch in batches:
-        data, bounds = arrays.flat_bytes(batch["text"])
+        data, bounds = arrays.flat_bytes(respell(batch["text"]))
         # Windows that would reach into the next text lie between these cuts, and form pieces that are left out.
         cuts = np.union1d(bounds, bounds - min_bytes + 1)
         for first in range(0, len(data) - min_bytes + 1, WINDOWS_PER_STEP):
@@ -161,7 +151,7 @@ def _count_within(hashes: np.ndarray, anchors: np.ndarray, starts: np.ndarray, e
     return np.bincount(owners[hashes[low][arrays.ranges(firsts, counts)] == anchors[owners]], minlength=len(anchors))
 
 
-def _fetch(texts: DataFrame, places: DataFrame) -> DataFrame:
+def _fetch(texts: DataFrame, respell: Respelling, places: DataFrame) -> DataFrame:
     """Add the ``bytes`` that lie at each ``doc``, ``start`` and ``size``, once for each row that has that text."""
     fields = places.drop("doc").columns
     wanted = places.groupBy("doc").agg(F.collect_set(F.struct(*fields)).alias("places"))
@@ -170,7 +160,7 @@ def _fetch(texts: DataFrame, places: DataFrame) -> DataFrame:
         for batch in batches:
             for portion in arrays.portions(arrays.row_bounds(batch["text"]), SHARD_BYTES):
                 docs = batch[portion]
-                sources, flat = docs["text"].to_pylist(), docs["places"].flatten()
+                sources, flat = respell(docs["text"]).to_pylist(), docs["places"].flatten()
                 rows = arrays.row_of_each(arrays.row_bounds(docs["places"]))
                 starts, sizes = (flat.field(name).to_numpy().tolist() for name in ("start", "size"))
                 cut = [sources[row][at : at + size] for row, at, size in zip(rows.tolist(), starts, sizes, strict=True)]

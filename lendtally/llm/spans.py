@@ -58,18 +58,19 @@ def remove_spans(docs: DataFrame, spans_column: str, text_column: str = "text")
     return cut.withColumn(text_column, shortened).drop(rest)
 
 
-def _with_rest(docs: DataFrame, spans_column: str, text_column: str, name: str, whole_characters: bool) -> DataFrame:
-    def compute(texts: pa.Array, spans: pa.Array) -> dict:
-        rests = map(partial(_rest, whole_characters=whole_characters), texts.to_pylist(), spans.to_pylist())
-        return {name: pa.array(rests, pa.binary())}
-
-    return with_computed(docs, [utf8(text_column), named(spans_column)], compute, f"{name} binary")
-
-
-def _rest(text: bytes, spans: list[dict] | None, whole_characters: bool) -> bytes:
+def without_spans(text: bytes, spans: list[dict] | None, whole_characters: bool) -> bytes:
+    """One text outside its spans, which are in order. ``whole_characters`` keeps only valid UTF-8 of the pieces."""
     if not spans:
         return text
     starts = [0, *(span["end"] for span in spans)]
     ends = [*(span["start"] for span in spans), len(text)]
     pieces = (text[start:end] for start, end in zip(starts, ends, strict=True))
     return b"".join(piece.decode(errors="ignore").encode() if whole_characters else piece for piece in pieces)
+
+
+def _with_rest(docs: DataFrame, spans_column: str, text_column: str, name: str, whole_characters: bool) -> DataFrame:
+    def compute(texts: pa.Array, spans: pa.Array) -> dict:
+        rests = map(partial(without_spans, whole_characters=whole_characters), texts.to_pylist(), spans.to_pylist())
+        return {name: pa.array(rests, pa.binary())}
+
+    return with_computed(docs, [utf8(text_column), named(spans_column)], compute, f"{name} binary")

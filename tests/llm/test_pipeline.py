@@ -41,6 +41,12 @@ def test_a_repeat_is_cut_if_it_is_long_in_words_or_in_bytes(spark, docs_of, fold
     assert [row.text for row in cut[::2]] == ["<<", f"<{passages[1]}<", "<<"]
 
 
+def test_a_repeat_of_many_short_words_is_cut(spark, docs_of, folder):
+    passage = " ".join(map(str, range(51)))
+    docs = docs_of([f"{mark} {passage} {mark}" for mark in "<>"])
+    assert {row.text for row in corpus_pipeline.cut_repeated_passages(spark, docs, folder).collect()} == {"<<", ">>"}
+
+
 @pytest.mark.parametrize("stage", dict(corpus_pipeline.STAGES).values())
 def test_odd_rows_and_no_rows(spark, odd_docs, folder, stage):
     docs = odd_docs.withColumns({"lang": F.when(F.col("doc_id") > 4, "xx"), "n_chars": F.lit(None).cast("bigint")})

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendtally.functions.frames import broadcast_if_few
+from lendtally.functions.frames import broadcast_if_few, union_all
 from lendtally.functions.running import with_running
 from lendtally.llm.columns import named
 from lendtally.sources.scratch import materialize
@@ -58,13 +58,31 @@ def format_preferences(
     template: ChatTemplate = CHATML,
     turns_per_part: int = TURNS_PER_PART,
     id_column: str = "conv_id",
+) -> DataFrame:
+    """``format_preference_turns`` for a table per side. Each has the id, ``turn``, ``role`` and ``text``."""
+    turns = union_all(
+        table.select(named(id_column), F.lit(side).alias("side"), "turn", "role", "text")
+        for side, table in zip(SIDES, (chosen, rejected), strict=True)
+    )
+    return format_preference_turns(turns, template=template, turns_per_part=turns_per_part, id_column=id_column)
+
+
+def format_preference_turns(
+    conversations: DataFrame,
+    *,
+    template: ChatTemplate = CHATML,
+    turns_per_part: int = TURNS_PER_PART,
+    id_column: str = "conv_id",
 ) -> DataFrame:
     """Render what two conversations with the same id have in common once, and the rest of each as a completion.
 
-    Both tables have the id, ``turn``, ``role`` and ``text``; no other column is read. The result has the id,
-    ``part``, ``prompt_turns``, ``prompt``, ``chosen``, ``chosen_mask``, ``rejected`` and ``rejected_mask``. The
-    prompt is the longest run of first turns that agree in role and text. A mask lists the characters of its
-    completion that count for the loss, from ``start`` (counted from 0) up to ``end``.
+    The table has the id, ``side``, ``turn``, ``role`` and ``text``; no other column is read. Rows whose side is
+    neither ``chosen`` nor ``rejected``, null included, take no part. If the table is partitioned or bucketed by
+    the id, its pairs are formatted where they lie.
+
+    The result has the id, ``part``, ``prompt_turns``, ``prompt``, ``chosen``, ``chosen_mask``, ``rejected`` and
+    ``rejected_mask``. The prompt is the longest run of first turns that agree in role and text. A mask lists the
+    characters of its completion that count for the loss, from ``start`` (counted from 0) up to ``end``.
 
     A pair is one row, with part 0, unless a side has more than ``turns_per_part`` turns. Then it is built by many
     tasks as several parts, and each text of the pair is that of its parts in order. Nothing is cut off.
@@ -73,7 +91,7 @@ def format_preferences(
     rows count once. Turns that tie follow role and text, and a null turn number comes first. A null role is
     ``unknown``, a null text is empty, and null ids form one pair. Empty tables give no rows.
     """
-    turns = _turns(chosen, "chosen", id_column).unionByName(_turns(rejected, "rejected", id_column))
+    turns = _turns(conversations, id_column)
     sizes = turns.groupBy("pair").agg(F.greatest(*(F.count_if(F.col("side") == side) for side in SIDES)).alias("size"))
     long_pairs = materialize(sizes.where(F.col("size") > turns_per_part).select("pair"))
     is_whole = F.lit(0).alias("part")
@@ -90,14 +108,15 @@ def format_preferences(
         rest = F.slice(side, shared + 1, F.size(side))
         completions += [template.render(rest).alias(side), template.mask(rest).alias(f"{side}_mask")]
     prompt = template.render(F.slice("chosen", 1, shared))
-    return parts.select(F.col("pair.id").alias(id_column), "part", shared, prompt.alias("prompt"), *completions)
+    return parts.select(F.col("id").alias(id_column), "part", shared, prompt.alias("prompt"), *completions)
 
 
-def _turns(conversations: DataFrame, side: str, id_column: str) -> DataFrame:
-    """As a struct, even a null id is a key that joins."""
-    return conversations.select(
+def _turns(conversations: DataFrame, id_column: str) -> DataFrame:
+    """As the struct ``pair``, even a null id is a key that joins. The plain ``id`` keeps the table's partitioning."""
+    return conversations.where(F.col("side").isin(*SIDES)).select(
+        named(id_column).alias("id"),
         F.struct(named(id_column).alias("id")).alias("pair"),
-        F.lit(side).alias("side"),
+        "side",
         "turn",
         F.coalesce("role", F.lit(UNKNOWN_ROLE)).alias("role"),
         F.coalesce("text", F.lit("")).alias("text"),
@@ -112,7 +131,7 @@ def _gather(turns: DataFrame) -> DataFrame:
         return F.transform(F.sort_array(own), lambda turn: turn.dropFields("turn")).alias(side)
 
     agreements = F.array_append(F.zip_with(*SIDES, lambda one, other: one.eqNullSafe(other)), False)
-    parts = turns.groupBy("pair", "part").agg(*map(in_order, SIDES))
+    parts = turns.groupBy("id", "pair", "part").agg(*map(in_order, SIDES))
     return parts.withColumn("prompt_turns", F.array_position(agreements, False).cast("int") - 1)
 
 

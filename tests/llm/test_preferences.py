@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from lendtally.llm.preferences import ChatTemplate, format_preferences
+from lendtally.llm.preferences import ChatTemplate, format_preference_turns, format_preferences
 from tests.compare import physical_plan, rows
 
 SHORT = ChatTemplate(turn_start="<", role_end=":", turn_end=">", separator=" ", trained_roles=("a",))
@@ -61,6 +61,15 @@ def test_long_conversations_come_in_parts_that_add_up_to_the_whole(turns_of, tur
             assert [span for part in parts for span in masked(part, side)] == answers
 
 
+def test_one_table_of_both_sides_is_formatted_where_it_lies(spark):
+    sides = {"chosen": "yes", "rejected": "no", "draft": "maybe", None: "unsure"}
+    turns = [(1, side, *turn) for side, answer in sides.items() for turn in ((0, "u", "q"), (1, "a", answer))]
+    table = spark.createDataFrame(turns, "conv_id long, side string, turn long, role string, text string")
+    pairs = format_preference_turns(table.repartition(3, "conv_id"), template=SHORT)
+    assert physical_plan(pairs).count("hashpartitioning") == 1
+    assert rows(pairs, "prompt", "chosen", "rejected") == [("<u:q> ", "<a:yes> ", "<a:no> ")]
+
+
 def test_odd_rows(turns_of):
     long = "y" * 1_000_000
     chosen = [(1, 0, "u", "q"), (1, 0, "u", "q"), (2, 0, "a", long), (3, 1, None, None), (3, None, "u", "q")]

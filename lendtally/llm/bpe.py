@@ -6,28 +6,23 @@ may begin or end inside a character. A text is first split by a pattern; merges
 
 from __future__ import annotations
 
-import sys
 from base64 import b64decode
 from dataclasses import dataclass
 from functools import partial
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import regex
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Regex, Tokenizer
+from tokenizers import Tokenizer
 from tokenizers.models import BPE
-from tokenizers.normalizers import Replace
-from tokenizers.pre_tokenizers import ByteLevel, Split
+from tokenizers.pre_tokenizers import ByteLevel
 
 from lendtally.llm import arrays
 from lendtally.llm.columns import named, with_computed
-
-# The split pattern that the public byte-level vocabularies were trained with.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+from lendtally.llm.splitting import SPLIT_PATTERN, Splitter, is_continuation, splitter
 
 # The byte table: a visible Latin-1 character stands for itself, and the other bytes follow from U+0100 on.
 _VISIBLE = [byte for byte in range(256) if chr(byte).isprintable() and byte != 0x20]
@@ -43,24 +38,17 @@ PORTION_BYTES = 2**20
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """A tokenizer that encodes single pieces and knows no special tokens, and the pattern that makes the pieces."""
+    """A tokenizer that encodes single pieces and knows no special tokens, and what splits texts into pieces."""
 
     tokenizer: Tokenizer
-    pattern: str
-    disputed_characters: frozenset[str]
+    split: Splitter
 
     @classmethod
     def load(cls, path: str | Path, pattern: str = SPLIT_PATTERN) -> Vocabulary:
         """Read a ``.tiktoken`` file of ranks or a byte-level ``.json`` tokenizer. Executors don't need the file."""
         tokenizer = Tokenizer(_model_of_json(path) if Path(path).suffix == ".json" else _model_of_ranks(path))
         tokenizer.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
-        return cls(tokenizer, pattern, _disputed_characters())
-
-    def split(self, text: str) -> list[str]:
-        """The pieces of a text. ``regex`` finds them several times faster than the library, wherever the two agree."""
-        if text.isascii() or self.disputed_characters.isdisjoint(text):
-            return regex.findall(self.pattern, text)
-        return [piece for piece, _ in Split(Regex(self.pattern), "isolated").pre_tokenize_str(text)]
+        return cls(tokenizer, splitter(pattern))
 
     def token_bytes(self) -> pa.Array:
         """The bytes of each id, by the reversed byte table. Unused ids, and one past the last, give U+FFFD."""
@@ -132,54 +120,55 @@ def _model_of_json(path: str | Path) -> BPE:
     return tokenizer.model
 
 
-def _disputed_characters() -> frozenset[str]:
-    """What is a letter or a number to only one of ``regex`` and ``tokenizers``, as their Unicode versions differ."""
-    everything = np.arange(sys.maxunicode + 1, dtype="<u4").tobytes().decode("utf-32-le", errors="ignore")
-    disputed = set()
-    for others in (r"\P{L}+", r"\P{N}+"):
-        disputed |= set(regex.sub(others, "", everything)) ^ set(Replace(Regex(others), "").normalize_str(everything))
-    return frozenset(disputed)
-
-
 class _Encoder:
     """Encodes batches of texts. Most pieces are common words, so the library sees each distinct one only once."""
 
     def __init__(self, vocabulary: Vocabulary, token_sizes: np.ndarray) -> None:
         self._vocabulary, self._token_sizes = vocabulary, token_sizes
-        self._forget()
+        self._known: dict[str, bytes] = {}
+        self._known_bytes = 0
 
     def encode(self, texts: pa.Array, offsets: bool) -> dict:
-        ids = self._ids_of(pa.array(chain.from_iterable(map(self._vocabulary.split, texts.to_pylist())), pa.string()))
+        ids = self._ids_of(self._vocabulary.split(texts))
         data, text_bounds = arrays.flat_bytes(texts)
         # Tokens cover every byte once, so their sizes tell where each text begins.
         token_bounds = arrays.bounds_of(self._token_sizes[ids])
         if token_bounds[-1] != len(data):
-            raise ValueError("the split pattern must match every character")
+            raise ValueError("the vocabulary must have a token for every byte")
         by_text = np.searchsorted(token_bounds, text_bounds)
         encoded = {"token_ids": arrays.list_array(ids, by_text), "packed_ids": arrays.binary_array(ids, 4 * by_text)}
 
         if offsets:
-            # How many characters begin before each byte. Only continuation bytes have the form 10xxxxxx.
-            begun = np.cumulative_sum(data & 0xC0 != 0x80, dtype=np.int32, include_initial=True)
+            # How many characters begin before each byte.
+            begun = np.cumulative_sum(~is_continuation(data), dtype=np.int32, include_initial=True)
             origins = np.repeat(begun[text_bounds[:-1]], np.diff(by_text))
             encoded["token_starts"] = arrays.list_array(begun[1:][token_bounds[:-1]] - 1 - origins, by_text)
             encoded["token_ends"] = arrays.list_array(begun[token_bounds[1:]] - origins, by_text)
         return encoded
 
     def _ids_of(self, pieces: pa.Array) -> np.ndarray:
-        if self._pieces.nbytes > REMEMBERED_BYTES:
-            self._forget()
-        known = len(self._pieces)
-        numbered = pa.concat_arrays([self._pieces, pieces]).dictionary_encode()
-        fresh = numbered.dictionary[known:]
-        ids = np.array(self._vocabulary.tokenizer.encode(fresh.to_pylist(), is_pretokenized=True).ids, "<i4")
-        ends = np.searchsorted(arrays.bounds_of(self._token_sizes[ids]), arrays.row_bounds(fresh)[1:])
-        self._pieces, self._bounds = numbered.dictionary, np.append(self._bounds, len(self._ids) + ends)
-        self._ids = np.append(self._ids, ids)
-        return arrays.gather_rows(self._ids, self._bounds, numbered.indices.to_numpy()[known:])[0]
-
-    def _forget(self) -> None:
-        self._pieces, self._ids, self._bounds = pa.array([], pa.string()), np.empty(0, "<i4"), arrays.bounds_of([])
+        if self._known_bytes > REMEMBERED_BYTES:
+            self._known, self._known_bytes = {}, 0
+        numbered = pieces.dictionary_encode()
+        remembered = pa.array(list(map(self._known.get, _as_list(numbered.dictionary))), pa.binary())
+        is_fresh = remembered.is_null()
+        packed = pc.replace_with_mask(remembered, is_fresh, self._learn(numbered.dictionary.filter(is_fresh)))
+        return arrays.flat_bytes(packed.take(numbered.indices))[0].view("<i4")
+
+    def _learn(self, pieces: pa.Array) -> pa.Array:
+        """Let the library encode these pieces, and remember and return the packed ids of each."""
+        spelled, bounds = _as_list(pieces), arrays.row_bounds(pieces)
+        (encoding,) = self._vocabulary.tokenizer.encode_batch_fast([spelled], is_pretokenized=True)
+        ids = np.array(encoding.ids, "<i4")
+        packed = arrays.binary_array(ids, 4 * np.searchsorted(arrays.bounds_of(self._token_sizes[ids]), bounds))
+        self._known.update(zip(spelled, _as_list(packed), strict=True))
+        self._known_bytes += pieces.nbytes
+        return packed
+
+
+def _as_list(strings: pa.Array) -> list:
+    """Like ``to_pylist``, but without an Arrow scalar for each value, which costs more than a short string does."""
+    return strings.to_numpy(zero_copy_only=False).tolist()
 
 
 def _decode(token_bytes: pa.Array, id_lists: pa.Array) -> dict:

@@ -4,11 +4,11 @@ import os
 import struct
 import subprocess
 import sys
-from functools import partial
 from hashlib import sha256
 from pathlib import Path
 from random import Random
 
+import pyarrow as pa
 import pytest
 from pyspark import cloudpickle
 from tokenizers import Tokenizer
@@ -80,7 +80,7 @@ def test_odd_rows_survive_the_round_trip(spark, odd_docs, vocabulary):
 
 
 def test_an_executor_needs_neither_this_package_nor_the_vocabulary_file(vocabulary, tmp_path):
-    task = cloudpickle.dumps(partial(vocabulary.split, "it's 12"))
+    task = cloudpickle.dumps(lambda: vocabulary.split(pa.array(["it's 12"])).to_pylist())
     script = "import pickle, sys; print(pickle.load(sys.stdin.buffer)(), 'lendtally' in sys.modules)"
     printed = subprocess.check_output([sys.executable, "-c", script], input=task, cwd=tmp_path)
     assert printed.strip() == b"""['it', "'s", ' 12'] False"""

@@ -34,6 +34,9 @@ from lendtally.sources.scratch import scratch_table
 
 MIN_BYTES = 400
 SHARD_BYTES = 2**19
+# With fewer full shards than this for each task, a few tasks would do all the work. Shards then shrink, up to a point.
+SHARDS_PER_TASK = 2
+MIN_SHARD_BYTES = 2**16
 # Windows are anchored this many at a time, which stays within the processor's cache and bounds a piece's length.
 WINDOWS_PER_STEP = 2**15
 
@@ -58,7 +61,7 @@ def mark_repeats(
     Every occurrence is marked, the first too. The other may lie in the same text and may overlap; no string
     runs from one text into the next. Null, empty and short texts have no repeats. Each row counts as a document,
     so a row that comes twice repeats itself; ids may be null or shared. An empty table stays empty.
-    ``shard_bytes`` sets a task's memory, about a hundred times as much, and has no effect on the result.
+    ``shard_bytes`` bounds a task's memory, about a hundred times as much, and has no effect on the result.
 
     ``respell`` turns an array of texts' bytes into the form in which they are compared; the spans count its bytes.
     """
@@ -104,7 +107,8 @@ def _deal_pieces(texts: DataFrame, respell: Respelling, min_bytes: int, shard_by
         .select("anchor", "bytes")
     )
     all_bytes = anchors.agg(F.sum("bytes")).first()[0] or 0
-    shards = max(ceil(all_bytes / shard_bytes), shuffle_width(texts.sparkSession))
+    shards = max(ceil(all_bytes / shard_bytes), SHARDS_PER_TASK * shuffle_width(texts.sparkSession))
+    shard_bytes = min(shard_bytes, max(ceil(all_bytes / shards), MIN_SHARD_BYTES))
 
     pieces = spread_join(all_pieces.drop("sightings"), anchors, ["anchor"], by="doc")
     parts = F.ceil(F.col("bytes") / shard_bytes)
@@ -207,11 +211,13 @@ def _search_shard(pieces: pa.Table, probes: pa.Table, min_bytes: int) -> pa.Tabl
     is_window = weights > 0
     is_repeated = np.repeat(np.add.reduceat(weights, group_starts) > 1, np.diff(group_starts, append=len(order)))
     within = shard.spans_in_docs(np.sort(order[is_window & is_repeated]), min_bytes)
+    if not len(probes):
+        return within
 
-    is_here = partial(occurs, shard.data.tobytes(), order[is_window])
-    met = probes.filter(pa.array(map(is_here, probes["bytes"].to_pylist()), pa.bool_()))
-    starts = met["start"].to_numpy().astype(np.int64)
-    return pa.concat_tables([within, pa.table({"doc": met["doc"], "start": starts, "end": starts + min_bytes})])
+    asking, is_here = _Shard(probes, min_bytes), partial(occurs, shard.data.tobytes(), order[is_window])
+    sought = asking.data.tobytes()
+    is_met = [is_here(sought[start : start + min_bytes]) for start in asking.windows.tolist()]
+    return pa.concat_tables([within, asking.spans_in_docs(asking.windows[is_met], min_bytes)])
 
 
 def _route_probes(split_pieces: DataFrame, min_bytes: int) -> DataFrame:
@@ -219,12 +225,17 @@ def _route_probes(split_pieces: DataFrame, min_bytes: int) -> DataFrame:
 
     Each shard lists its distinct windows of the anchor and deals the list out by hash, into as many buckets as
     the anchor has parts. A bucket is thus no larger than a part, however many documents share the anchor.
+    Consecutive windows that go to the same shard travel as one probe, which holds their common bytes once.
     """
     lists = split_pieces.groupBy("anchor", "shard").applyInArrow(
         lambda pieces: _list_windows(pieces, min_bytes), "anchor long, bucket long, shard long, windows binary"
     )
-    probes = lists.groupBy("anchor", "bucket").applyInArrow(_pair_shards, "shard long, doc binary, start int")
-    return probes.withColumn("size", F.lit(min_bytes))
+    windows = lists.groupBy("anchor", "bucket").applyInArrow(_pair_shards, "shard long, doc binary, start int")
+    # Partitioned by document alone, the probes need no further shuffle to fetch their bytes.
+    runs = gather_spans(windows.repartition("doc").withColumn("end", F.col("start") + 1), "doc", "shard")
+    place = {"start": F.col("start"), "size": F.col("end") - F.col("start") + min_bytes - 1}
+    probes = runs.select("doc", "shard", F.inline("spans"))
+    return probes.select("doc", "shard", *(column.cast("int").alias(name) for name, column in place.items()))
 
 
 def _list_windows(pieces: pa.Table, min_bytes: int) -> pa.Table:
@@ -255,12 +266,14 @@ def _list_windows(pieces: pa.Table, min_bytes: int) -> pa.Table:
 
 
 def _pair_shards(lists: pa.Table) -> pa.Table:
+    lists = lists.sort_by("shard")
     data, bounds = arrays.flat_bytes(lists["windows"].combine_chunks())
     listed = data.view(_LISTED_WINDOW)
     shards = np.repeat(lists["shard"].to_numpy(), np.diff(bounds) // _LISTED_WINDOW.itemsize)
-    by_hash = np.argsort(listed["hash"])
+    by_hash = np.argsort(listed["hash"], stable=True)
     groups = arrays.run_bounds(listed["hash"][by_hash])
-    # Each holder of a hash asks the next one in a ring, so no shard gets more probes than it has windows.
+    # Each holder of a hash asks the next one in a ring, so no shard is asked for more windows than it has.
+    # All rings go in the order of the shards, which makes neighbouring windows ask the same one.
     following = np.roll(by_hash, -1)
     following[groups[1:] - 1] = by_hash[groups[:-1]]
     asks = listed["is_alone"][by_hash] & (following != by_hash)

@@ -29,13 +29,13 @@ def span_lists(rows: np.ndarray, starts: np.ndarray, ends: np.ndarray, row_count
     return list_array(spans, np.searchsorted(rows, np.arange(row_count + 1)))
 
 
-def gather_spans(spans: DataFrame, key: str) -> DataFrame:
-    """From rows of ``start`` and ``end``, one row per ``key`` with its merged ``spans``, as ``merge_spans`` does it."""
+def gather_spans(spans: DataFrame, *keys: str) -> DataFrame:
+    """From rows of ``start`` and ``end``, one row per key with its merged ``spans``, as ``merge_spans`` does it."""
     distinct = F.collect_set(F.struct("start", "end"))
-    edges = spans.groupBy(key).agg(*(F.sort_array(distinct[edge]).alias(f"{edge}s") for edge in ("start", "end")))
+    edges = spans.groupBy(*keys).agg(*(F.sort_array(distinct[edge]).alias(f"{edge}s") for edge in ("start", "end")))
     starts = F.filter("starts", lambda start, n: F.coalesce(start > F.get("ends", n - 1), F.lit(True)))
     ends = F.filter("ends", lambda end, n: F.coalesce(F.get("starts", n + 1) > end, F.lit(True)))
-    return edges.select(key, F.arrays_zip(starts, ends).cast(SPANS).alias("spans"))
+    return edges.select(*keys, F.arrays_zip(starts, ends).cast(SPANS).alias("spans"))
 
 
 def covered_bytes(spans: Column) -> Column:

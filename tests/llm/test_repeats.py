@@ -45,6 +45,14 @@ def test_a_shared_passage_is_split_over_shards_and_needs_their_merge(docs_of, mo
     assert spans_of(mark_repeats(docs_of(texts), min_bytes=60, shard_bytes=2500)) != plain.repeats(texts, 60)
 
 
+def test_consecutive_windows_travel_between_shards_as_one_probe(docs_of, monkeypatch):
+    texts, route, routed = shared_passage_texts() * 2, repeats._route_probes, []
+    monkeypatch.setattr(repeats, "_route_probes", lambda *arguments: routed.append(route(*arguments)) or routed[0])
+    assert spans_of(mark_repeats(docs_of(texts), min_bytes=60, shard_bytes=2500)) == plain.repeats(texts, 60)
+    windows_per_probe = [size - 59 for (size,) in rows(routed[0], "size")]
+    assert sum(windows_per_probe) > 5 * len(windows_per_probe) > 0
+
+
 def test_odd_rows(odd_docs):
     marked = mark_repeats(odd_docs)
     expected = dict(zip(ODD_ROWS, plain.repeats([text for _, text in ODD_ROWS], 400), strict=True))

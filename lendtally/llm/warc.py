@@ -6,18 +6,20 @@ payload: the WARC fields and, in a record of an HTTP message, the HTTP fields.
 
 from __future__ import annotations
 
-import gzip
 import io
 import re
 from collections.abc import Iterator, Mapping
 from datetime import datetime
+from itertools import groupby, pairwise
+from operator import itemgetter
 from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendtally.llm.columns import PORTION_SIZE
+from lendtally.llm import arrays
+from lendtally.llm.columns import PORTION_SIZE, prefer_small_batches
 
 LINE_END = "\r\n"
 RECORD_END = b"\r\n\r\n"
@@ -83,26 +85,27 @@ def write_warc_files(records: DataFrame, folder: str, records_per_file: int = RE
 
 
 def read_warc_files(spark: SparkSession, path: str) -> DataFrame:
-    """The ``file``, ``number``, ``header`` and ``payload`` of every record in plain or gzipped WARC files.
+    """The ``file``, ``number``, ``header`` and ``payload`` of every record in plain or ``.gz`` WARC files.
 
-    A task holds one file as it is stored and unpacks it record by record. A damaged file fails the job.
+    Files may be of any size, as a task holds only a few megabytes or one record. A damaged file fails the job.
     """
+    prefer_small_batches(spark)
+    is_gzipped = F.col("_metadata.file_name").endswith(".gz")
 
-    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting, size = [], 0
-        for batch in batches:
-            for file, content in zip(batch["path"].to_pylist(), batch["content"], strict=True):
-                for number, (header, payload) in enumerate(_split_records(_unpacked(content.as_buffer()), file)):
-                    waiting.append({"file": file, "number": number, "header": header, "payload": payload})
-                    size += len(header) + len(payload)
-                    if size >= PORTION_SIZE:
-                        yield pa.RecordBatch.from_pylist(waiting)
-                        waiting, size = [], 0
-        if waiting:
-            yield pa.RecordBatch.from_pylist(waiting)
+    def stretches(files: Column, separator: bytes) -> DataFrame:
+        """The text source passes any bytes through. With their separators, its rows are the file again."""
+        rows = spark.read.text(path, lineSep=separator.decode()).where(files)
+        return rows.select(
+            F.col("_metadata.file_path").alias("file"),
+            F.concat(F.col("value").cast("binary"), F.lit(separator)).alias("bytes"),
+            F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"),
+        )
 
-    files = spark.read.format("binaryFile").load(path).select("path", "content")
-    return files.mapInArrow(parse, "file string, number long, header binary, payload binary")
+    # A payload may quote a record, so only the lengths from a file's start tell where the next one begins. One task
+    # reads a gzipped file anyway. Spark splits a plain one, exactly only at a single byte, and it is put together.
+    plain = stretches(~is_gzipped, b"\n").repartition("file").sortWithinPartitions("file", "place")
+    in_order = stretches(is_gzipped, RECORD_END).union(plain).drop("place")
+    return in_order.mapInArrow(_parse_files, "file string, number long, header binary, payload binary")
 
 
 def _lines(first: str, fields: Mapping[str, Column]) -> Column:
@@ -111,9 +114,42 @@ def _lines(first: str, fields: Mapping[str, Column]) -> Column:
     return F.concat(F.concat_ws(LINE_END, F.lit(first), *lines), F.lit(2 * LINE_END))
 
 
-def _unpacked(content: pa.Buffer) -> BinaryIO:
-    stream = io.BufferedReader(pa.BufferReader(content))
-    return gzip.open(stream) if stream.peek(2).startswith(b"\x1f\x8b") else stream
+def _parse_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    waiting, size = [], 0
+    for file, chunks in groupby(_chunks_by_file(batches), itemgetter(0)):
+        stream = io.BufferedReader(_ChunkStream(map(itemgetter(1), chunks)))
+        for number, (header, payload) in enumerate(_split_records(stream, file)):
+            waiting.append({"file": file, "number": number, "header": header, "payload": payload})
+            size += len(header) + len(payload)
+            if size >= PORTION_SIZE:
+                yield pa.RecordBatch.from_pylist(waiting)
+                waiting, size = [], 0
+    if waiting:
+        yield pa.RecordBatch.from_pylist(waiting)
+
+
+def _chunks_by_file(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
+    """For each batch and each file in it, the file's name and the bytes of its rows."""
+    for batch in batches:
+        data, bounds = arrays.flat_bytes(batch["bytes"])
+        for first, last in pairwise(arrays.run_bounds(batch["file"].dictionary_encode().indices.to_numpy())):
+            yield batch["file"][first].as_py(), data[bounds[first] : bounds[last]].tobytes()
+
+
+class _ChunkStream(io.RawIOBase):
+    """Reads chunks, none of them empty, as one file."""
+
+    def __init__(self, chunks: Iterator[bytes]) -> None:
+        self._chunks, self._rest = chunks, memoryview(b"")
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        chunk = self._rest or memoryview(next(self._chunks, b""))
+        size = min(len(buffer), len(chunk))
+        buffer[:size], self._rest = chunk[:size], chunk[size:]
+        return size
 
 
 def _split_records(stream: BinaryIO, file: str) -> Iterator[tuple[bytes, bytes]]:

@@ -5,11 +5,13 @@ from __future__ import annotations
 import gzip
 from datetime import datetime
 from hashlib import sha1
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
 from lendtally.llm import warc
+from lendtally.llm.columns import ARROW_BATCH_SETTING
 from lendtally.llm.queries import ARCHIVED_PAGES_SQL, archived_pages
 from lendtally.llm.web_archive import archive_pages, archive_warc_files, read_archive
 from tests.compare import assert_matches_sql, rows
@@ -40,6 +42,17 @@ def pages(spark):
     return spark.createDataFrame(PAGES, "page_id long, url string, html string").withColumns(extra).coalesce(2)
 
 
+@pytest.fixture
+def tiny_limits(spark):
+    """A few kilobytes are then more than a split, more than a batch, and too much to load as one value."""
+    settings = ("spark.sql.files.maxPartitionBytes", ARROW_BATCH_SETTING, "spark.sql.sources.binaryFile.maxLength")
+    for setting in settings:
+        spark.conf.set(setting, 1500)
+    yield
+    for setting in settings:
+        spark.conf.unset(setting)
+
+
 def test_pages_become_valid_records_with_each_payload_stored_once(spark, pages, tmp_path):
     archive_pages(pages, f"{tmp_path}/archive", FETCHED_AT)
     records = read_archive(spark, f"{tmp_path}/archive")
@@ -76,6 +89,16 @@ def test_foreign_files_are_rebuilt_byte_for_byte(spark, tmp_path):
     assert gzip.decompress(next(tmp_path.glob("again/part-*")).read_bytes()) == b"".join(originals * 2)
 
 
+def test_files_of_any_size_are_read_as_streams(spark, tiny_limits, tmp_path):
+    random, parts = Random(1), [b"\r", b"\n", b"\r\n", b"\xff\x00", b"\xef\xbb\xbf", NESTED.encode()]
+    payloads = [b"".join(random.choices(parts, k=random.randint(0, 300))) for _ in range(30)]
+    content = b"".join(record("resource", "text/plain", payload) for payload in payloads)
+    for name, stored in {"a.warc": content, "b.warc": content, "c.gz": gzip.compress(content), "d.warc": b""}.items():
+        (tmp_path / name).write_bytes(stored)
+    found = rows(warc.read_warc_files(spark, str(tmp_path)), "file", "number", "payload")
+    assert [row[1:] for row in found] == list(enumerate(payloads)) * 3
+
+
 def test_damage_fails_the_job(spark, pages, tmp_path):
     archive_pages(pages, f"{tmp_path}/good", FETCHED_AT)
     payloads = spark.read.parquet(f"{tmp_path}/good/payloads")

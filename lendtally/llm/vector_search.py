@@ -6,6 +6,7 @@ inner product. Exact vectors are then read in the order of their lower bounds, u
 k-th best distance.
 
 Queries are dealt into blocks too. Each meets each block of vectors in some task, so neither side is broadcast.
+A block is sent once for each of the other side, so blocks are as large as memory and the number of tasks allow.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from __future__ import annotations
 import io
 from collections.abc import Callable, Iterator
 from functools import partial
-from math import ceil
+from math import ceil, sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -21,14 +22,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendtally.llm.arrays import row_bounds
-from lendtally.llm.columns import named
+from lendtally.llm.columns import named, prefer_small_batches
 from lendtally.session import shuffle_width
 from lendtally.sources.scratch import materialize
 
 CELLS = 16
-BLOCK_VALUES = 2**19
-QUERY_BLOCK_VALUES = 2**16
-_BOUNDS_PER_STEP = 2**19
+BLOCK_VALUES = 2**21
+# In a smaller block the k-th best score is too low to rule out most of the vectors.
+MIN_BLOCK_VALUES = 2**18
+_BOUNDS_PER_STEP = 2**21
+# Pairs of blocks go to tasks by their hash. With this many tasks for each, two seldom share one.
+_TASKS_PER_PAIR = 4
 # Bounds are computed in floating point. Cells are widened by this share per dimension, to allow for its rounding.
 _ROUNDING = 2.0**-50
 
@@ -49,7 +53,7 @@ def top_inner_products(
     k: int,
     *,
     block_values: int = BLOCK_VALUES,
-    query_block_values: int = QUERY_BLOCK_VALUES,
+    query_block_values: int = BLOCK_VALUES,
     id_column: str = "vec_id",
     vector_column: str = "embedding",
 ) -> DataFrame:
@@ -63,6 +67,7 @@ def top_inner_products(
     """
     if k < 1:
         raise ValueError("k must be positive")
+    prefer_small_batches(vectors.sparkSession)
     files, file_count = _blocks(vectors, id_column, vector_column, block_values, approximate)
     batches, batch_count = _blocks(queries, id_column, vector_column, query_block_values, lambda _: {})
 
@@ -70,7 +75,8 @@ def top_inner_products(
         return F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(count - 1)))
 
     # The work lies in the search, not in the bytes, so the number of tasks is not left to adaptive execution.
-    width, pair = shuffle_width(vectors.sparkSession), ["file_no", "batch_no"]
+    width = min(shuffle_width(vectors.sparkSession), _TASKS_PER_PAIR * file_count * batch_count)
+    pair = ["file_no", "batch_no"]
     files = files.toDF("file_no", "file").withColumn("batch_no", to_each(batch_count)).repartition(width, *pair)
     batches = batches.toDF("batch_no", "batch").withColumn("file_no", to_each(file_count)).repartition(width, *pair)
     finalists = files.join(batches, pair).mapInArrow(partial(_search_files, k=k), "query_id long, id long, score long")
@@ -148,7 +154,9 @@ def _blocks(
         named(id_column).cast("bigint").alias("id"), named(vector_column).cast("array<bigint>").alias("vector")
     ).where(F.col("id").isNotNull() & F.forall("vector", F.isnotnull))
     count, width = usable.agg(F.count("*"), F.max(F.size("vector"))).first()
-    block_count = max(1, ceil(count / max(1, block_values // max(width or 0, CELLS))))
+    all_values = count * max(width or 0, CELLS)
+    for_all_tasks = min(sqrt(shuffle_width(rows.sparkSession)), all_values / MIN_BLOCK_VALUES)
+    block_count = ceil(max(1, min(count, all_values / block_values), for_all_tasks))
 
     def pack(block: pa.Table) -> pa.Table:
         block = block.sort_by("id")

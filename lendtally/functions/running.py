@@ -73,8 +73,11 @@ def with_running(
 
 
 def with_row_numbers(rows: DataFrame, order: Sequence[str], name: str, first: int = 1) -> DataFrame:
-    """Number all rows from ``first`` along ``order``, with one shuffle. Rows that tie get numbers of their own."""
-    in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    """Number all rows from ``first`` along ``order``, with one shuffle. Rows that tie get numbers of their own.
+
+    With no ``order``, the rows are numbered as they lie and are not shuffled.
+    """
+    in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order) if order else rows
     stored = materialize(in_order.withColumn(name, F.monotonically_increasing_id()))
     sliced = stored.withColumn("_slice", F.shiftright(name, ROW_BITS))
     before = F.coalesce(F.sum("count").over(_earlier_slices([])), F.lit(0))

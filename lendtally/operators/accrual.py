@@ -66,7 +66,7 @@ def upsert_accruals(accruals: DataFrame, fresh: DataFrame) -> DataFrame:
     in_reach = Period(first, last).contains("accrual_month")
     stored = accruals.where(in_reach)
     updated = fresh.join(stored.select(*ACCRUAL_KEY, "accrual_id"), ACCRUAL_KEY, "left")
-    numbered = fill_missing_ids(materialize(updated), "accrual_id", ACCRUAL_KEY, highest_id(accruals, "accrual_id"))
+    numbered = fill_missing_ids(materialize(updated), "accrual_id", after=highest_id(accruals, "accrual_id"))
     return (
         accruals.where(~in_reach)
         .unionByName(stored.join(fresh, ACCRUAL_KEY, "left_anti"))

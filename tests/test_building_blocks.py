@@ -112,3 +112,10 @@ def test_spans_are_matched_where_they_overlap(spark):
 
     matched = match_spans(spans("(0, 10), (10, 20), (30, 40)"), spans("(5, 10), (10, 35), (40, 50)"), ["key"])
     assert rows(matched, "left.start", "right.start", "overlap") == [(0, 5, 5), (10, 10, 10), (30, 10, 5)]
+
+
+def test_ids_in_no_order_are_consecutive_and_leave_rows_where_they_lie(spark):
+    uneven = spark.range(0, 100, numPartitions=7).where("id % 3 = 0 AND id NOT BETWEEN 20 AND 50")
+    numbered = assign_ids(uneven.withColumn("before", F.spark_partition_id()), "number", [], after=10)
+    assert rows(numbered, "number") == [(11 + n,) for n in range(uneven.count())]
+    assert all(before == now for before, now in numbered.select("before", F.spark_partition_id()).collect())

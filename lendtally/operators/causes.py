@@ -11,14 +11,16 @@
   NOT_ACCRUED, KEYING_ERROR, ROUND_ESTIMATE, UNEXPLAINED
 
 A cause is worked out on daily totals and comes with a *lead*: the loan, type, days and perhaps amount of the
-entries that show it. The ledger is joined once, at the end, to turn the leads into entries. Searches cover the
-whole history. They read timelines, which the calendar bounds, so findings are never paired with all candidates.
+entries that show it. The ledger is joined at the end to turn the leads into entries; only a lead to another loan
+names its entry itself. Searches cover the whole history. They read timelines, which the calendar bounds, or running
+counts, so findings are never paired with all candidates.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from decimal import Decimal
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -35,7 +37,7 @@ from lendtally.operators import matching, rules
 from lendtally.operators.findings import FINDING_KEY
 from lendtally.operators.rules import FINDING_COLUMNS, STANDARD, Thresholds
 from lendtally.period import Period
-from lendtally.schema import MONEY, RATE
+from lendtally.schema import ID, MONEY, RATE
 from lendtally.sources.scratch import materialize
 
 # A payment this many days ahead of a due date is taken to be meant for it.
@@ -44,6 +46,9 @@ ROUNDING_LIMIT = Decimal("1.00")
 # Rates are repriced in quarters of a percentage point.
 RATE_STEP = Decimal("0.0025")
 
+# What a payment on another loan must have in common with a finding to explain it.
+_WANTED = ["wanted_from", "wanted_type", "amount"]
+
 
 def explain_findings(book: Book, period: Period, thresholds: Thresholds = STANDARD) -> DataFrame:
     """Audit the period and give every finding one ``cause``, in one row per entry that shows it.
@@ -65,12 +70,13 @@ def explain_findings(book: Book, period: Period, thresholds: Thresholds = STANDA
     at = ["evidence_loan_id", "evidence_type", "evidence_date"]
     entries = book.ledger.select("loan_id", "txn_type", "txn_date", "txn_id", "amount")
     entries = entries.toDF(*at, "evidence_txn_id", "evidence_amount")
-    has_evidence = F.col("evidence_date").isNotNull()
-    shown = spread_join(entries, leads.where(has_evidence), at, by="evidence_txn_id").where(
+    needs_entries = F.col("evidence_date").isNotNull() & F.col("evidence_txn_id").isNull()
+    shown = spread_join(entries, leads.where(needs_entries).drop("evidence_txn_id"), at, by="evidence_txn_id").where(
         F.col("only_amount").isNull() | (F.col("only_amount") == F.col("evidence_amount"))
     )
-    unshown = leads.where(~has_evidence).select(*FINDING_COLUMNS, "cause")
-    return shown.unionByName(unshown, allowMissingColumns=True).select(
+    named = leads.where(F.col("evidence_txn_id").isNotNull()).withColumnRenamed("only_amount", "evidence_amount")
+    unshown = leads.where(F.col("evidence_date").isNull()).select(*FINDING_COLUMNS, "cause")
+    return union_all([shown, named, unshown], fill_missing=True).select(
         *FINDING_COLUMNS, "cause", "evidence_txn_id", *at, "evidence_amount"
     )
 
@@ -82,6 +88,7 @@ def _lead(
     amount: Column | None = None,
     loan: str = "loan_id",
     days: Column | None = None,
+    txn_id: Column | None = None,
 ) -> Column:
     return F.struct(
         F.lit(cause).alias("cause"),
@@ -89,6 +96,7 @@ def _lead(
         F.lit(txn_type).cast("string").alias("evidence_type"),
         (F.array(F.lit(day)) if days is None else days).cast("array<date>").alias("evidence_dates"),
         F.lit(amount).cast(MONEY).alias("only_amount"),
+        F.lit(txn_id).cast(ID).alias("evidence_txn_id"),
     )
 
 
@@ -239,20 +247,28 @@ def _movements(book: Book) -> DataFrame:
     """The distinct payments of the whole ledger, each with the day of the obligation that it ``settles``.
 
     That is the nearest instalment or disbursement of its own loan for exactly its amount, if there is one and no
-    other payment is nearer to it.
+    other payment is nearer to it. Within a day, the company that owes the money comes first. An obligation takes
+    one entry, so of a payment's equal ``entries`` only ``settling`` are used up.
     """
     key = ["loan_id", "txn_type", "amount"]
-    paying = book.ledger.where(F.col("amount") > 0)
-    payments = paying.groupBy(*key, "txn_date").agg(F.min("from_company_id").alias("payer"))
+    paying = book.ledger.where(F.col("amount") > 0).withColumnRenamed("from_company_id", "payer")
+    payments = paying.groupBy(*key, "txn_date", "payer").agg(F.count("*").alias("entries"))
     disbursements = matching.entries_of(paying, "DISBURSEMENT")
     obligations = book.schedule.select("loan_id", F.lit("REPAYMENT"), instalment_amount(), "due_date").union(
         disbursements.select("loan_id", F.lit("PASS_THROUGH"), "amount", "txn_date")
     )
-    owed = obligations.toDF(*key, "day").groupBy(*key).agg(F.collect_set("day").alias("owed_on"))
-    claims = payments.join(owed, key, "left").withColumn("claim", _nearest_day(F.col("owed_on"), "txn_date"))
-    distance = F.abs(F.datediff("txn_date", "claim"))
-    rival_claim = F.lag("claim").over(Window.partitionBy(*key).orderBy("claim", distance, "txn_date"))
-    return claims.select(*payments.columns, F.nullif("claim", rival_claim).alias("settles"))
+    daily = obligations.toDF(*key, "day").groupBy(*key, "day").count()
+    owed = daily.groupBy(*key).agg(F.map_from_entries(in_date_order("day", "count")).alias("owed_on"))
+    is_repayment = F.col("txn_type") == "REPAYMENT"
+    debtor = F.when(is_repayment, F.col("intermediary_company_id")).otherwise(F.col("borrower_company_id"))
+    owed = owed.join(book.loans, "loan_id", "left").select(*owed.columns, debtor.alias("debtor"))
+    claims = payments.join(owed, key, "left").withColumn("claim", _nearest_day(F.map_keys("owed_on"), "txn_date"))
+    precedence = [F.abs(F.datediff("txn_date", "claim")), "txn_date", F.col("payer") != F.col("debtor"), "payer"]
+    ahead = F.sum("entries").over(Window.partitionBy(*key, "claim").orderBy(*precedence)) - F.col("entries")
+    still_owed = F.greatest(F.try_element_at("owed_on", F.col("claim")) - ahead, F.lit(0))
+    return claims.withColumn("settling", F.least("entries", still_owed)).select(
+        *payments.columns, "settling", F.when(F.col("settling") > 0, F.col("claim")).alias("settles")
+    )
 
 
 def _nearest_day(days: Column, to: str) -> Column:
@@ -288,37 +304,109 @@ def _search_for_money(missing: DataFrame, book: Book) -> DataFrame:
         .withColumn("lead", F.coalesce("certain", found, "likely"))
         .drop("own", "certain", "likely")
     )
-    elsewhere = _search_other_loans(searched.where(F.col("lead").isNull()), movements)
+    sought = searched.where(F.col("lead").isNull()).select(*_WANTED, *FINDING_KEY, "start_date", "business_date")
+    elsewhere = _search_other_loans(sought, _stray_entries(_unclaimed(movements, searched), sought, book.ledger))
     return searched.join(elsewhere, FINDING_KEY, "left").withColumn("lead", F.coalesce("lead", "found", "fallback"))
 
 
-def _search_other_loans(sought: DataFrame, movements: DataFrame) -> DataFrame:
-    """Give findings the stray payments of the right payer, type and amount that lie on other loans.
+def _unclaimed(movements: DataFrame, searched: DataFrame) -> DataFrame:
+    """The payments with more entries than are ``taken`` by the obligations and the findings of their own loan."""
+    payment = ["loan_id", "txn_type", "amount", "txn_date"]
+    cited = (
+        searched.withColumns({"txn_type": F.col("lead.evidence_type"), "txn_date": F.explode("lead.evidence_dates")})
+        .groupBy(*payment)
+        .agg(F.collect_set("business_date").alias("explains"))
+    )
+    also_explained = F.coalesce(F.array_size(F.array_except("explains", F.array("settles"))), F.lit(0))
+    return (
+        movements.join(cited, payment, "left")
+        .withColumn("taken", F.col("settling") + also_explained)
+        .where(F.col("entries") > F.col("taken"))
+    )
 
-    A finding turns to the nearest day with such payments since its loan began. The findings and the loans of a day
-    are then numbered and paired one to one, the nearest finding first, so that no payment explains two findings.
-    """
-    key, number = ["wanted_from", "wanted_type", "amount"], {"number": F.lit(1)}
-    strays = (
-        movements.where(F.col("settles").isNull())
-        .withColumnsRenamed({"payer": "wanted_from", "txn_type": "wanted_type"})
-        .join(sought, [*key, "loan_id"], "left_anti")
-        .withColumnRenamed("loan_id", "found_on")
+
+def _stray_entries(unclaimed: DataFrame, sought: DataFrame, ledger: DataFrame) -> DataFrame:
+    """The spare entries that findings of other loans want. Of equal ones, their own loan keeps the lowest ids."""
+    alike, common = [*_WANTED, "loan_id", "txn_date"], ["txn_type", "amount", "loan_id", "txn_date"]
+    spare = unclaimed.select("payer", *common, "taken").toDF(*alike, "taken")
+    spare = spare.join(sought, [*_WANTED, "loan_id"], "left_anti")
+    spare = spread_join(spare, sought.select(*_WANTED).distinct(), _WANTED, "left_semi", by="loan_id")
+    entries = ledger.select("from_company_id", *common, "txn_id").toDF(*alike, "txn_id")
+    entries = materialize(spread_join(entries, spare, alike, by="txn_id"))
+    return materialize(
+        with_running(entries, alike, ["txn_id"], sums={"number": F.lit(1)})
+        .where(F.col("number") > F.col("taken"))
+        .select(*_WANTED, F.col("loan_id").alias("found_on"), "txn_date", "txn_id")
     )
-    strays = materialize(spread_join(strays, sought.select(*key).distinct(), key, "left_semi", by="found_on"))
-    days = strays.groupBy(*key).agg(F.collect_set("txn_date").alias("days"))
+
+
+def _search_other_loans(sought: DataFrame, strays: DataFrame) -> DataFrame:
+    """Give findings the stray payments of the right payer, type and amount made on other loans since theirs began.
+
+    They are paired one to one, so that no payment explains two findings. A finding first tries the nearest day with
+    such payments. Those left over look forward from a week before their date, then back, and at last forward from
+    the start of their loan. After that, no payment is left that any of them could have.
+    """
+    day, start = F.col("business_date"), F.col("start_date")
+    searches = [
+        _pair_on_nearest_day,
+        partial(_pair_in_date_order, origin=F.greatest(start, F.date_sub(day, EARLY_DAYS)), direction=1),
+        partial(_pair_in_date_order, origin=day, direction=-1),
+        partial(_pair_in_date_order, origin=start, direction=1),
+    ]
+    shown_by = F.col("wanted_type"), F.col("txn_date"), F.col("amount")
+    lead = _lead("BOOKED_ON_WRONG_LOAN", *shown_by, loan="found_on", txn_id=F.col("txn_id"))
+    pairs = []
+    for search in searches:
+        if pairs:
+            strays = strays.join(pairs[-1], "txn_id", "left_anti")
+            sought = materialize(_with_candidates(sought.join(pairs[-1], FINDING_KEY, "left_anti"), strays))
+            if sought.isEmpty():
+                break
+        pairs.append(materialize(search(sought, strays).select(*FINDING_KEY, "txn_id", lead.alias("found"))))
+    return union_all(pairs).drop("txn_id")
+
+
+def _with_candidates(sought: DataFrame, strays: DataFrame) -> DataFrame:
+    """The findings that at least one of the payments could explain."""
+    latest = strays.groupBy(*_WANTED).agg(F.max("txn_date").alias("latest"))
+    hopeful = spread_join(sought, latest, _WANTED, by="loan_id").where(F.col("latest") >= F.col("start_date"))
+    return hopeful.drop("latest")
+
+
+def _pair_on_nearest_day(sought: DataFrame, strays: DataFrame) -> DataFrame:
+    """Send each finding to its nearest day with payments, and deal out that day's, the nearest finding first."""
+    days = strays.groupBy(*_WANTED).agg(F.collect_set("txn_date").alias("days"))
     seekers = (
-        spread_join(sought, days, key, by="loan_id")
+        spread_join(sought, days, _WANTED, by="loan_id")
         .withColumn("txn_date", _nearest_day(F.filter("days", lambda day: day >= F.col("start_date")), "business_date"))
         .where(F.col("txn_date").isNotNull())
-        .select(*key, "txn_date", F.abs(F.datediff("txn_date", "business_date")).alias("distance"), *FINDING_KEY)
+        .select(*_WANTED, "txn_date", F.abs(F.datediff("txn_date", "business_date")).alias("distance"), *FINDING_KEY)
+    )
+    day, number = [*_WANTED, "txn_date"], {"number": F.lit(1)}
+    return with_running(seekers, day, ["distance", *FINDING_KEY], sums=number).join(
+        with_running(strays, day, ["found_on", "txn_id"], sums=number), [*day, "number"]
+    )
+
+
+def _pair_in_date_order(sought: DataFrame, strays: DataFrame, origin: Column, direction: int) -> DataFrame:
+    """Walk the calendar forward (1) or back (-1), giving each payment to the finding that began to wait last.
+
+    A finding waits from its ``origin`` on. Findings and payments nest like brackets, so partners are neighbours
+    among the rows of one depth. A depth has at most two rows a day, however many findings want the same.
+    """
+    is_payment, order = F.col("is_payment"), ["place", "is_payment", "tie", "finding"]
+    finding = F.struct(*FINDING_KEY, "start_date").alias("finding")
+    waiting = sought.select(*_WANTED, origin.alias("txn_date"), (-F.col("loan_id")).alias("tie"), finding)
+    events = union_all([waiting, strays.withColumn("tie", F.col("txn_id"))], fill_missing=True).withColumns(
+        {"place": F.unix_date("txn_date") * direction, "is_payment": F.col("txn_id").isNotNull()}
     )
-    day = [*key, "txn_date"]
-    lead = _lead("BOOKED_ON_WRONG_LOAN", F.col("wanted_type"), F.col("txn_date"), F.col("amount"), "found_on")
+    same_depth = Window.partitionBy(*_WANTED, F.col("depth") + is_payment.cast("int")).orderBy("place", "is_payment")
     return (
-        with_running(seekers, day, ["distance", *FINDING_KEY], sums=number)
-        .join(with_running(strays, day, ["found_on"], sums=number), [*day, "number"])
-        .select(*FINDING_KEY, lead.alias("found"))
+        with_running(events, _WANTED, order, sums={"depth": F.when(is_payment, -1).otherwise(1)})
+        .withColumn("finding", F.lag("finding").over(same_depth))
+        .where(is_payment & (F.col("txn_date") >= F.col("finding.start_date")))
+        .select(*strays.columns, "finding.*")
     )
 
 

@@ -11,7 +11,7 @@ from lendtally.defaults import AUDIT_PERIOD, CLOCK
 from lendtally.operators.arrears import shortfall_triage
 from lendtally.operators.causes import explain_findings
 from lendtally.operators.rules import FINDING_COLUMNS, audit_book
-from tests.builders import accrual, days_after, entry, instalment, loan
+from tests.builders import BORROWER, accrual, days_after, entry, instalment, loan
 from tests.compare import rows
 
 DUE = "2025-11-05"
@@ -116,6 +116,45 @@ def test_no_search_has_a_time_limit_and_payments_may_be_split_or_combined(book_o
     assert found["R003"][7] == ("PENALTY_POSTED_LATE", True)
 
 
+def test_misbooked_payments_are_found_on_all_days_until_none_is_left(book_of):
+    delays = {1: 70, 2: 71, 3: 300, 4: -90, 6: 1, 7: -60}
+    amounts = dict.fromkeys(range(1, 6), 555) | dict.fromkeys(range(6, 9), 666)
+    book = book_of(
+        loans=[loan(loan_id, start_date="2025-01-01") for loan_id in range(1, 8)] + [loan(8)],
+        loan_schedule=[instalment(loan_id, DUE, amounts[loan_id]) for loan_id in range(1, 8)]
+        + [instalment(8, days_after(DUE, -1), 666)],
+        loan_transactions=[
+            evidence(loan_id, days_after(DUE, delay), amount=amounts[loan_id], booked_on=loan_id + 20)
+            for loan_id, delay in delays.items()
+        ],
+    )
+    unpaid = dict.fromkeys((5, 8), ("NOT_PAID", False))
+    assert explained(book)["R002"] == dict.fromkeys(delays, ("BOOKED_ON_WRONG_LOAN", True)) | unpaid
+
+
+def test_equal_entries_on_one_loan_each_explain_one_finding_unless_that_loan_needs_them(book_of):
+    december, amounts = "2025-12-05", {1: 200, 2: 200, 3: 200, 4: 300, 5: 400, 6: 500, 24: 300, 25: 400, 26: 500}
+    book = book_of(
+        loans=[loan(loan_id, 700) for loan_id in (*range(1, 10), 24, 26, 27)]
+        + [loan(25, intermediary_company_id=BORROWER)],
+        loan_schedule=[instalment(loan_id, DUE, amount) for loan_id, amount in amounts.items()]
+        + [instalment(26, december, 500)],
+        loan_transactions=[
+            *(evidence(loan_id, DUE, amount=200, booked_on=21) for loan_id in (1, 2)),
+            entry(24, DUE, amount=300, txn_id=-100),
+            evidence(4, DUE, amount=300, booked_on=24),
+            entry(25, DUE, amount=400, from_company_id=BORROWER),
+            evidence(5, DUE, amount=400, booked_on=25),
+            *(entry(26, december, amount=500) for _ in range(2)),
+            *(entry(loan_id, DUE, "DISBURSEMENT", 700) for loan_id in (7, 8, 9, 27, 27)),
+            *(entry(27, DUE, "PASS_THROUGH", 700) for _ in range(2)),
+            *(evidence(loan_id, days_after(DUE, loan_id), "PASS_THROUGH", 700, booked_on=21) for loan_id in (7, 8)),
+        ],
+    )
+    misbooked = explain_findings(book, AUDIT_PERIOD).where("cause = 'BOOKED_ON_WRONG_LOAN'")
+    assert rows(misbooked, "loan_id", "evidence_txn_id") == [(1, -2), (2, -1), (4, -4), (5, -5), (7, -7), (8, -8)]
+
+
 @pytest.mark.parametrize("folder", ["medium_dir", "odd_dir"])
 def test_nothing_is_called_unpaid_that_the_loan_has_caught_up_on(request, spark, folder):
     book = read_book(spark, request.getfixturevalue(folder))

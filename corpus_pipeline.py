@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from lendtally.llm.bpe import encode_texts
 from lendtally.llm.decontamination import mark_contamination
-from lendtally.llm.language import keep_known_languages, learn_languages
+from lendtally.llm.language import drop_language_outliers
 from lendtally.llm.passages import remove_repeated_passages
 from lendtally.llm.queries import multilingual_vocabulary, read_corpus_table, token_digests
 from lendtally.llm.simhash import drop_near_duplicates
@@ -23,14 +23,11 @@ from lendtally.sources.scratch import scratch_table
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the texts that have no letter or resemble none of the languages that the documents are labelled with.
+    """Drop the texts that have no letter or resemble none of the languages, as learned from the other documents.
 
-    If no document has a label, there is nothing to compare with, and only texts without a letter go.
+    Where those have too few labelled examples to compare with, only texts without a letter go.
     """
-    filters = learn_languages(docs)
-    if not filters.languages:
-        return docs.where(F.col("text").rlike(r"\p{L}"))
-    return _with_same_columns(docs, lambda rows: keep_known_languages(rows, filters))
+    return drop_language_outliers(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

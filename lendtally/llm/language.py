@@ -15,12 +15,13 @@ from math import ceil
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendtally.functions.frames import constant
 from lendtally.llm import arrays
-from lendtally.llm.columns import PORTION_SIZE, named, prefer_small_batches, utf8, with_computed
+from lendtally.llm.columns import PORTION_SIZE, named, prefer_small_batches, spare_name, utf8, with_computed
+from lendtally.session import run_together
 from lendtally.sources.scratch import materialize
 
 UNDETERMINED = "und"
@@ -34,6 +35,10 @@ MAX_FILTER_BYTES = 2**26
 MAX_LANGUAGES = 1024
 # Below this score a text resembles none of the learned languages.
 MIN_SCORE = 0.25
+FOLDS = 4
+# The share of a language's n-grams that occur more than once estimates what a new text of it would score. Below
+# this, its examples are too few for a low score to count against a text.
+MIN_COVERAGE = 0.5
 
 _NGRAMS_PER_STEP = 2**16
 _COUNTS_PER_FLUSH = 2**20
@@ -81,32 +86,8 @@ def learn_languages(
     """
     if min(orders) != 2:
         raise ValueError("the lowest order must be 2, so that exactly the texts with a letter have n-grams")
-    prefer_small_batches(examples.sparkSession)
-    labelled = examples.select(named(label_column).cast("string").alias("language"), utf8(text_column).alias("text"))
-    counts = materialize(
-        labelled.dropna()
-        .mapInArrow(partial(_count_ngrams, orders=orders), "language string, ngram long, count long")
-        .groupBy("language", "ngram")
-        .agg(F.sum("count").alias("count"))
-    )
-    sizes = counts.groupBy("language").agg(F.sum("count").alias("total"), F.count("*").alias("ngrams"))
-    sizes = sizes.orderBy(F.desc("total"), "language").limit(MAX_LANGUAGES + 1).collect()
-    if len(sizes) > MAX_LANGUAGES:
-        raise ValueError(f"{label_column} holds more than {MAX_LANGUAGES} values, so they are not languages")
-
-    languages, octets = [size["language"] for size in sizes], max(1, ceil(len(sizes) / 8))
-    wanted_cells = CELLS_PER_NGRAM * max((size["ngrams"] for size in sizes), default=1)
-    cell_count = min(wanted_cells, max_filter_bytes // octets)
-    number = F.array_position(constant(languages, "array<string>"), F.col("language")).cast("int") - 1
-    rate = F.col("count") / F.get(constant([size["total"] for size in sizes], "array<bigint>"), number)
-    held = (
-        counts.select(number.alias("language"), "ngram", rate.alias("rate"))
-        .withColumn("highest", F.max("rate").over(Window.partitionBy("ngram")))
-        .where(F.col("rate") * FOREIGN_RATIO >= F.col("highest"))
-    )
-    masks = _fill_filters(held.select("language", "ngram"), octets, cell_count)
-    fill = np.concatenate([np.bincount(row, minlength=256) @ _BITS_OF_BYTE for row in masks]) / cell_count
-    return LanguageFilters(tuple(languages), tuple(orders), masks, fill[: len(languages)] ** HASH_FUNCTIONS)
+    counts = _ngram_counts(examples, named(label_column).cast("string"), text_column, orders)
+    return _filters_of(counts, orders, max_filter_bytes, label_column)
 
 
 def identify_languages(docs: DataFrame, filters: LanguageFilters, *, text_column: str = "text") -> DataFrame:
@@ -136,6 +117,81 @@ def keep_known_languages(
     return identified.where((F.col("lang_pred") != UNDETERMINED) & (F.col("lang_score") >= min_score))
 
 
+def drop_language_outliers(
+    docs: DataFrame,
+    *,
+    min_score: float = MIN_SCORE,
+    max_filter_bytes: int = MAX_FILTER_BYTES,
+    label_column: str = "lang",
+    text_column: str = "text",
+) -> DataFrame:
+    """Drop the texts that have no letter or score below ``min_score`` in every language of the other documents.
+
+    A text would vouch for itself in filters that it helped to fill. So labelled texts are dealt into folds, equal
+    ones together, and judged by all the other folds; unlabelled ones are judged by all. A text with a letter stays
+    if those hold too little of its language, or without a label of any, to tell. ``max_filter_bytes`` is per fold.
+    """
+    label = named(label_column).cast("string")
+    fold = F.when(label.isNotNull(), F.pmod(F.xxhash64(utf8(text_column)), F.lit(FOLDS))).otherwise(FOLDS)
+    counts = _ngram_counts(docs, F.concat(fold.cast("string"), F.lit(":"), label), text_column, ORDERS)
+
+    def learn_without(own: int) -> tuple[LanguageFilters, list[str]]:
+        tag, count = F.split("language", ":", 2), F.col("count")
+        others = counts.where(tag[0] != str(own)).withColumn("language", tag[1])
+        others = materialize(others.groupBy("language", "ngram").agg(F.sum(count).alias("count")))
+        filters = _filters_of(others, ORDERS, max_filter_bytes, label_column)
+        coverage = others.groupBy("language").agg((1 - F.count_if(count == 1) / F.sum(count)).alias("coverage"))
+        return filters, [row["language"] for row in coverage.where(F.col("coverage") >= MIN_COVERAGE).collect()]
+
+    judges = run_together(docs.sparkSession, learn_without, range(FOLDS + 1))
+    stays = spare_name(docs, "stays")
+
+    def decide(texts: pa.Array, folds: pa.Array, labels: pa.Array) -> dict:
+        verdicts = np.zeros(len(texts), bool)
+        for own in folds.unique().to_pylist():
+            (filters, well_known), rows = judges[own], np.flatnonzero(folds.to_numpy() == own)
+            shares, totals = filters.shares(texts.take(rows))
+            can_tell = [bool(well_known) if name is None else name in well_known for name in labels.take(rows).tolist()]
+            verdicts[rows] = (totals > 0) & ~((shares.max(axis=1, initial=0) < min_score) & can_tell)
+        return {stays: verdicts}
+
+    judged = with_computed(docs, [utf8(text_column), fold, label], decide, f"{stays} boolean")
+    return judged.where(F.col(stays)).drop(stays)
+
+
+def _ngram_counts(examples: DataFrame, label: Column, text_column: str, orders: Sequence[int]) -> DataFrame:
+    """How often each n-gram occurs in the texts of each label."""
+    prefer_small_batches(examples.sparkSession)
+    return materialize(
+        examples.select(label.alias("language"), utf8(text_column).alias("text"))
+        .dropna()
+        .mapInArrow(partial(_count_ngrams, orders=orders), "language string, ngram long, count long")
+        .groupBy("language", "ngram")
+        .agg(F.sum("count").alias("count"))
+    )
+
+
+def _filters_of(counts: DataFrame, orders: Sequence[int], max_filter_bytes: int, label_column: str) -> LanguageFilters:
+    sizes = counts.groupBy("language").agg(F.sum("count").alias("total"), F.count("*").alias("ngrams"))
+    sizes = sizes.orderBy(F.desc("total"), "language").limit(MAX_LANGUAGES + 1).collect()
+    if len(sizes) > MAX_LANGUAGES:
+        raise ValueError(f"{label_column} holds more than {MAX_LANGUAGES} values, so they are not languages")
+
+    languages, octets = [size["language"] for size in sizes], max(1, ceil(len(sizes) / 8))
+    wanted_cells = CELLS_PER_NGRAM * max((size["ngrams"] for size in sizes), default=1)
+    cell_count = min(wanted_cells, max_filter_bytes // octets)
+    number = F.array_position(constant(languages, "array<string>"), F.col("language")).cast("int") - 1
+    rate = F.col("count") / F.get(constant([size["total"] for size in sizes], "array<bigint>"), number)
+    held = (
+        counts.select(number.alias("language"), "ngram", rate.alias("rate"))
+        .withColumn("highest", F.max("rate").over(Window.partitionBy("ngram")))
+        .where(F.col("rate") * FOREIGN_RATIO >= F.col("highest"))
+    )
+    masks = _fill_filters(held.select("language", "ngram"), octets, cell_count)
+    fill = np.concatenate([np.bincount(row, minlength=256) @ _BITS_OF_BYTE for row in masks]) / cell_count
+    return LanguageFilters(tuple(languages), tuple(orders), masks, fill[: len(languages)] ** HASH_FUNCTIONS)
+
+
 def _letters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Lower-case code points, with one 0 before, between and after each text's words, and the text of each."""
     padded = [f" {text.decode(errors='replace')} " for text in texts.to_pylist()]

@@ -60,3 +60,17 @@ def test_odd_rows_and_no_rows(spark, odd_docs, folder, stage):
 def test_without_any_label_only_texts_without_a_letter_go(spark, docs_of, folder):
     docs = docs_of(["é", "12", None]).withColumn("lang", F.lit(None).cast("string"))
     assert [row.text for row in corpus_pipeline.filter_languages(spark, docs, folder).collect()] == ["é"]
+
+
+def test_a_labelled_text_does_not_vouch_for_itself(spark, folder):
+    # The languages and the gibberish are made up for the test.
+    alphabets = {"aa": "abcdef", "bb": "ghijkl", "cc": "mnopqr", "d:d": "stuvwx"}
+    clean = [(prose(seed, 200, letters), lang) for lang, letters in alphabets.items() for seed in range(8)]
+    ideographs = "".join(map(chr, range(0x4E00, 0x5600)))
+    rare = [(prose(1, 200, "абвгде"), "ee"), *((prose(seed, 20, ideographs), "ff") for seed in range(4))]
+    wanted = [*clean, *rare, (prose(9, 200, "abcdef"), None)]
+    gibberish = [*[(prose(1, 200, "αβγδεζ"), "aa")] * 3, (prose(2, 200, "אבגדהו"), None)]
+    docs = [(doc_id, *doc) for doc_id, doc in enumerate(wanted + gibberish)]
+    docs = spark.createDataFrame(docs, "doc_id long, text string, lang string")
+    kept = corpus_pipeline.filter_languages(spark, docs, folder).collect()
+    assert sorted(row.doc_id for row in kept) == list(range(len(wanted)))

@@ -51,6 +51,13 @@ def test_running_totals_equal_a_plain_window(skewed, keys):
     assert largest_share(running) < 0.2
 
 
+def test_running_totals_leave_no_empty_partitions_when_slices_are_merged(spark, skewed):
+    spark.conf.set("spark.sql.adaptive.enabled", "true")
+    running = with_running(skewed, ["key"], ["id"], sums={"total": F.col("value")})
+    sizes = running.rdd.glom().map(len).collect()
+    assert sum(sizes) == ROWS and min(sizes) > 0
+
+
 def test_running_totals_collect_nothing_and_have_one_plan_for_any_number_of_partitions(spark, skewed, monkeypatch):
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     monkeypatch.setattr(type(skewed), "collect", None)

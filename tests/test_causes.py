@@ -9,7 +9,7 @@ import pytest
 from lendtally import read_book
 from lendtally.defaults import AUDIT_PERIOD, CLOCK
 from lendtally.operators.arrears import shortfall_triage
-from lendtally.operators.causes import explain_findings
+from lendtally.operators.causes import _movements, explain_findings
 from lendtally.operators.rules import FINDING_COLUMNS, audit_book
 from tests.builders import BORROWER, accrual, days_after, entry, instalment, loan
 from tests.compare import rows
@@ -209,3 +209,26 @@ def test_causes_of_the_other_rules(book_of):
     assert found["R004"] == {4: ("PAID_TWICE", True), 5: ("ENTERED_TWICE", True)}
     causes = ["ACTUAL_365_DAY_COUNT", "ON_ORIGINAL_PRINCIPAL", "KEYING_ERROR", "UNEXPLAINED", "RATE_CHANGED"]
     assert found["R005"] == {loan_id: (cause, False) for loan_id, cause in enumerate(causes, 6)}
+
+
+def test_only_payments_that_could_explain_a_finding_are_matched_to_obligations(book_of, monkeypatch):
+    matched = set()
+
+    def recording(*arguments):
+        movements = _movements(*arguments)
+        matched.update(rows(movements, "loan_id", "amount"))
+        return movements
+
+    monkeypatch.setattr("lendtally.operators.causes._movements", recording)
+    book = book_of(
+        loans=[loan(1), loan(2), loan(3), loan(4)],
+        loan_schedule=[instalment(1, DUE, 555), instalment(3, DUE, 555), instalment(4, DUE, 70)],
+        loan_transactions=[
+            evidence(1, days_after(DUE, 40), amount=555, booked_on=2),
+            entry(2, DUE, amount=31),
+            entry(3, DUE, amount=555),
+            entry(4, DUE, amount=70),
+        ],
+    )
+    assert explained(book)["R002"] == {1: ("BOOKED_ON_WRONG_LOAN", True)}
+    assert matched == {(2, 555), (3, 555)}

@@ -98,6 +98,25 @@ def slide(values: np.ndarray, width: int, combine: Callable[[np.ndarray, np.ndar
     return values
 
 
+def slide_each(
+    values: np.ndarray, starts: np.ndarray, widths: np.ndarray, combine: Callable[[np.ndarray, np.ndarray], np.ndarray]
+) -> np.ndarray:
+    """What ``slide`` gives at each of the ``starts``, which has a width of its own."""
+    most = int(widths.max(initial=1))
+    least = int(widths.min(initial=most))
+    if least == most:
+        return slide(values, most, combine).take(starts)
+    results, covered = values.take(starts), 1
+    while covered < most:
+        if least <= 2 * covered:
+            is_due = (covered < widths) & (widths <= 2 * covered)
+            lefts = starts[is_due]
+            results[is_due] = combine(values.take(lefts), values.take(lefts + widths[is_due] - covered))
+        values = combine(values[:-covered], values[covered:])
+        covered *= 2
+    return results
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """Mix unsigned 64-bit numbers so that each bit of the result depends on many of the input."""
     mixed = values * _SPREAD
@@ -107,4 +126,14 @@ def scramble(values: np.ndarray) -> np.ndarray:
 
 def window_hashes(symbols: np.ndarray, width: int) -> np.ndarray:
     """A 64-bit hash of every ``width`` consecutive symbols."""
-    return scramble(slide(symbols.astype(np.uint64), width, lambda left, right: scramble(left + _SPREAD) + right))
+    return scramble(slide(symbols.astype(np.uint64), width, _join_hashes))
+
+
+def stretch_hashes(symbols: np.ndarray, starts: np.ndarray, widths: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of the symbols from each of the ``starts``, which has a width of its own."""
+    hashes = slide_each(symbols.astype(np.uint64), starts, widths, _join_hashes)
+    return scramble(_join_hashes(hashes, widths.astype(np.uint64)))
+
+
+def _join_hashes(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return scramble(left + _SPREAD) + right

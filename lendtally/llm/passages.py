@@ -7,8 +7,6 @@ filled up: equal words still give equal bytes, and enough words are then certain
 
 from __future__ import annotations
 
-import string
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -18,12 +16,12 @@ from lendtally.llm import arrays
 from lendtally.llm.columns import named, spare_name, utf8, with_computed
 from lendtally.llm.repeats import MIN_BYTES, SHARD_BYTES, mark_repeats
 from lendtally.llm.spans import without_spans
+from lendtally.llm.windows import IS_IN_WORD
 
 MIN_WORDS = 51
 FILLED_WORD_BYTES = 4
 # A byte that UTF-8 never uses, so it matches nothing in a text and goes when the rest is decoded.
 _FILLER = b"\xff"
-_IS_IN_WORD = np.array([chr(byte) not in string.whitespace for byte in range(256)])
 
 
 def remove_repeated_passages(
@@ -76,6 +74,6 @@ def remove_repeated_passages(
 def fill_words(texts: pa.Array) -> pa.Array:
     """The same byte strings, with filler behind each word until it has ``FILLED_WORD_BYTES``."""
     data, bounds = arrays.flat_bytes(texts)
-    starts, ends = arrays.marked_runs(_IS_IN_WORD[data], bounds)
+    starts, ends = arrays.marked_runs(IS_IN_WORD[data], bounds)
     gaps = np.repeat(ends, np.maximum(FILLED_WORD_BYTES - (ends - starts), 0))
     return arrays.binary_array(np.insert(data, gaps, ord(_FILLER)), bounds + np.searchsorted(gaps, bounds, "right"))

@@ -17,6 +17,7 @@ from lendtally.llm.bpe import Vocabulary, encode_texts
 from lendtally.llm.columns import utf8
 from lendtally.llm.decontamination import mark_contamination
 from lendtally.llm.language import identify_languages, learn_languages
+from lendtally.llm.passages import MIN_WORDS
 from lendtally.llm.quality import learn_quality, score_quality
 from lendtally.llm.repeats import mark_repeats
 from lendtally.llm.sharding import assign_shards
@@ -118,13 +119,17 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What is left of every document once all strings of 400 bytes that the corpus holds twice are taken out."""
-    return with_kept_bytes(mark_repeats(_texts(spark, data_dir)), "repeats").select(
+    """What is left of every document once all strings of 400 bytes that the corpus holds twice are taken out.
+
+    ``n_passage_bytes`` counts those bytes together with the shorter repeats of over 50 words, which stay in the text.
+    """
+    return with_kept_bytes(mark_repeats(_texts(spark, data_dir), min_words=MIN_WORDS), "repeats").select(
         "doc_id",
         F.length(utf8("text")).cast("bigint").alias("n_bytes"),
         covered_bytes(F.col("repeats")).alias("n_removed"),
         F.size("repeats").cast("bigint").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
+        covered_bytes(F.col("passages")).alias("n_passage_bytes"),
     )
 
 

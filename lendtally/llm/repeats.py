@@ -10,12 +10,15 @@ would cost the square of the corpus, so the shards are made such that equal wind
 4. An anchor with too much text for one shard is split over several, which are then merged: a window that is
    alone in its shard is looked up, by binary search, in the suffix array of a shard that has the same hash.
 
+Windows that end early, after a number of words, are searched in the same suffix arrays. They then give the anchors
+for both kinds, as equal windows of full length begin with equal short ones.
+
 Hashes only tell where to look. What counts as repeated is always decided by comparing bytes.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 from math import ceil
 
@@ -29,6 +32,7 @@ from lendtally.llm import arrays
 from lendtally.llm.columns import named, prefer_small_batches, row_key, spare_name, utf8
 from lendtally.llm.spans import SPANS, gather_spans, merge_spans, remove_spans
 from lendtally.llm.suffix_array import common_prefixes, occurs, suffix_array
+from lendtally.llm.windows import WindowLength
 from lendtally.session import shuffle_width
 from lendtally.sources.scratch import scratch_table
 
@@ -50,11 +54,13 @@ def mark_repeats(
     docs: DataFrame,
     *,
     min_bytes: int = MIN_BYTES,
+    min_words: int | None = None,
     shard_bytes: int = SHARD_BYTES,
     respell: Respelling = lambda texts: texts,
     id_column: str = "doc_id",
     text_column: str = "text",
     spans_column: str = "repeats",
+    passages_column: str = "passages",
 ) -> DataFrame:
     """Add ``repeats``: the longest runs of bytes that strings of ``min_bytes`` with a second occurrence cover.
 
@@ -63,10 +69,17 @@ def mark_repeats(
     so a row that comes twice repeats itself; ids may be null or shared. An empty table stays empty.
     ``shard_bytes`` bounds a task's memory, about a hundred times as much, and has no effect on the result.
 
+    ``min_words`` also adds ``passages``: those runs, joined with the shorter repeated strings that reach from any
+    byte to the first byte of their ``min_words``-th word. Words lie between ASCII white space.
+
     ``respell`` turns an array of texts' bytes into the form in which they are compared; the spans count its bytes.
     """
-    if min_bytes < 1:
-        raise ValueError("min_bytes must be positive")
+    outputs = {spans_column: WindowLength(min_bytes)}
+    if min_words is not None:
+        if passages_column == spans_column:
+            raise ValueError("passages_column and spans_column must differ")
+        outputs[passages_column] = WindowLength(min_bytes, min_words)
+    lengths = list(outputs.values())
     prefer_small_batches(docs.sparkSession)
     key = spare_name(docs, "doc")
     keyed = docs.withColumn(key, row_key(id_column, text_column))
@@ -74,18 +87,23 @@ def mark_repeats(
     texts = keyed.select(named(id_column), named(text_column), key)
     fetch = partial(_fetch, texts, respell)
 
-    pieces = _deal_pieces(keyed.select(key, utf8(text_column)).toDF("doc", "text"), respell, min_bytes, shard_bytes)
-    probes = _route_probes(fetch(pieces.where(F.col("parts") > 1)), min_bytes)
+    pieces = _deal_pieces(keyed.select(key, utf8(text_column)).toDF("doc", "text"), respell, lengths[-1], shard_bytes)
+    probes = _route_probes(fetch(pieces.where(F.col("parts") > 1)), lengths)
     found = (
         fetch(pieces.drop("anchor", "parts"))
         .groupBy("shard")
         .cogroup(fetch(probes).groupBy("shard"))
-        .applyInArrow(lambda own, foreign: _search_shard(own, foreign, min_bytes), "doc binary, start long, end long")
+        .applyInArrow(
+            lambda own, foreign: _search_shard(own, foreign, lengths), "doc binary, start long, end long, kind long"
+        )
     )
+    by_kind = F.map_from_entries(F.collect_list(F.struct("kind", "spans")))
+    gathered = gather_spans(found, "doc", "kind").groupBy("doc").agg(by_kind)
 
     runs = spare_name(keyed, "runs")
-    marked = keyed.join(gather_spans(found, "doc").toDF(key, runs), key, "left")
-    return marked.withColumn(spans_column, F.coalesce(runs, F.array().cast(SPANS))).drop(key, runs)
+    marked = keyed.join(gathered.toDF(key, runs), key, "left")
+    spans = {name: F.coalesce(F.col(runs)[kind], F.array().cast(SPANS)) for kind, name in enumerate(outputs)}
+    return marked.withColumns(spans).drop(key, runs)
 
 
 def remove_repeats(
@@ -96,9 +114,9 @@ def remove_repeats(
     return remove_spans(marked, "repeats", text_column).where((F.size("repeats") == 0) | (named(text_column) != ""))
 
 
-def _deal_pieces(texts: DataFrame, respell: Respelling, min_bytes: int, shard_bytes: int) -> DataFrame:
+def _deal_pieces(texts: DataFrame, respell: Respelling, length: WindowLength, shard_bytes: int) -> DataFrame:
     """The place of each piece that may hold a repeat, its shard, and the number of ``parts`` of its anchor."""
-    find = partial(_find_pieces, respell=respell, min_bytes=min_bytes)
+    find = partial(_find_pieces, respell=respell, length=length)
     all_pieces = scratch_table(texts.mapInArrow(find, "doc binary, start int, size int, anchor long, sightings int"))
     anchors = scratch_table(
         all_pieces.groupBy("anchor")
@@ -118,23 +136,34 @@ def _deal_pieces(texts: DataFrame, respell: Respelling, min_bytes: int, shard_by
     return pieces.withColumns({"parts": parts, "shard": shard}).drop("bytes")
 
 
-def _find_pieces(batches: Iterator[pa.RecordBatch], respell: Respelling, min_bytes: int) -> Iterator[pa.RecordBatch]:
-    """Cut texts into pieces. ``sightings`` is 2 for a piece that holds its anchor more than once, else 1."""
-    anchor_bytes = ceil(min_bytes / 4)
-    choices = min_bytes - anchor_bytes + 1
+def _find_pieces(
+    batches: Iterator[pa.RecordBatch], respell: Respelling, length: WindowLength
+) -> Iterator[pa.RecordBatch]:
+    """Cut texts into pieces. ``sightings`` is 2 for a piece that holds its anchor more than once, else 1.
+
+    ``size`` leaves room for a last window of full length, even where the text ends before that.
+    """
+    min_bytes = length.min_bytes
+    # Even a window of one-letter words must have many anchors to choose from, or its pieces would be tiny.
+    anchor_bytes = ceil(min(min_bytes / 4, length.least_size * 2 / 3))
     for batch in batches:
         data, bounds = arrays.flat_bytes(respell(batch["text"]))
-        # Windows that would reach into the next text lie between these cuts, and form pieces that are left out.
-        cuts = np.union1d(bounds, bounds - min_bytes + 1)
-        for first in range(0, len(data) - min_bytes + 1, WINDOWS_PER_STEP):
-            hashes = arrays.window_hashes(data[first : first + WINDOWS_PER_STEP + min_bytes - 1], anchor_bytes)
-            anchors = arrays.slide(hashes, choices, np.minimum)
-            own_cuts = cuts[slice(*np.searchsorted(cuts, [first, first + len(anchors)]))] - first
-            borders = np.union1d(arrays.run_bounds(anchors), own_cuts)
+        for first in range(0, len(data) - length.least_size + 1, WINDOWS_PER_STEP):
+            step = data[first : first + WINDOWS_PER_STEP + min_bytes - 1]
+            sizes = length.sizes(step)[:WINDOWS_PER_STEP]
+            places = np.arange(len(sizes), dtype=np.int32)
+            ends = places + sizes
+            count = np.count_nonzero(ends <= len(step))
+            hashes = arrays.window_hashes(step, anchor_bytes)
+            anchors = arrays.slide_each(hashes, places[:count], sizes[:count] - (anchor_bytes - 1), np.minimum)
+            text_ends = bounds[slice(*np.searchsorted(bounds, [first, first + len(step)]))] - first
+            # Windows that would reach into the next text lie between these cuts, and form pieces that are left out.
+            cuts = np.concatenate((np.searchsorted(ends, text_ends, "right"), text_ends))
+            borders = np.union1d(arrays.run_bounds(anchors), np.minimum(cuts, count))
             rows = arrays.rows_at(bounds, first + borders[:-1])
-            fits = first + borders[:-1] + min_bytes <= bounds[rows + 1]
+            fits = first + ends[borders[:-1]] <= bounds[rows + 1]
             rows, starts, windows = rows[fits], borders[:-1][fits], np.diff(borders)[fits]
-            sightings = _count_within(hashes, anchors[starts], starts, starts + windows + choices - 1)
+            sightings = _count_within(hashes, anchors[starts], starts, ends[starts + windows - 1] - anchor_bytes + 1)
             yield pa.record_batch(
                 {
                     "doc": batch["doc"].take(rows),
@@ -174,27 +203,40 @@ def _fetch(texts: DataFrame, respell: Respelling, places: DataFrame) -> DataFram
     schema = places.select("doc", *fields, F.lit(None).cast("binary").alias("bytes")).schema.toNullable()
     key = texts.columns[-1]
     joined = texts.join(wanted.toDF(key, "places"), key).toDF("doc", "id", "text", "places")
-    return joined.withColumn("text", utf8("text")).mapInArrow(cut_out, schema).drop("size")
+    return joined.withColumn("text", utf8("text")).mapInArrow(cut_out, schema)
 
 
 class _Shard:
     """The text of a shard. Equal pieces are in it once; their windows weigh as much as all the copies."""
 
     def __init__(self, pieces: pa.Table, min_bytes: int) -> None:
-        encoded = pieces["bytes"].combine_chunks().dictionary_encode()
+        texts, sizes = pieces["bytes"].combine_chunks(), pieces["size"].to_numpy()
+        # A piece at the end of its text may have the same bytes as another, and yet more windows.
+        identities = texts.dictionary_encode().indices.to_numpy().astype(np.int64) << 32 | sizes
+        _, self.originals, self.copy_of = np.unique(identities, return_index=True, return_inverse=True)
         self.docs, self.starts = pieces["doc"].combine_chunks(), pieces["start"].to_numpy()
-        self.copy_of = encoded.indices.to_numpy()
-        self.data, self.bounds = arrays.flat_bytes(encoded.dictionary)
-        windows = np.diff(self.bounds) - min_bytes + 1
-        self.windows = arrays.ranges(self.bounds[:-1], windows)
-        self.weights = np.zeros(len(self.data), np.int32)
-        self.weights[self.windows] = np.repeat(np.bincount(self.copy_of), windows)
-
-    def spans_in_docs(self, windows: np.ndarray, min_bytes: int) -> pa.Table:
-        """The bytes that the given windows cover, in every document that has a copy of their piece."""
-        piece = arrays.rows_at(self.bounds, windows)
+        self.data, self.bounds = arrays.flat_bytes(texts.take(self.originals))
+        counts = sizes[self.originals] - min_bytes + 1
+        self.windows = arrays.ranges(self.bounds[:-1], counts)
+        self.piece_of = arrays.row_of_each(arrays.bounds_of(counts))
+        self.marked_sizes = np.zeros(len(self.windows), np.int32)
+
+    def measure(self, length: WindowLength) -> tuple[np.ndarray, np.ndarray]:
+        """The size and the weight of each window. One that would reach beyond its text weighs nothing."""
+        sizes = length.sizes(self.data)[self.windows]
+        fits = self.windows + sizes <= self.bounds[1:].take(self.piece_of)
+        return sizes, np.bincount(self.copy_of).take(self.piece_of) * fits
+
+    def mark(self, chosen: np.ndarray, sizes: np.ndarray) -> None:
+        """Note the windows with these numbers as repeated. Of several sizes for one, the largest counts."""
+        self.marked_sizes[chosen] = np.maximum(self.marked_sizes, sizes)[chosen]
+
+    def spans_in_docs(self) -> pa.Table:
+        """The bytes that the marked windows cover, in every document that has a copy of their piece."""
+        marked = np.flatnonzero(self.marked_sizes)
         # Moved apart by their numbers, the runs of neighbouring pieces don't touch.
-        starts, ends = merge_spans(windows + piece, windows + piece + min_bytes)
+        moved = self.windows[marked] + self.piece_of[marked]
+        starts, ends = merge_spans(moved, moved + self.marked_sizes[marked])
         origins = self.bounds + np.arange(len(self.bounds))
         runs, bounds = arrays.gather_rows(np.arange(len(starts)), np.searchsorted(starts, origins), self.copy_of)
         copies = arrays.row_of_each(bounds)
@@ -202,58 +244,88 @@ class _Shard:
         return pa.table({"doc": self.docs.take(copies), "start": starts[runs] + shifts, "end": ends[runs] + shifts})
 
 
-def _search_shard(pieces: pa.Table, probes: pa.Table, min_bytes: int) -> pa.Table:
-    """The spans of the windows that a shard holds twice, and of the windows of other shards that it holds."""
-    shard = _Shard(pieces, min_bytes)
-    order = suffix_array(shard.data)
-    group_starts = np.flatnonzero(common_prefixes(shard.data, order) < min_bytes)
-    weights = shard.weights[order]
-    is_window = weights > 0
-    is_repeated = np.repeat(np.add.reduceat(weights, group_starts) > 1, np.diff(group_starts, append=len(order)))
-    within = shard.spans_in_docs(np.sort(order[is_window & is_repeated]), min_bytes)
-    if not len(probes):
-        return within
-
-    asking, is_here = _Shard(probes, min_bytes), partial(occurs, shard.data.tobytes(), order[is_window])
-    sought = asking.data.tobytes()
-    is_met = [is_here(sought[start : start + min_bytes]) for start in asking.windows.tolist()]
-    return pa.concat_tables([within, asking.spans_in_docs(asking.windows[is_met], min_bytes)])
+def _search_shard(pieces: pa.Table, probes: pa.Table, lengths: Sequence[WindowLength]) -> pa.Table:
+    """The spans of the windows that a shard holds twice, and of the windows of other shards that it holds.
 
-
-def _route_probes(split_pieces: DataFrame, min_bytes: int) -> DataFrame:
+    The spans of each ``kind`` cover the windows of ``lengths[kind]`` and of the lengths before it.
+    """
+    shard = _Shard(pieces, lengths[0].min_bytes)
+    asking = _Shard(probes, lengths[0].min_bytes) if len(probes) else None
+    order, shared = _sort_windows(shard)
+
+    def search(length: WindowLength) -> pa.Table:
+        sizes, weights = shard.measure(length)
+        group_starts, weights = np.flatnonzero(shared < sizes[order]), weights[order]
+        is_window = weights > 0
+        is_repeated = np.repeat(np.add.reduceat(weights, group_starts) > 1, np.diff(group_starts, append=len(order)))
+        shard.mark(order[is_window & is_repeated], sizes)
+        if asking is None:
+            return shard.spans_in_docs()
+
+        is_here = partial(occurs, shard.data.tobytes(), shard.windows[order[is_window]])
+        sizes, weights = asking.measure(length)
+        sought, unmet = asking.data.tobytes(), np.flatnonzero((weights > 0) & (asking.marked_sizes < sizes))
+        places = zip(asking.windows[unmet].tolist(), sizes[unmet].tolist(), strict=True)
+        asking.mark(unmet[[is_here(sought[start : start + size]) for start, size in places]], sizes)
+        return pa.concat_tables([shard.spans_in_docs(), asking.spans_in_docs()])
+
+    found = enumerate(map(search, lengths))
+    return pa.concat_tables(spans.append_column("kind", pa.repeat(kind, len(spans))) for kind, spans in found)
+
+
+def _sort_windows(shard: _Shard) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers of the windows in the order of their suffixes, and the bytes that each shares with the one before."""
+    suffixes = suffix_array(shard.data)
+    numbers = np.full(len(shard.data), -1, np.int32)
+    numbers[shard.windows] = np.arange(len(shard.windows))
+    numbers = numbers.take(suffixes)
+    slots = np.flatnonzero(numbers >= 0)
+    shared = common_prefixes(shard.data, suffixes)[: slots[-1] + 1]
+    return numbers[slots].astype(np.int64), np.minimum.reduceat(shared, np.concatenate(([0], slots[:-1] + 1)))
+
+
+def _route_probes(split_pieces: DataFrame, lengths: Sequence[WindowLength]) -> DataFrame:
     """For each window of a split anchor that is alone in its shard, one other shard that may hold it too.
 
-    Each shard lists its distinct windows of the anchor and deals the list out by hash, into as many buckets as
-    the anchor has parts. A bucket is thus no larger than a part, however many documents share the anchor.
+    Each shard lists its distinct windows of the anchor and deals the list out by hash, into one bucket for each
+    part and length. A bucket is thus no larger than a part, however many documents share the anchor.
     Consecutive windows that go to the same shard travel as one probe, which holds their common bytes once.
     """
     lists = split_pieces.groupBy("anchor", "shard").applyInArrow(
-        lambda pieces: _list_windows(pieces, min_bytes), "anchor long, bucket long, shard long, windows binary"
+        lambda pieces: _list_windows(pieces, lengths), "anchor long, bucket long, shard long, windows binary"
     )
     windows = lists.groupBy("anchor", "bucket").applyInArrow(_pair_shards, "shard long, doc binary, start int")
     # Partitioned by document alone, the probes need no further shuffle to fetch their bytes.
     runs = gather_spans(windows.repartition("doc").withColumn("end", F.col("start") + 1), "doc", "shard")
-    place = {"start": F.col("start"), "size": F.col("end") - F.col("start") + min_bytes - 1}
+    place = {"start": F.col("start"), "size": F.col("end") - F.col("start") + lengths[0].min_bytes - 1}
     probes = runs.select("doc", "shard", F.inline("spans"))
     return probes.select("doc", "shard", *(column.cast("int").alias(name) for name, column in place.items()))
 
 
-def _list_windows(pieces: pa.Table, min_bytes: int) -> pa.Table:
-    shard = _Shard(pieces, min_bytes)
-    all_hashes = arrays.window_hashes(shard.data, min_bytes)[shard.windows]
+def _list_windows(pieces: pa.Table, lengths: Sequence[WindowLength]) -> pa.Table:
+    shard = _Shard(pieces, lengths[0].min_bytes)
+
+    def hashed(kind: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        sizes, weights = shard.measure(lengths[kind])
+        fitting = np.flatnonzero(weights)
+        starts = shard.windows[fitting]
+        # With the kind in its hash, a window that is of both kinds is not taken for its own repeat.
+        return starts, weights[fitting], arrays.stretch_hashes(shard.data, starts, sizes[fitting]) + np.uint64(kind)
+
+    all_windows, weights, all_hashes = map(np.concatenate, zip(*map(hashed, range(len(lengths))), strict=True))
     hashes, firsts, counts = np.unique(all_hashes, return_index=True, return_counts=True)
-    buckets = (hashes % np.uint64(pieces["parts"][0].as_py())).astype(np.int64)
+    buckets = (hashes % np.uint64(pieces["parts"][0].as_py() * len(lengths))).astype(np.int64)
     # In text order, neighbours in a list name the same document, which lets the shuffle compress them.
     in_order = np.lexsort((firsts, buckets))
-    windows, buckets = shard.windows[firsts[in_order]], buckets[in_order]
+    windows, buckets = all_windows[firsts[in_order]], buckets[in_order]
     piece = arrays.rows_at(shard.bounds, windows)
-    copy = np.unique(shard.copy_of, return_index=True)[1][piece]
+    copy = shard.originals[piece]
 
     listed = np.empty(len(windows), _LISTED_WINDOW)
     listed["hash"] = hashes[in_order]
     listed["doc"] = arrays.flat_bytes(shard.docs)[0].view(_LISTED_WINDOW["doc"])[copy]
     listed["start"] = shard.starts[copy] + windows - shard.bounds[piece]
-    listed["is_alone"] = (counts[in_order] == 1) & (shard.weights[windows] == 1)
+    listed["is_alone"] = (counts[in_order] == 1) & (weights[firsts[in_order]] == 1)
     bounds = arrays.run_bounds(buckets)
     return pa.table(
         {

@@ -43,6 +43,29 @@ def repeats(texts: list[str | None], length: int) -> list[list[tuple[int, int]]]
     return found
 
 
+def passages(texts: list[str | None], length: int, words: int) -> list[list[tuple[int, int]]]:
+    """``repeats`` for strings that have ``length`` bytes or reach into that many ``words``."""
+    enough_words = re.compile(rb"\s*(?:\S+\s+){%d}\S" % (words - 1))
+
+    def windows_of(text: bytes):
+        for at in range(len(text)):
+            if match := enough_words.match(text, at, at + length - 1):
+                yield at, match[0]
+            if at + length <= len(text):
+                yield at, text[at : at + length]
+
+    encoded = list(map(as_bytes, texts))
+    counts = Counter(hash(window) for text in encoded for _, window in windows_of(text))
+    found = []
+    for text in encoded:
+        covered = bytearray(len(text))
+        for at, window in windows_of(text):
+            if counts[hash(window)] > 1:
+                covered[at : at + len(window)] = b"\x01" * len(window)
+        found.append(runs_of(covered))
+    return found
+
+
 def contamination(texts: list[str | None], items: list[tuple], window: int = 13) -> list[tuple]:
     """For each text: its words, its hit words, their byte spans and the ids of the items."""
 

@@ -13,8 +13,8 @@ from tests.llm import plain
 from tests.llm.samples import ODD_ROWS, prose, table_rows
 
 
-def spans_of(marked) -> list[list[tuple]]:
-    return [list(map(tuple, spans)) for _, spans in rows(marked, "doc_id", "repeats")]
+def spans_of(marked, column: str = "repeats") -> list[list[tuple]]:
+    return [list(map(tuple, spans)) for _, spans in rows(marked, "doc_id", column)]
 
 
 def shared_passage_texts() -> list[str]:
@@ -62,6 +62,33 @@ def test_odd_rows(odd_docs):
     assert mark_repeats(odd_docs.limit(0)).collect() == []
 
 
+@pytest.mark.parametrize(
+    ("min_bytes", "min_words", "shard_bytes"), [(5, 1, 4000), (20, 6, 1500), (60, 9, 2500), (60, 11, 2**20)]
+)
+def test_one_search_gives_the_plain_repeats_and_passages(docs_of, min_bytes, min_words, shard_bytes):
+    random = Random(min_words)
+    texts = shared_passage_texts() + ["".join(random.choices("a \n", k=random.randint(0, 300))) for _ in range(90)]
+    texts += [prose(7, 30)[:size] for size in range(40, 110, 3)] + [prose(5, 3) * 9, "é" * 50, " " * 70, texts[0], None]
+    marked = mark_repeats(docs_of(texts).coalesce(1), min_bytes=min_bytes, min_words=min_words, shard_bytes=shard_bytes)
+    assert spans_of(marked) == plain.repeats(texts, min_bytes)
+    assert spans_of(marked, "passages") == plain.passages(texts, min_bytes, min_words)
+
+
+def test_passages_of_odd_rows(odd_docs):
+    expected = dict(zip(ODD_ROWS, plain.passages([text for _, text in ODD_ROWS], 400, 51), strict=True))
+    found = mark_repeats(odd_docs, min_words=51).collect()
+    assert len(found) == len(ODD_ROWS) and all(list(map(tuple, row["passages"])) == expected[row[:2]] for row in found)
+    assert mark_repeats(odd_docs.limit(0), min_words=51).collect() == []
+
+
+def test_a_short_repeat_of_over_fifty_words_is_counted_but_stays(spark, docs_of, tmp_path):
+    enough_words, too_few, enough_bytes = prose(1, 50) + " a", prose(2, 50), prose(3, 99)[:400]
+    texts = [f"{mark}{passage}{mark}" for passage in (enough_words, too_few, enough_bytes) for mark in "<>"]
+    docs_of(texts).write.parquet(str(tmp_path / "documents.parquet"))
+    found = rows(repeated_spans(spark, str(tmp_path)), "doc_id", "n_removed", "n_passage_bytes")
+    assert [row[1:] for row in found] == [(0, len(enough_words))] * 2 + [(0, 0)] * 2 + [(400, 400)] * 2
+
+
 def test_removal_takes_whole_characters_and_drops_emptied_documents(docs_of):
     # é and è begin with the same byte, and é and ĩ end with the same byte.
     texts = ["1é0123456789é2", "3ĩ0123456789è4", "0123456789", "", None]
@@ -76,4 +103,6 @@ def test_the_query_equals_the_plain_result(spark, small_dir):
         for start, end in reversed(spans):
             del kept[start:end]
         expected.append((doc_id, len(whole), len(whole) - len(kept), len(spans), sha256(kept).hexdigest()))
+    passages = plain.passages([text for _, text in docs], 400, 51)
+    expected = [(*row, sum(end - start for start, end in spans)) for row, spans in zip(expected, passages, strict=True)]
     assert rows(repeated_spans(spark, small_dir)) == sorted(expected)
